@@ -24,15 +24,23 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.current_panel(read_table(spark, data_dir, "observations"),
-                                read_table(spark, data_dir, "fetches"))
+def _panel(spark: SparkSession, data_dir: str, codes: DataFrame | None = None) -> DataFrame:
+    """The current panel; with ``codes``, only of those codes.
+
+    Restricting to the codes a job references happens before curation, so the
+    aggregation (and, for a table partitioned by code, the scan) only touches
+    the rows the job needs.
+    """
+    obs = read_table(spark, data_dir, "observations")
+    if codes is not None:
+        obs = obs.join(codes.select("code").distinct(), "code", "left_semi")
+    return curate.current_panel(obs, read_table(spark, data_dir, "fetches"))
 
 
 def _quarterly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current panel restricted to codes catalogued with frequency ``Q``."""
     meta = read_table(spark, data_dir, "series_meta").where(F.col("frequency") == "Q")
-    return _panel(spark, data_dir).join(meta.select("code"), "code", "left_semi")
+    return _panel(spark, data_dir, meta.select("code"))
 
 
 def _workbook_series(spark: SparkSession, data_dir: str, drop_null: bool = False) -> DataFrame:
@@ -126,31 +134,35 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comparison_members")
 
 
+def _member_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _panel(spark, data_dir, _members(spark, data_dir))
+
+
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison member's observations within its date range."""
-    return cmp.read_series(_panel(spark, data_dir), _members(spark, data_dir))
+    return cmp.read_series(_member_panel(spark, data_dir), _members(spark, data_dir))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comparison member: loaded or missing, observation count, last message."""
-    return cmp.load_report(_panel(spark, data_dir), _members(spark, data_dir),
+    return cmp.load_report(_member_panel(spark, data_dir), _members(spark, data_dir),
                            read_table(spark, data_dir, "fetches"))
 
 
 def label_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows of every comparison's catalogued codes with display names."""
-    return cmp.label_series(_panel(spark, data_dir), _members(spark, data_dir))
+    return cmp.label_series(_member_panel(spark, data_dir), _members(spark, data_dir))
 
 
 def align_to_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded member of a comparison on the dates of its anchor."""
-    return (cmp.align_to_anchor(_panel(spark, data_dir), _members(spark, data_dir))
+    return (cmp.align_to_anchor(_member_panel(spark, data_dir), _members(spark, data_dir))
             .select("comparison_id", "position", "code", "ts", "value"))
 
 
 def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison as one row per anchor date with a value per member label."""
-    aligned = cmp.align_to_anchor(_panel(spark, data_dir), _members(spark, data_dir))
+    aligned = cmp.align_to_anchor(_member_panel(spark, data_dir), _members(spark, data_dir))
     return cmp.to_wide(aligned, "series", "value", "values")
 
 
@@ -161,7 +173,7 @@ def indexed_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     is reported while the rest of its comparison is still indexed.
     """
     base = _out(spark, out_dir, "indexed_comparison")
-    panel = _panel(spark, data_dir)
+    panel = _member_panel(spark, data_dir)
     members = _members(spark, data_dir)
     publish(cmp.load_report(panel, members, read_table(spark, data_dir, "fetches")),
             f"{base}/load_report")
@@ -172,13 +184,13 @@ def indexed_comparison_wide(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """The comparison index table published wide: one row per comparison and date."""
     base = _out(spark, out_dir, "indexed_comparison_wide")
-    indexed = cmp.indexed_comparison(_panel(spark, data_dir), _members(spark, data_dir))
+    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir), _members(spark, data_dir))
     return publish(cmp.indexed_wide(indexed), f"{base}/wide")
 
 
 def comparison_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison member's latest index value and date, ranked."""
-    indexed = cmp.indexed_comparison(_panel(spark, data_dir), _members(spark, data_dir))
+    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir), _members(spark, data_dir))
     return cmp.comparison_latest(indexed)
 
 
