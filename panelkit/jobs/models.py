@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.jobs.core import WORKBOOK_KEYS, _out, _quarterly_panel, _workbook_series
 from panelkit.operators import arima, correlogram, stationarity
+from panelkit.operators import auto_arima as auto
 from panelkit.plans import box_jenkins as bj
 from panelkit.plans.tables import publish
 
@@ -167,3 +168,39 @@ def forecast_all_series(spark: SparkSession, data_dir: str,
     fc = arima.forecast(models, ["code"], 20, dates="months_keep_end")
     return publish(fc.select("code", "step", "ts", "theta", "mean", "se", "lower", "upper"),
                    f"{base}/forecast")
+
+
+# --- automatic ARIMA ----------------------------------------------------------
+
+AUTO_COLUMNS = ["p", "d", "q", "trend", "trend_coef", "ar", "ma", "sigma2", "loglik", "aic", "bic",
+                "nobs", "status"]
+
+
+def auto_arima(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lowest-AIC ARIMA(p,1,q) with time trend (p, q <= 5) of every workbook series."""
+    models = auto.auto_arima(_series(spark, data_dir), WORKBOOK_KEYS)
+    return publish(models.select(*WORKBOOK_KEYS, *AUTO_COLUMNS),
+                   f"{_out(spark, out_dir, 'auto_arima')}/models")
+
+
+def auto_arima_forecast(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+    """20-quarter forecasts, trend carried forward, from every series' chosen ARIMA."""
+    models = auto.auto_arima(_series(spark, data_dir), WORKBOOK_KEYS)
+    return auto.forecast(models, WORKBOOK_KEYS, steps)
+
+
+def box_jenkins_unemployment(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """The Box-Jenkins study of every workbook's unemployment with an automatic ARIMA.
+
+    Describes, tests and checks the ARIMA(0,1,1) fit as the earnings study
+    does (all tables written), chooses an ARIMA(p,1,q) with trend by AIC and
+    forecasts 20 quarters from it.  Returns actual/fitted rows from 2012 on
+    and the automatic model's forecast rows per workbook.
+    """
+    base = _out(spark, out_dir, "box_jenkins_unemployment")
+    unemp = _series(spark, data_dir).where(F.col("series") == "unemp").drop("series", "row_no")
+    tables = bj.box_jenkins(unemp, ["workbook"], base)
+    models = publish(auto.auto_arima(unemp, ["workbook"]), f"{base}/auto_models")
+    fc = publish(auto.forecast(models, ["workbook"]), f"{base}/auto_forecast")
+    return bj.earnings_report({**tables, "forecast": fc}, ["workbook"])

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions import stats
 from panelkit.functions.periods import add_months_keep_end, add_quarters
+from panelkit.session import kernel_partitions
 
 GRID = 10000  # theta is searched on multiples of 1 / GRID
 LN2PI = math.log(2.0 * math.pi)
@@ -125,16 +126,15 @@ def ma1_filter(y: np.ndarray, theta: float) -> dict:
         ndf = 2.0 * theta - 2.0 * theta / f + t2 * df / (f * f)
         a, da, f, df = na, nda, nf, ndf
     ss = float(np.sum(vs * vs / fs))
-    sigma2 = ss / m
-    with np.errstate(divide="ignore", invalid="ignore"):
-        loglik = -(m / 2.0) * (LN2PI + 1.0 + math.log(sigma2) if sigma2 > 0 else -math.inf) \
-            - float(np.sum(np.log(fs))) / 2.0
+    sigma2 = np.float64(ss / m)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        loglik = -(m / 2.0) * (LN2PI + 1.0 + np.log(sigma2)) - float(np.sum(np.log(fs))) / 2.0
         std = vs / np.sqrt(sigma2 * fs)
         # per-observation scores of l_t = -ln(2 pi sigma2 f)/2 - v^2 / (2 sigma2 f)
         g_theta = -0.5 * dfs / fs - vs * dvs / (sigma2 * fs) + vs * vs * dfs / (2 * sigma2 * fs * fs)
         g_sigma = -0.5 / sigma2 + vs * vs / (2 * sigma2 * sigma2 * fs)
-    return {"m": m, "v": vs, "f": fs, "fitted": fitted, "std": std, "sigma2": sigma2,
-            "loglik": loglik, "a": a, "f_last": f, "scores": np.column_stack([g_theta, g_sigma])}
+    return {"m": m, "v": vs, "f": fs, "fitted": fitted, "std": std, "sigma2": float(sigma2),
+            "loglik": float(loglik), "a": a, "f_last": f, "scores": np.column_stack([g_theta, g_sigma])}
 
 
 def _opg_errors(scores: np.ndarray) -> tuple[float | None, float | None]:
@@ -233,6 +233,7 @@ def fit_ma1(panel: DataFrame, keys: str | Sequence[str], time: str = "ts",
         return pd.DataFrame([[res[c] for c in names]], columns=names)
 
     data = panel.where(F.col(value).isNotNull()).select(*k, time, value)
+    data = data.repartition(kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions import stats
+from panelkit.session import kernel_partitions
 
 TEST_FIELDS = [
     ("n", T.IntegerType()),
@@ -154,4 +155,5 @@ def stationarity_tests(panel: DataFrame, keys: str | Sequence[str] = "code", tim
         return pd.DataFrame([[row[c] for c in names]], columns=names)
 
     data = panel.where(F.col(value).isNotNull()).select(*k, time, value)
+    data = data.repartition(kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)

@@ -19,7 +19,7 @@ def synthetic_control(panel: DataFrame, studies: DataFrame, out_dir: str | None
     """Weights (with a status per study), actual and synthetic paths, and fit summary."""
     grid = scm.study_grid(panel, studies)
     grid = publish(grid, f"{out_dir}/grid") if out_dir else grid.persist()
-    status = scm.study_status(panel, studies, grid)
+    status = scm.study_status(studies, grid)
     weights = scm.solve_weights(scm.donor_design(grid, status), status, ridge=ridge)
     if out_dir:
         weights = publish(weights, f"{out_dir}/weights")

@@ -60,26 +60,22 @@ def stored_panel(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(c["panel"]) if c else None
 
 
-def _seen(spark: SparkSession, store: str) -> DataFrame | None:
-    paths = [c["seen"] for c in _commits(spark, store)]
-    return spark.read.parquet(*paths) if paths else None
-
-
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: DataFrame,
-                run: int, hwm: dt.datetime | None) -> bool:
+                run: int, hwm: dt.datetime | None, commits: list | None = None) -> bool:
     """Merge landed observation rows ``batch`` into the store as run ``run``.
 
     Returns False (and changes nothing) when the run is already committed.
     Rows of unknown or failed fetches are skipped and NaN becomes null.
+    ``commits`` is the store's commit list when the caller has just read it.
     """
-    done = {c["run"] for c in _commits(spark, store)}
-    if run in done:
+    commits = _commits(spark, store) if commits is None else commits
+    if run in {c["run"] for c in commits}:
         return False
     attempt = f"run-{run:08d}-{uuid.uuid4().hex[:8]}"
     rows = (batch.select("fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
             .join(ok_fetches(fetches), "fetch_id"))
     keys = rows.select("code", "ts", "fetch_id").distinct()
-    seen = _seen(spark, store)
+    seen = spark.read.parquet(*[c["seen"] for c in commits]) if commits else None
     if seen is not None:
         batch_ids = keys.select("fetch_id").distinct()
         seen = seen.join(batch_ids, "fetch_id", "left_semi")
@@ -91,7 +87,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: Data
     cand = rows.groupBy("code", "ts").agg(
         F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("_w"))
     cand = cand.join(added, ["code", "ts"], "left")
-    old = stored_panel(spark, store)
+    old = spark.read.parquet(commits[-1]["panel"]) if commits else None
     if old is None:
         merged = cand.select("code", "ts", "_w", F.coalesce("_added", F.lit(0)).alias("n_fetches"))
     else:
@@ -121,7 +117,8 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
     Consumes rows with ``last hwm < loaded_at <= until`` (``until`` open when
     None, then the new high-water mark is the greatest ``loaded_at`` seen).
     """
-    c = last_commit(spark, store)
+    commits = _commits(spark, store)
+    c = commits[-1] if commits else None
     hwm = c["hwm"] if c else None
     run = (c["run"] + 1) if c else 0
     batch = observations
@@ -132,4 +129,4 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
         new_hwm = until
     else:
         new_hwm = batch.agg(F.max("loaded_at")).first()[0] or hwm
-    return merge_batch(spark, store, batch, fetches, run, new_hwm)
+    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits)

@@ -49,3 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/panelkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kernel_partitions(spark: SparkSession) -> int:
+    """Partitions for a CPU-bound Python stage: at least one per executor core.
+
+    Per-series kernels are heavy in compute but light in bytes, so size-based
+    coalescing would pack them into very few tasks; their input is
+    repartitioned by series key to this count instead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(cores, shuffle)
