@@ -24,7 +24,9 @@ _HERE = Path(__file__).parent
 
 
 # Shared common-table expressions, spliced into statements at ``{name}``.
-_CTES = {"panel": "current_panel_cte", "workbook": "workbook_series_cte"}
+_CTES = {"panel": "current_panel_cte", "workbook": "workbook_series_cte",
+         "indexed": "indexed_comparison_cte", "units": "study_units_cte",
+         "decompose": "decompose_cte", "acf": "acf_cte"}
 
 
 def reference_sql(name: str) -> str:
