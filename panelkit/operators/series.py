@@ -29,6 +29,20 @@ def _date(d) -> Column:
     return F.lit(d)
 
 
+def to_panel(df: DataFrame, time: str, measures: Sequence[str], keys: Sequence[str] = (),
+             series: str = "series", value: str = "value") -> DataFrame:
+    """Long panel ``(keys..., series, ts, value)`` from one column per measure.
+
+    ``time`` becomes ``ts``; each measure column becomes the rows of one
+    series; NaN becomes null.
+    """
+    k = list(keys)
+    cols = [F.col(m).cast("double").alias(m) for m in measures]
+    long = df.select(*k, F.col(time).alias("ts"), *cols).unpivot(
+        [*k, "ts"], list(measures), series, "_v")
+    return long.select(*k, series, "ts", F.nanvl("_v", F.lit(None).cast("double")).alias(value))
+
+
 def interpolate(panel: DataFrame, keys: str | Sequence[str] = "code", time: str = "ts",
                 value: str = "value", both_ends: bool = False,
                 flag: str | None = "filled") -> DataFrame:
