@@ -47,16 +47,18 @@ def curate_panel(observations: DataFrame, fetches: DataFrame) -> DataFrame:
     obs = observations.select(
         "fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
     joined = obs.join(ok_fetches(fetches), "fetch_id")
+    # Within one fetch, rows of a key with equal loaded_at are exact copies, so
+    # the value at the latest loaded_at is well defined; max_by keeps fixed-width
+    # buffers and runs as a hash aggregate over the raw rows.
     per_fetch = (
         joined.groupBy("code", "ts", "fetch_id", "fetched_at")
-        .agg(F.max(F.struct("loaded_at", "value")).alias("last"))
+        .agg(F.max("loaded_at").alias("loaded_at"),
+             F.max_by("value", "loaded_at").alias("value"))
     )
     per_key = (
         per_fetch.groupBy("code", "ts")
         .agg(
-            F.max(F.struct(
-                F.col("fetched_at"), F.col("last.loaded_at").alias("loaded_at"),
-                F.col("fetch_id"), F.col("last.value").alias("value"))).alias("w"),
+            F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("w"),
             F.count(F.lit(1)).cast("int").alias("n_fetches"),
         )
     )
