@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.periods import add_quarters
 from panelkit.jobs.core import WORKBOOK_KEYS, _out, _quarterly_panel, _workbook_series
 from panelkit.operators import arima, correlogram, stationarity
 from panelkit.operators import auto_arima as auto
@@ -137,9 +138,17 @@ def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History and 20-quarter forecast with band of every workbook series."""
-    panel = _series(spark, data_dir)
+    """History and 20-quarter forecast with band of every workbook series.
+
+    The forecast rows are dated like ``future_periods``: the quarters after the
+    series' last row, whether or not that row has a value.
+    """
+    rows = _workbook_series(spark, data_dir)
+    panel = rows.where(F.col("value").isNotNull())
     fc = arima.forecast(arima.fit_ma1(panel, WORKBOOK_KEYS), WORKBOOK_KEYS)
+    last = rows.groupBy(*WORKBOOK_KEYS).agg(F.max("ts").alias("_last"))
+    fc = (fc.drop("ts").join(last, WORKBOOK_KEYS)
+          .withColumn("ts", add_quarters("_last", "step")).drop("_last"))
     return bj.forecast_timeline(panel, fc, WORKBOOK_KEYS)
 
 

@@ -113,9 +113,8 @@ def _autocov(e: np.ndarray, k: int) -> float:
 def kpss(y: np.ndarray) -> dict:
     """KPSS level-stationarity test with the automatic lag of Hobijn et al. (1998)."""
     n = len(y)
-    out = {"kpss_statistic": None, "kpss_p_value": None, "kpss_lags": None,
-           "kpss_crit_10": stats.KPSS_CRIT[0], "kpss_crit_5": stats.KPSS_CRIT[1],
-           "kpss_crit_2_5": stats.KPSS_CRIT[2], "kpss_crit_1": stats.KPSS_CRIT[3]}
+    out = dict.fromkeys(["kpss_statistic", "kpss_p_value", "kpss_lags", "kpss_crit_10",
+                         "kpss_crit_5", "kpss_crit_2_5", "kpss_crit_1"])
     if n < 2 or np.all(y == y[0]):
         return out
     e = y - y.mean()
@@ -130,7 +129,9 @@ def kpss(y: np.ndarray) -> dict:
     if s2 <= 0:
         return out
     stat = float(S @ S) / (n * n * s2)
-    out.update(kpss_statistic=stat, kpss_p_value=stats.kpss_p_value(stat), kpss_lags=lags)
+    out.update(kpss_statistic=stat, kpss_p_value=stats.kpss_p_value(stat), kpss_lags=lags,
+               kpss_crit_10=stats.KPSS_CRIT[0], kpss_crit_5=stats.KPSS_CRIT[1],
+               kpss_crit_2_5=stats.KPSS_CRIT[2], kpss_crit_1=stats.KPSS_CRIT[3])
     return out
 
 
