@@ -134,8 +134,24 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comparison_members")
 
 
-def _member_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _panel(spark, data_dir, _members(spark, data_dir))
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written as Parquet under the shared folder and read back.
+
+    Jobs that read a derived table several times (the panel of the codes a
+    set of comparisons or studies references) would otherwise rescan and
+    re-curate the observation table once per read; the written table is
+    columnar, survives the loss of executors and cuts the lineage.
+    """
+    return publish(df, f"{run_dir(df.sparkSession, name)}/table")
+
+
+def _member_panel(spark: SparkSession, data_dir: str, stage: bool = False) -> DataFrame:
+    """The current panel of the codes the comparisons reference.
+
+    ``stage`` writes it once for jobs that read it several times.
+    """
+    panel = _panel(spark, data_dir, _members(spark, data_dir))
+    return staged(panel, "member_panel") if stage else panel
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +172,13 @@ def label_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_to_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded member of a comparison on the dates of its anchor."""
-    return (cmp.align_to_anchor(_member_panel(spark, data_dir), _members(spark, data_dir))
+    return (cmp.align_to_anchor(_member_panel(spark, data_dir, stage=True), _members(spark, data_dir))
             .select("comparison_id", "position", "code", "ts", "value"))
 
 
 def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison as one row per anchor date with a value per member label."""
-    aligned = cmp.align_to_anchor(_member_panel(spark, data_dir), _members(spark, data_dir))
+    aligned = cmp.align_to_anchor(_member_panel(spark, data_dir, stage=True), _members(spark, data_dir))
     return cmp.to_wide(aligned, "series", "value", "values")
 
 
@@ -173,7 +189,7 @@ def indexed_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     is reported while the rest of its comparison is still indexed.
     """
     base = _out(spark, out_dir, "indexed_comparison")
-    panel = _member_panel(spark, data_dir)
+    panel = _member_panel(spark, data_dir, stage=True)
     members = _members(spark, data_dir)
     publish(cmp.load_report(panel, members, read_table(spark, data_dir, "fetches")),
             f"{base}/load_report")
@@ -184,13 +200,13 @@ def indexed_comparison_wide(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """The comparison index table published wide: one row per comparison and date."""
     base = _out(spark, out_dir, "indexed_comparison_wide")
-    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir), _members(spark, data_dir))
+    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir, stage=True), _members(spark, data_dir))
     return publish(cmp.indexed_wide(indexed), f"{base}/wide")
 
 
 def comparison_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison member's latest index value and date, ranked."""
-    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir), _members(spark, data_dir))
+    indexed = cmp.indexed_comparison(_member_panel(spark, data_dir, stage=True), _members(spark, data_dir))
     return cmp.comparison_latest(indexed)
 
 

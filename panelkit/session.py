@@ -37,8 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
     such a folder would not survive the loss of an executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if base and not context_dir:
+        spark.sparkContext.setCheckpointDir(base)
+    base = base or context_dir
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
