@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.periods import add_quarters
 from panelkit.operators import comparison as cmp
 from panelkit.operators import curate, series
 from panelkit.plans.tables import publish
@@ -72,6 +71,18 @@ def quarantine_observations(spark: SparkSession, data_dir: str,
     return publish(curate.rejected_rows(flagged), f"{base}/quarantine")
 
 
+def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each series' published figures moved between fetches.
+
+    Per code: dated rows, rows fetched more than once, rows whose first and
+    current values differ, the mean and largest absolute revision and the
+    latest revised date.
+    """
+    rev = curate.revisions(read_table(spark, data_dir, "observations"),
+                           read_table(spark, data_dir, "fetches"))
+    return curate.revision_summary(rev)
+
+
 # --- panel operators --------------------------------------------------------
 
 def interpolate_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,10 +261,4 @@ def difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_periods(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
     """The next ``steps`` quarter starts after each workbook series' last date."""
-    last = _workbook_series(spark, data_dir).groupBy(*WORKBOOK_KEYS).agg(F.max("ts").alias("_last"))
-    return (last.select(*WORKBOOK_KEYS, "_last",
-                        F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
-            .select(*WORKBOOK_KEYS, "step", add_quarters("_last", "step").alias("ts")))
-
-
-
+    return series.future_periods(_workbook_series(spark, data_dir), WORKBOOK_KEYS, steps)

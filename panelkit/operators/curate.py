@@ -121,3 +121,46 @@ def accepted_rows(flagged: DataFrame) -> DataFrame:
     """One copy of every acceptable row (input: :func:`quarantine_observations`)."""
     return (flagged.where(F.col("reason").isNull())
             .select("fetch_id", "code", "ts", "value", "loaded_at"))
+
+
+def revisions(observations: DataFrame, fetches: DataFrame) -> DataFrame:
+    """First and current value of every ``(code, ts)`` across successful fetches.
+
+    The first value is that of the earliest fetch (least ``fetched_at``, then
+    ``loaded_at``, then ``fetch_id``), the current one that of the latest, as
+    in :func:`curate_panel`; NaN is null.  ``revision`` is current minus first
+    when both are non-null.  Same two-level, map-side-combined plan as the
+    curation itself.
+    """
+    obs = observations.select(
+        "fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
+    per_fetch = (obs.join(ok_fetches(fetches), "fetch_id")
+                 .groupBy("code", "ts", "fetch_id", "fetched_at")
+                 .agg(F.max("loaded_at").alias("loaded_at"),
+                      F.max_by("value", "loaded_at").alias("value"),
+                      F.min("loaded_at").alias("first_loaded_at"),
+                      F.min_by("value", "loaded_at").alias("first_value")))
+    per_key = per_fetch.groupBy("code", "ts").agg(
+        F.min(F.struct("fetched_at", F.col("first_loaded_at").alias("loaded_at"), "fetch_id",
+                       F.col("first_value").alias("value"))).alias("f"),
+        F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("l"),
+        F.count(F.lit(1)).cast("int").alias("n_fetches"))
+    return per_key.select(
+        "code", "ts", F.col("f.value").alias("first_value"), F.col("l.value").alias("value"),
+        (F.col("l.value") - F.col("f.value")).alias("revision"), "n_fetches")
+
+
+def revision_summary(rev: DataFrame) -> DataFrame:
+    """Per code: dates, revised dates, mean and largest absolute revision, last revised date.
+
+    A date counts as revised when its first and current values are both
+    non-null and differ.
+    """
+    revised = F.col("revision").isNotNull() & (F.col("revision") != 0)
+    return rev.groupBy("code").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count_if(F.col("n_fetches") > 1).alias("n_refetched"),
+        F.count_if(revised).alias("n_revised"),
+        F.avg(F.abs("revision")).alias("mean_abs_revision"),
+        F.max(F.abs("revision")).alias("max_abs_revision"),
+        F.max(F.when(revised, F.col("ts"))).alias("last_revised_ts"))

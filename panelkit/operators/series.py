@@ -229,3 +229,22 @@ def seasonal_decompose(panel: DataFrame, period: int = 4, keys: str | Sequence[s
     out = out.withColumn("seasonal", F.when(ok, phase_mean - centre))
     out = out.withColumn("resid", F.col(value) - F.col("trend") - F.col("seasonal"))
     return out.drop("_phase", *[f"_pm{p}" for p in range(period)])
+
+
+_PERIOD_UNIT = {1: "month", 3: "quarter", 12: "year"}
+
+
+def future_periods(panel: DataFrame, keys: str | Sequence[str] = "code", steps: int = 20,
+                   months: int = 3, label: str = "start", time: str = "ts") -> DataFrame:
+    """The next ``steps`` periods after each series' last date, as ``(keys, step, ts)``.
+
+    Periods are ``months`` long (1, 3 or 12).  ``label="start"`` dates each
+    period by its first day, ``label="end"`` by its last day; step 1 is the
+    period after the one holding the last date.
+    """
+    k = _keys(keys)
+    last = panel.groupBy(*k).agg(F.max(time).alias("_last"))
+    start = F.add_months(F.trunc("_last", _PERIOD_UNIT[months]), F.col("step") * months)
+    ts = start if label == "start" else F.date_sub(F.add_months(start, months), 1)
+    return (last.select(*k, "_last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+            .select(*k, "step", ts.alias(time)))

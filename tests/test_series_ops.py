@@ -125,3 +125,15 @@ def test_result_ignores_row_order_and_partitions(spark):
         .sort_values(["code", "ts"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(one, shuffled)
     assert not math.isnan(one.value.iloc[1])
+
+
+def test_future_periods_start_and_end_labels(spark):
+    p = spark.createDataFrame([("a", dt.date(2021, 1, 1), 1.0), ("b", dt.date(2020, 11, 30), 2.0)],
+                              "code string, ts date, value double")
+    start = {(r.code, r.step): r.ts for r in series.future_periods(p).collect()}
+    assert start[("a", 1)] == dt.date(2021, 4, 1) and start[("a", 20)] == dt.date(2026, 1, 1)
+    assert start[("b", 1)] == dt.date(2021, 1, 1)
+    end = {(r.code, r.step): r.ts for r in series.future_periods(p, label="end").collect()}
+    assert end[("a", 1)] == dt.date(2021, 6, 30) and end[("b", 2)] == dt.date(2021, 6, 30)
+    months = {(r.code, r.step): r.ts for r in series.future_periods(p, months=1, steps=2).collect()}
+    assert months[("b", 1)] == dt.date(2020, 12, 1)
