@@ -144,8 +144,8 @@ def kde(panel: DataFrame, keys: str | Sequence[str] = "code", value: str = "valu
     points, ends included; the bandwidth is Scott's rule,
     ``h = stddev_samp * n^(-1/5)``.  Series with fewer than two values or no
     spread give no rows.  Each grid point folds over the series' value array
-    in the JVM, so the work is ``points x n`` per series with no shuffle of
-    pairs.
+    in the JVM inside the series' own row, so the work is ``points x n`` per
+    series with neither a shuffle of pairs nor a copy of the values per point.
     """
     k = _keys(keys)
     stats = (panel.where(F.col(value).isNotNull()).groupBy(*k)
@@ -154,14 +154,17 @@ def kde(panel: DataFrame, keys: str | Sequence[str] = "code", value: str = "valu
                   F.stddev_samp(value).alias("_sd"))
              .where((F.col("_n") >= 2) & (F.col("_hi") > F.col("_lo")) & (F.col("_sd") > 0)))
     rng = F.col("_hi") - F.col("_lo")
-    start, stop = F.col("_lo") - rng / 2, F.col("_hi") + rng / 2
-    grid = stats.select(*k, "_e", "_n", "_sd", start.alias("_a"), stop.alias("_b"),
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    step = (F.col("_b") - F.col("_a")) / float(points - 1)
-    x = F.when(F.col("point") == points - 1, F.col("_b")).otherwise(F.col("point") * step + F.col("_a"))
+    a, b = F.col("_lo") - rng / 2, F.col("_hi") + rng / 2
+    step = (b - a) / float(points - 1)
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
+                       lambda i: F.when(i == points - 1, b).otherwise(i * step + a))
     h = F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    g = grid.withColumn("x", x).withColumn("_h", h)
-    dens = F.aggregate("_e", F.lit(0.0),
-                       lambda acc, e: acc + F.exp(F.lit(-0.5) * F.pow((F.col("x") - e) / F.col("_h"), 2)))
-    return g.select(*k, F.col("point").cast("int").alias("point"), "x",
-                    (dens / F.col("_n") / (F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))
+    norm = F.col("_n") * h * math.sqrt(2 * math.pi)
+    dens = F.transform(
+        F.col("_x"),
+        lambda x: F.aggregate("_e", F.lit(0.0),
+                              lambda acc, e: acc + F.exp(F.lit(-0.5) * F.pow((x - e) / h, 2))) / norm)
+    out = (stats.withColumn("_x", grid).withColumn("_d", dens)
+           .select(*k, F.posexplode(F.arrays_zip(F.col("_x").alias("x"), F.col("_d").alias("d")))))
+    return out.select(*k, F.col("pos").cast("int").alias("point"), F.col("col.x").alias("x"),
+                      F.col("col.d").alias("density"))
