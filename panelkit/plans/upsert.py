@@ -2,16 +2,26 @@
 
 The store is a folder with three parts:
 
-``panel/<run>/``   a full snapshot of the panel after each committed run
-``seen/<run>/``    the ``(code, ts, fetch_id)`` keys first seen in that run,
-                   from which ``n_fetches`` stays exact across runs
-``commits/<run>/`` one small record per committed run: its id, the
-                   ``loaded_at`` high-water mark and the folders it wrote
-
-A run writes its snapshot and seen keys to new folders named with a fresh
-attempt id and then writes its commit record.  Readers only follow commit
-records, so a run stopped half-way leaves nothing visible; running it again
-redoes it from the last commit, and re-running a committed run consumes
+``panel/<run>/bucket=<b>/``  the panel rows of code bucket ``b`` as rewritten by
+                             a run (only the buckets that run touched)
+``seen/<run>/``              the ``(code, ts, fetch_id)`` keys first seen in that
+                             run, from which ``n_fetches`` stays exact across runs
+``commits/<run>/``           one small record per committed run: its id, the
+                             ``loaded_at`` high-water mark, the number of buckets,
+                             the panel folder of every non-empty bucket, and the
+                             seen-key folder it wrote
+
+Codes are hashed into a fixed number of buckets.  A run reads, joins and
+rewrites only the buckets holding codes of its batch; every other bucket keeps
+the folder an earlier run wrote, and the commit record lists the current
+folder of each bucket.  A run that touches a few series therefore costs in
+proportion to those series, not to the whole panel, which matters for a stream
+whose micro-batches each merge a small slice.
+
+A run writes its bucket folders and seen keys to new folders named with a
+fresh attempt id and then writes its commit record.  Readers only follow
+commit records, so a run stopped half-way leaves nothing visible; running it
+again redoes it from the last commit, and re-running a committed run consumes
 nothing new.  The same merge serves micro-batches of a stream, with the batch
 id as the run id.
 
@@ -25,24 +35,63 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.curate import clean_value, ok_fetches
 
 STORE_COLUMNS = ["code", "ts", "value", "fetch_id", "fetched_at", "loaded_at", "n_fetches"]
+STORE_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("ts", T.DateType()),
+    T.StructField("value", T.DoubleType()), T.StructField("fetch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("n_fetches", T.IntegerType()),
+])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("ts", T.DateType()),
+    T.StructField("fetch_id", T.LongType()),
+])
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run", T.LongType()), T.StructField("hwm", T.TimestampNTZType()),
-    T.StructField("panel", T.StringType()), T.StructField("seen", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("panel", T.ArrayType(T.StringType())),
+    T.StructField("seen", T.ArrayType(T.StringType())),
 ])
 
+# Buckets of a new store.  Size it so that one bucket of the panel is a few
+# hundred megabytes: a bucket is rewritten by one task when its codes change.
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(code: str | Column, buckets: int) -> Column:
+    """The store bucket of a code: a stable hash of the code modulo ``buckets``."""
+    c = F.col(code) if isinstance(code, str) else code
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The ``bucket=<b>`` folders a partitioned write left under ``path``."""
+    jvm_path, fs = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return {}
+    out = {}
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("bucket="):
+            out[int(name.split("=", 1)[1])] = f"{path}/{name}"
+    return out
+
 
 def _commits(spark: SparkSession, store: str) -> list:
     """Committed run records (one small row per run), oldest first."""
     path = f"{store}/commits"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    jvm_path, fs = _fs(spark, path)
     if not fs.exists(jvm_path):
         return []
     rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
@@ -55,63 +104,95 @@ def last_commit(spark: SparkSession, store: str):
     return commits[-1] if commits else None
 
 
+def _bucket(folder: str) -> int:
+    return int(folder.rsplit("bucket=", 1)[1])
+
+
+def _read_folders(spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """Folders read as one table (bucket folders are leaves: no partition discovery)."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _read_panel(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return _read_folders(spark, STORE_SCHEMA, folders)
+
+
 def stored_panel(spark: SparkSession, store: str) -> DataFrame | None:
+    """The panel as of the last committed run (None before the first one)."""
     c = last_commit(spark, store)
-    return spark.read.parquet(c["panel"]) if c else None
+    return _read_panel(spark, list(c["panel"])) if c else None
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: DataFrame,
-                run: int, hwm: dt.datetime | None, commits: list | None = None) -> bool:
+                run: int, hwm: dt.datetime | None, commits: list | None = None,
+                buckets: int = DEFAULT_BUCKETS) -> bool:
     """Merge landed observation rows ``batch`` into the store as run ``run``.
 
     Returns False (and changes nothing) when the run is already committed.
     Rows of unknown or failed fetches are skipped and NaN becomes null.
     ``commits`` is the store's commit list when the caller has just read it.
+    ``buckets`` applies to a new store; an existing store keeps its own.
     """
     commits = _commits(spark, store) if commits is None else commits
     if run in {c["run"] for c in commits}:
         return False
+    last = commits[-1] if commits else None
+    n_buckets = last["buckets"] if last else buckets
     attempt = f"run-{run:08d}-{uuid.uuid4().hex[:8]}"
+
+    # The buckets this batch can change: at most n_buckets small rows.
+    # A null code hashes to a bucket like any other, so it is included.
+    touched = sorted(r[0] for r in batch.select(bucket_of("code", n_buckets).alias("b"))
+                     .distinct().collect())
     rows = (batch.select("fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
             .join(ok_fetches(fetches), "fetch_id"))
     keys = rows.select("code", "ts", "fetch_id").distinct()
-    seen = spark.read.parquet(*[c["seen"] for c in commits]) if commits else None
-    if seen is not None:
-        batch_ids = keys.select("fetch_id").distinct()
-        seen = seen.join(batch_ids, "fetch_id", "left_semi")
+    wanted = set(touched)
+    if commits:
+        # Keys of earlier runs, pruned to the fetches of this batch before the anti join.
+        seen = _read_folders(spark, SEEN_SCHEMA, [f for c in commits for f in c["seen"]])
+        seen = seen.join(keys.select("fetch_id").distinct(), "fetch_id", "left_semi")
         keys = keys.join(seen, ["code", "ts", "fetch_id"], "left_anti")
     seen_path = f"{store}/seen/{attempt}"
     keys.write.mode("errorifexists").parquet(seen_path)
-    new_keys = spark.read.parquet(seen_path)
+    new_keys = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
     added = new_keys.groupBy("code", "ts").agg(F.count(F.lit(1)).alias("_added"))
     cand = rows.groupBy("code", "ts").agg(
         F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("_w"))
     cand = cand.join(added, ["code", "ts"], "left")
-    old = spark.read.parquet(commits[-1]["panel"]) if commits else None
-    if old is None:
-        merged = cand.select("code", "ts", "_w", F.coalesce("_added", F.lit(0)).alias("n_fetches"))
-    else:
-        prev = old.select("code", "ts", F.struct("fetched_at", "loaded_at", "fetch_id", "value")
-                          .alias("_p"), F.col("n_fetches").alias("_n"))
-        j = prev.join(cand, ["code", "ts"], "full_outer")
-        merged = j.select("code", "ts",
-                          F.greatest(F.col("_p"), F.col("_w")).alias("_w"),
-                          (F.coalesce("_n", F.lit(0)) + F.coalesce("_added", F.lit(0)))
-                          .alias("n_fetches"))
+
+    previous = {_bucket(p): p for p in (last["panel"] if last else [])}
+    old = _read_panel(spark, [previous[b] for b in touched if b in previous])
+    prev = old.select("code", "ts", F.struct("fetched_at", "loaded_at", "fetch_id", "value")
+                      .alias("_p"), F.col("n_fetches").alias("_n"))
+    j = prev.join(cand, ["code", "ts"], "full_outer")
+    merged = j.select("code", "ts",
+                      F.greatest(F.col("_p"), F.col("_w")).alias("_w"),
+                      (F.coalesce("_n", F.lit(0)) + F.coalesce("_added", F.lit(0)))
+                      .alias("n_fetches"))
     out = merged.select("code", "ts", F.col("_w.value").alias("value"),
                         F.col("_w.fetch_id").alias("fetch_id"),
                         F.col("_w.fetched_at").alias("fetched_at"),
                         F.col("_w.loaded_at").alias("loaded_at"),
-                        F.col("n_fetches").cast("int").alias("n_fetches"))
+                        F.col("n_fetches").cast("int").alias("n_fetches"),
+                        bucket_of("code", n_buckets).alias("bucket"))
     panel_path = f"{store}/panel/{attempt}"
-    out.write.mode("errorifexists").parquet(panel_path)
-    record = spark.createDataFrame([(run, hwm, panel_path, seen_path)], COMMIT_SCHEMA)
+    # One task per bucket writes one file per bucket folder.
+    (out.repartition(max(len(touched), 1), "bucket")
+     .write.mode("errorifexists").partitionBy("bucket").parquet(panel_path))
+    current = {b: p for b, p in previous.items() if b not in wanted}
+    current.update(_bucket_folders(spark, panel_path))
+    record = spark.createDataFrame(
+        [(run, hwm, n_buckets, [current[b] for b in sorted(current)], [seen_path])],
+        COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{store}/commits/{attempt}")
     return True
 
 
 def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches: DataFrame,
-               until: dt.datetime | None = None) -> bool:
+               until: dt.datetime | None = None, buckets: int = DEFAULT_BUCKETS) -> bool:
     """One run of the upsert job: merge observations landed after the last run.
 
     Consumes rows with ``last hwm < loaded_at <= until`` (``until`` open when
@@ -129,4 +210,4 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
         new_hwm = until
     else:
         new_hwm = batch.agg(F.max("loaded_at")).first()[0] or hwm
-    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits)
+    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits, buckets)

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from panelkit.operators import curate
 from panelkit.plans import upsert
@@ -88,7 +89,8 @@ def test_quarantine_reasons_and_multiset_law(spark):
 def test_upsert_runs_equal_curation_whatever_the_split(spark):
     obs, fetches = frames(spark)
     want = as_dict(curate.curate_panel(obs, fetches))
-    for cuts in ([], [T0 + dt.timedelta(days=2)], [T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=5)]):
+    for cuts in ([], [T0 + dt.timedelta(days=2)], [T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=5)],
+                 [T0, T0 + dt.timedelta(days=2)]):   # the first run finds nothing landed
         store = tempfile.mkdtemp(prefix="upsert-")
         for c in cuts:
             upsert.upsert_run(spark, store, obs, fetches, until=c)
@@ -98,6 +100,22 @@ def test_upsert_runs_equal_curation_whatever_the_split(spark):
         assert got == want, cuts
 
 
+def test_upsert_rewrites_only_the_buckets_a_run_touches(spark):
+    obs, fetches = frames(spark)
+    store = tempfile.mkdtemp(prefix="upsert-")
+    first = obs.where("code <> 'B'")
+    upsert.upsert_run(spark, store, first, fetches)
+    before = set(upsert.last_commit(spark, store)["panel"])
+    upsert.merge_batch(spark, store, obs.where("code = 'B'"), fetches, 1, None, buckets=64)
+    c = upsert.last_commit(spark, store)
+    after = set(c["panel"])
+    b_bucket = spark.range(1).select(upsert.bucket_of(F.lit("B"), c["buckets"])).first()[0]
+    changed = after - before
+    assert len(changed) == 1 and next(iter(changed)).endswith(f"bucket={b_bucket}")
+    assert {p for p in before if not p.endswith(f"bucket={b_bucket}")} <= after
+    assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
+
+
 def test_upsert_resumes_after_a_stop(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
@@ -105,7 +123,8 @@ def test_upsert_resumes_after_a_stop(spark):
     upsert.upsert_run(spark, store, obs, fetches, until=cut)
     # a stopped run: its snapshot folder exists but it never committed
     c = upsert.last_commit(spark, store)
-    spark.read.parquet(c["panel"]).limit(1).write.parquet(f"{store}/panel/run-00000001-stopped")
+    spark.read.parquet(*c["panel"]).limit(1).write.parquet(
+        f"{store}/panel/run-00000001-stopped/bucket=0")
     assert upsert.merge_batch(spark, store, obs.limit(0), fetches, c["run"], c["hwm"]) is False
     upsert.upsert_run(spark, store, obs, fetches)
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
