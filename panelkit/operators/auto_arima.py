@@ -53,16 +53,22 @@ FIT_FIELDS = [
 
 
 def inverse_ma(theta: np.ndarray, m: int) -> np.ndarray:
-    """First ``m`` coefficients of ``1 / (1 + sum theta_j L^j)``."""
-    psi = np.zeros(m)
+    """First ``m`` coefficients of ``1 / (1 + sum theta_j L^j)``.
+
+    The recurrence ``psi[j] = -sum_i theta_i psi[j-i]`` has at most five
+    terms, so it runs on Python floats: a NumPy call per step would cost more
+    than the arithmetic.
+    """
+    psi = [0.0] * m
     psi[0] = 1.0
-    q = len(theta)
-    if q == 0:
-        return psi
-    for j in range(1, m):
-        k = min(j, q)
-        psi[j] = -float(theta[:k] @ psi[j - k:j][::-1])
-    return psi
+    th = [float(x) for x in theta]
+    q = len(th)
+    for j in range(1, m if q else 0):
+        acc = 0.0
+        for i in range(min(j, q)):
+            acc += th[i] * psi[j - 1 - i]
+        psi[j] = -acc
+    return np.array(psi)
 
 
 def css_residuals(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, beta: float,
