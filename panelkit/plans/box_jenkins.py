@@ -77,6 +77,8 @@ def box_jenkins(panel: DataFrame, keys: Sequence[str], out_dir: str | None = Non
     if out_dir:
         tables = {name: (df if name == "models" else publish(df, f"{out_dir}/{name}"))
                   for name, df in tables.items()}
+        # every table now reads its written copy, so the cached input can go
+        panel.unpersist()
     return tables
 
 
