@@ -4,12 +4,13 @@ The store is a folder with three parts:
 
 ``panel/<run>/bucket=<b>/``  the panel rows of code bucket ``b`` as rewritten by
                              a run (only the buckets that run touched)
-``seen/<run>/``              the ``(code, ts, fetch_id)`` keys first seen in that
-                             run, from which ``n_fetches`` stays exact across runs
+``seen/<run>-L<level>/``     ``(code, ts, fetch_id)`` keys first seen in a run
+                             (level 0) or merged from earlier seen folders, from
+                             which ``n_fetches`` stays exact across runs
 ``commits/<run>/``           one small record per committed run: its id, the
                              ``loaded_at`` high-water mark, the number of buckets,
-                             the panel folder of every non-empty bucket, and the
-                             seen-key folder it wrote
+                             the panel folder of every non-empty bucket, and every
+                             seen-key folder current after the run, oldest first
 
 Codes are hashed into a fixed number of buckets.  A run reads, joins and
 rewrites only the buckets holding codes of its batch; every other bucket keeps
@@ -18,6 +19,14 @@ folder of each bucket.  A run that touches a few series therefore costs in
 proportion to those series, not to the whole panel, which matters for a stream
 whose micro-batches each merge a small slice.
 
+Seen keys are read only for the batch's range of fetch ids, a filter Parquet
+statistics apply to the files, so a batch of new fetches skips the keys of old
+ones; a semi join on the batch's fetch ids keeps the check exact whatever the
+ids.  Each run adds one seen folder of level 0; whenever the newest
+``compact_at`` folders share a level, they are merged into one folder a level
+up.  The folders a run lists thus grow with the logarithm of the number of
+runs, and a key is rewritten once per level.
+
 A run writes its bucket folders and seen keys to new folders named with a
 fresh attempt id and then writes its commit record.  Readers only follow
 commit records, so a run stopped half-way leaves nothing visible; running it
@@ -63,6 +72,9 @@ COMMIT_SCHEMA = T.StructType([
 # hundred megabytes: a bucket is rewritten by one task when its codes change.
 DEFAULT_BUCKETS = 64
 
+# Seen-key folders of one level merged into one folder of the next level.
+SEEN_COMPACT_AT = 8
+
 
 def bucket_of(code: str | Column, buckets: int) -> Column:
     """The store bucket of a code: a stable hash of the code modulo ``buckets``."""
@@ -125,15 +137,37 @@ def stored_panel(spark: SparkSession, store: str) -> DataFrame | None:
     return _read_panel(spark, list(c["panel"])) if c else None
 
 
+def _level(folder: str) -> int:
+    return int(folder.rsplit("-L", 1)[1])
+
+
+def _write_seen(keys: DataFrame, path: str) -> None:
+    # Sorted within each file so that row groups cover narrow fetch id ranges.
+    keys.sortWithinPartitions("fetch_id").write.mode("errorifexists").parquet(path)
+
+
+def _compact_seen(spark: SparkSession, folders: list[str], attempt: str, store: str,
+                  compact_at: int) -> list[str]:
+    """Merge the newest ``compact_at`` seen folders while they share a level."""
+    folders = list(folders)
+    while len(folders) >= compact_at and len({_level(f) for f in folders[-compact_at:]}) == 1:
+        level = _level(folders[-1]) + 1
+        path = f"{store}/seen/{attempt}-L{level}"
+        _write_seen(_read_folders(spark, SEEN_SCHEMA, folders[-compact_at:]), path)
+        folders[-compact_at:] = [path]
+    return folders
+
+
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: DataFrame,
                 run: int, hwm: dt.datetime | None, commits: list | None = None,
-                buckets: int = DEFAULT_BUCKETS) -> bool:
+                buckets: int = DEFAULT_BUCKETS, compact_at: int = SEEN_COMPACT_AT) -> bool:
     """Merge landed observation rows ``batch`` into the store as run ``run``.
 
     Returns False (and changes nothing) when the run is already committed.
     Rows of unknown or failed fetches are skipped and NaN becomes null.
     ``commits`` is the store's commit list when the caller has just read it.
     ``buckets`` applies to a new store; an existing store keeps its own.
+    ``compact_at`` seen-key folders of one level are merged into one.
     """
     commits = _commits(spark, store) if commits is None else commits
     if run in {c["run"] for c in commits}:
@@ -142,21 +176,25 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: Data
     n_buckets = last["buckets"] if last else buckets
     attempt = f"run-{run:08d}-{uuid.uuid4().hex[:8]}"
 
-    # The buckets this batch can change: at most n_buckets small rows.
-    # A null code hashes to a bucket like any other, so it is included.
-    touched = sorted(r[0] for r in batch.select(bucket_of("code", n_buckets).alias("b"))
-                     .distinct().collect())
+    # The buckets this batch can change and their fetch id ranges: at most
+    # n_buckets small rows.  A null code hashes to a bucket like any other.
+    spans = (batch.groupBy(bucket_of("code", n_buckets).alias("b"))
+             .agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).collect())
+    touched = sorted(r["b"] for r in spans)
+    ids = [v for r in spans for v in (r["lo"], r["hi"]) if v is not None]
     rows = (batch.select("fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
             .join(ok_fetches(fetches), "fetch_id"))
     keys = rows.select("code", "ts", "fetch_id").distinct()
     wanted = set(touched)
-    if commits:
+    seen_before = list(last["seen"]) if last else []
+    if seen_before and ids:
         # Keys of earlier runs, pruned to the fetches of this batch before the anti join.
-        seen = _read_folders(spark, SEEN_SCHEMA, [f for c in commits for f in c["seen"]])
+        seen = (_read_folders(spark, SEEN_SCHEMA, seen_before)
+                .where(F.col("fetch_id").between(min(ids), max(ids))))
         seen = seen.join(keys.select("fetch_id").distinct(), "fetch_id", "left_semi")
         keys = keys.join(seen, ["code", "ts", "fetch_id"], "left_anti")
-    seen_path = f"{store}/seen/{attempt}"
-    keys.write.mode("errorifexists").parquet(seen_path)
+    seen_path = f"{store}/seen/{attempt}-L0"
+    _write_seen(keys, seen_path)
     new_keys = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
     added = new_keys.groupBy("code", "ts").agg(F.count(F.lit(1)).alias("_added"))
     cand = rows.groupBy("code", "ts").agg(
@@ -184,15 +222,17 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: Data
      .write.mode("errorifexists").partitionBy("bucket").parquet(panel_path))
     current = {b: p for b, p in previous.items() if b not in wanted}
     current.update(_bucket_folders(spark, panel_path))
+    seen_now = _compact_seen(spark, seen_before + [seen_path], attempt, store, compact_at)
     record = spark.createDataFrame(
-        [(run, hwm, n_buckets, [current[b] for b in sorted(current)], [seen_path])],
+        [(run, hwm, n_buckets, [current[b] for b in sorted(current)], seen_now)],
         COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{store}/commits/{attempt}")
     return True
 
 
 def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches: DataFrame,
-               until: dt.datetime | None = None, buckets: int = DEFAULT_BUCKETS) -> bool:
+               until: dt.datetime | None = None, buckets: int = DEFAULT_BUCKETS,
+               compact_at: int = SEEN_COMPACT_AT) -> bool:
     """One run of the upsert job: merge observations landed after the last run.
 
     Consumes rows with ``last hwm < loaded_at <= until`` (``until`` open when
@@ -210,4 +250,4 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
         new_hwm = until
     else:
         new_hwm = batch.agg(F.max("loaded_at")).first()[0] or hwm
-    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits, buckets)
+    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits, buckets, compact_at)

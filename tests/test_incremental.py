@@ -116,6 +116,21 @@ def test_upsert_rewrites_only_the_buckets_a_run_touches(spark):
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
 
 
+def test_upsert_merges_seen_folders_by_level(spark):
+    obs, fetches = frames(spark)
+    store = tempfile.mkdtemp(prefix="upsert-")
+    # One run per landed fetch, fetch 1 landing again last, so its second
+    # landing is checked against keys that were merged.
+    slices = ["fetch_id = 1 and loaded_at < '2024-01-05'", "fetch_id = 2", "fetch_id = 3",
+              "fetch_id = 4", "fetch_id = 5", "fetch_id = 9",
+              "fetch_id = 1 and loaded_at > '2024-01-05'"]
+    for run, cond in enumerate(slices):
+        upsert.merge_batch(spark, store, obs.where(cond), fetches, run, None, compact_at=2)
+    levels = [int(f.rsplit("-L", 1)[1]) for f in upsert.last_commit(spark, store)["seen"]]
+    assert levels == [2, 1, 0]          # seven runs: merged as 4 + 2 + 1
+    assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
+
+
 def test_upsert_resumes_after_a_stop(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
