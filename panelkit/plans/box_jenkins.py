@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators import arima, correlogram, series, stationarity
-from panelkit.plans.tables import publish
+from panelkit.plans.tables import publish, publish_all
 
 FITTED_FROM = dt.date(2012, 1, 1)
 
@@ -75,7 +75,8 @@ def box_jenkins(panel: DataFrame, keys: Sequence[str], out_dir: str | None = Non
         "timeline": forecast_timeline(panel, fc, keys),
     }
     if out_dir:
-        tables = {name: (df if name == "models" else publish(df, f"{out_dir}/{name}"))
+        written = publish_all({n: df for n, df in tables.items() if n != "models"}, out_dir)
+        tables = {name: (df if name == "models" else written[name])
                   for name, df in tables.items()}
         # every table now reads its written copy, so the cached input can go
         panel.unpersist()

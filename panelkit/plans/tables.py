@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 
@@ -17,3 +19,17 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_all(tables: dict[str, DataFrame], out_dir: str,
+                workers: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables as ``<out_dir>/<name>``, several at a time.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run their stages side by side, so small tables do not
+    leave most cores idle while one of them is written.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = {name: pool.submit(publish, df, f"{out_dir}/{name}")
+                   for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
