@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import comparison as cmp
 from panelkit.operators import curate, series
-from panelkit.plans.tables import publish
+from panelkit.plans.tables import publish, publish_all
 from panelkit.session import run_dir
 from panelkit.sources import read_table
 from panelkit.sources import workbooks as wb
@@ -67,8 +67,9 @@ def quarantine_observations(spark: SparkSession, data_dir: str,
     flagged = publish(curate.quarantine_observations(read_table(spark, data_dir, "observations"),
                                                      read_table(spark, data_dir, "fetches")),
                       f"{base}/_flagged")
-    publish(curate.accepted_rows(flagged), f"{base}/clean")
-    return publish(curate.rejected_rows(flagged), f"{base}/quarantine")
+    written = publish_all({"clean": curate.accepted_rows(flagged),
+                           "quarantine": curate.rejected_rows(flagged)}, base)
+    return written["quarantine"]
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +203,10 @@ def indexed_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = _out(spark, out_dir, "indexed_comparison")
     panel = _member_panel(spark, data_dir, stage=True)
     members = _members(spark, data_dir)
-    publish(cmp.load_report(panel, members, read_table(spark, data_dir, "fetches")),
-            f"{base}/load_report")
-    return publish(cmp.indexed_comparison(panel, members), f"{base}/index")
+    written = publish_all({
+        "load_report": cmp.load_report(panel, members, read_table(spark, data_dir, "fetches")),
+        "index": cmp.indexed_comparison(panel, members)}, base)
+    return written["index"]
 
 
 def indexed_comparison_wide(spark: SparkSession, data_dir: str,
