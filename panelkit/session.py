@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +56,32 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/panelkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Kernels that run on executors import ``panelkit`` there.  The package is
+    zipped and handed to Spark, which gives it to every executor, those that
+    join later included, so nothing needs to be installed on the workers.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="panelkit-ship-"))
+    target = os.path.join(folder, f"panelkit-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for where, _, names in os.walk(root):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql", ".txt")):
+                    path = os.path.join(where, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(target)
+    _shipped.add(context.applicationId)
+
+
 def kernel_partitions(spark: SparkSession) -> int:
     """Partitions for a CPU-bound Python stage: at least one per executor core.
 
