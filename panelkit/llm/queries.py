@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import packing, token_cache, transducer
+from panelkit.llm import minhash, packing, token_cache, transducer
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
@@ -65,3 +65,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     light = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.assign_sequences(light).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 % or more; one of each is kept."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), run_dir(spark, "near-documents"),
+                                   words=3, percent=85)
