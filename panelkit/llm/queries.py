@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import minhash, packing, token_cache, transducer
+from panelkit.llm import minhash, packing, passages, token_cache, transducer
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
@@ -71,3 +71,9 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 % or more; one of each is kept."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), run_dir(spark, "near-documents"),
                                    words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word windows that also start elsewhere."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
