@@ -14,16 +14,19 @@ return to their documents.
 Defined results: a null or empty text has no words; documents shorter than a window
 lose nothing; rows that repeat an id count as documents of their own, but
 each loses what any of them loses; a null id loses nothing, though its windows count;
-an empty table gives an empty result.  Only the columns named are read.
+an empty table gives an empty result.  Other columns may have any name but ``passages``.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch
 from panelkit.llm.words import WordHashes, mixed, sequence_hashes, words_of
@@ -33,6 +36,8 @@ GROUP_WORDS = 5          # words in a group; the least group hash of a window is
 BUCKETS_PER_PARTITION = 8
 MOST_WORDS = 1_000_000   # words whose runs a task packs together
 
+_WORD = re.compile(rb"[^ \t-\r]+")
+
 PACKED = "bucket int, runs binary"
 RANGES = "doc_id long, low long, high long"
 
@@ -156,13 +161,34 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(count, RANGES)
 
 
+def without_ranges(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """A text without the words in some ranges, its number of words, and how many went.
+
+    What stays keeps its own white space; the space after a removed stretch goes with it.
+    """
+    data = text.encode("utf-8", "replace")
+    starts = [m.start() for m in _WORD.finditer(data)]
+    kept, at, removed, byte = [], 0, 0, 0
+    for low, high in ranges:
+        low = max(low, at)
+        if high > low:
+            kept.append(data[byte:starts[low]])
+            byte = starts[high] if high < len(starts) else len(data)
+            removed += high - low
+            at = high
+    kept.append(data[byte:])
+    return b"".join(kept).decode("utf-8"), len(starts), removed
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
-    """``(doc_id, text, n_words, n_removed)``: each text's remaining words, joined by one space.
+    """Every row with its text rid of repeated windows, and ``passages(n_words, n_removed)``.
 
-    A text that loses nothing is returned word for word, also joined by one space.
+    All columns of ``docs`` are returned as they are but for the text; a text that loses
+    nothing is unchanged.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = repeated_ranges(texts, window).groupBy("doc_id") \
         .agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("ranges"))
@@ -172,18 +198,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
             kept, n_words, n_removed = [], [], []
             lows, highs = rows["lows"].to_pylist(), rows["highs"].to_pylist()
             for text, low, high in zip(rows["text"].to_pylist(), lows, highs, strict=True):
-                words = words_of(text)
-                n_words.append(len(words))
-                left, at = [], 0
-                for a, b in zip(low or (), high or (), strict=True):
-                    left += words[at:a]
-                    at = max(at, b)
-                left += words[at:]
-                kept.append(b" ".join(left))
-                n_removed.append(len(words) - len(left))
-            yield batch(doc_id=(LONG, rows["doc_id"]), text=(TEXT, pa.array(kept, BYTES).cast(TEXT)),
-                        n_words=(LONG, n_words), n_removed=(LONG, n_removed))
-
-    joined = texts.join(found.hint("shuffle_hash"), "doc_id", "left")
-    return joined.select("doc_id", "text", F.col("ranges.low").alias("lows"), F.col("ranges.high").alias("highs")) \
-        .mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+                n, gone = 0, 0
+                if low and text is not None:
+                    text, n, gone = without_ranges(text, list(zip(low, high, strict=True)))
+                else:
+                    n = len(words_of(text))
+                kept.append(text)
+                n_words.append(n)
+                n_removed.append(gone)
+            yield batch(others=(None, rows["others"]), text=(TEXT, kept), n_words=(LONG, n_words),
+                        n_removed=(LONG, n_removed))
+
+    others = F.struct(*(F.col(c) for c in docs.columns if c != text_col), F.lit(0).alias("_")).alias("others")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), others)
+    joined = rows.join(found.hint("shuffle_hash"), "doc_id", "left") \
+        .select("others", "text", F.col("ranges.low").alias("lows"), F.col("ranges.high").alias("highs"))
+    kinds = T.StructType([joined.schema["others"], T.StructField("text", T.StringType()),
+                          T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    cleaned = joined.mapInArrow(cut, kinds)
+    return cleaned.select(*(F.col("text").alias(c) if c == text_col else F.col("others")[c].alias(c)
+                            for c in docs.columns), F.struct("n_words", "n_removed").alias("passages"))

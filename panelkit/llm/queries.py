@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import minhash, packing, passages, token_cache, transducer
+from panelkit.llm import language_id, licences, minhash, packing, passages, token_cache, transducer
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
@@ -75,5 +75,22 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 35-word windows that also start elsewhere."""
-    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = passages.remove_repeated_passages(docs, window=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return cleaned.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(*language_id.labelled_sample(docs, ~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document is, if any, and those its lines name."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"), licences.known_licences(spark))
