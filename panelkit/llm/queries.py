@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language_id, licences, minhash, packing, passages, token_cache, transducer
+from panelkit.llm import lattice_lm, language_id, licences, minhash, packing, passages, permutation_index, token_cache, transducer
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
@@ -94,3 +94,18 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that every document is, if any, and those its lines name."""
     return licences.find_licences(read_table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
+def text_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 probability of every document under a subword model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores, n_tokens = lattice_lm.score_texts(
+        read_table(spark, data_dir, "documents"), ~held_out, _definition("word_bpe_49k.json", tokenizer_dir),
+        run_dir(spark, "text-scores"))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(n_tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return permutation_index.search(read_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
