@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import lattice_lm, language_id, licences, minhash, packing, passages, permutation_index, token_cache, transducer
+from panelkit.llm import (
+    language_id,
+    lattice_lm,
+    licences,
+    minhash,
+    neighbour_graph,
+    packing,
+    passages,
+    permutation_index,
+    token_cache,
+    transducer,
+)
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
@@ -109,3 +120,8 @@ def text_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return permutation_index.search(read_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors whose cosine is 0.9 or more; one of each group is kept."""
+    return neighbour_graph.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), run_dir(spark, "near-vectors"))
