@@ -20,6 +20,7 @@ an empty table gives an empty result.  Other columns may have any name but ``pas
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch
-from panelkit.llm.words import WordHashes, mixed, sequence_hashes, words_of
+from panelkit.llm.words import WordHashes, sequence_hashes, words_of
 from panelkit.session import ship_package
 
 GROUP_WORDS = 5          # words in a group; the least group hash of a window is its minimiser
@@ -70,36 +71,64 @@ def _pack(runs: dict[bytes, list], buckets: dict[bytes, int]) -> pa.RecordBatch:
         counts = np.array([len(runs[t]) // 2 for t in texts], np.int64)
         places = np.array([x for t in texts for x in runs[t]], np.int64)
         head = np.array([len(texts), len(places)], np.int64)
-        packed.append(packer.compress(head.tobytes() + counts.tobytes() + places.tobytes() + b"\n".join(texts)))
+        packed.append(packer.compress(head.tobytes() + counts.tobytes() + places.tobytes() + b"\n".join([*texts, b""])))
     return batch(bucket=(INT, list(by_bucket)), runs=(BYTES, packed))
 
 
-def _unpack(data: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _unpack(data: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The runs of a packed string, each closed by a line feed, their numbers of places, and the places."""
     raw = zstandard.ZstdDecompressor().decompress(data)
     n, m = np.frombuffer(raw, np.int64, 2)
     at = 16 + 8 * int(n)
     counts = np.frombuffer(raw, np.int64, n, 16)
-    return raw[at + 8 * int(m):].split(b"\n"), counts, np.frombuffer(raw, np.int64, m, at).reshape(-1, 2)
+    return raw[at + 8 * int(m):], counts, np.frombuffer(raw, np.int64, m, at).reshape(-1, 2)
 
 
-def repeated_windows(hashes: np.ndarray, ends: np.ndarray, times: np.ndarray, window: int) -> np.ndarray:
-    """For the joined words of several runs, which windows occur more than once.
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd multiplier and of its inverse modulo 2^64."""
+    base = 0x9E3779B97F4A7C13
+    up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 2**64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
 
-    ``ends`` are the runs' ends in ``hashes``, ``times`` how often each run occurs.
-    A window is known by 128 bits of its word sequence.
+
+def _span_hashes(data: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each byte range, from one running sum over all bytes."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    codes = np.random.default_rng(seed).integers(0, 2**64, 256, np.uint64)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[:len(data)], out=total[1:])
+    return (total[high] - total[low]) * down[low]
+
+
+def repeated_windows(texts: bytes, times: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of several runs occur more than once, and the runs' ends, both counted in words.
+
+    ``texts`` holds the runs, each closed by a line feed, their words between single spaces, so equal
+    word sequences are equal bytes.  ``times`` says how often each run occurs.  A window is known
+    by 128 bits of its bytes.
     """
-    first, second = sequence_hashes(hashes, window), sequence_hashes(mixed(hashes + np.uint64(1)), window)
-    starts = np.concatenate([[0], ends[:-1]])
-    sizes = ends - starts - window + 1
+    data = np.frombuffer(texts, np.uint8)
+    stops = np.flatnonzero((data == 32) | (data == 10))
+    ends = np.flatnonzero(data[stops] == 10) + 1
+    sizes = np.diff(ends, prepend=0) - window + 1
     run = np.repeat(np.arange(len(ends)), sizes)
-    at = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[run]
-    order = np.lexsort((second[at], first[at]))
-    a, b = first[at][order], second[at][order]
-    new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
+    at = np.arange(len(run)) + (run * (window - 1))  # a run has window - 1 more words than windows
+    low, high = np.append(0, stops[:-1] + 1)[at], stops[at + window - 1]
+    first, second = _span_hashes(data, low, high, 1), _span_hashes(data, low, high, 2)
+    order = np.argsort(first)
+    a, b = first[order], second[order]
+    same, other = a[1:] == a[:-1], b[1:] != b[:-1]
+    if (same & other).any():  # two sequences share 64 bits: sort by all 128
+        order = np.lexsort((second, first))
+        a, b = first[order], second[order]
+        same, other = a[1:] == a[:-1], b[1:] != b[:-1]
+    new = np.append(True, ~same | other)
     total = np.add.reduceat(times[run[order]], np.flatnonzero(new))
-    found = np.zeros(len(hashes), bool)
+    found = np.zeros(len(stops), bool)
     found[at[order]] = (total > 1)[np.cumsum(new) - 1]
-    return found
+    return found, ends
 
 
 def _ranges(found: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,16 +167,10 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
             yield _pack(runs, buckets)
 
     def count(table: pa.Table) -> pa.Table:
-        known, hashes, sizes, times, places = WordHashes(), [], [], [], []
-        for data in table["runs"].to_pylist():
-            texts, counts, where = _unpack(data)
-            words = [t.split() for t in texts]
-            hashes.append(known.of([w for ws in words for w in ws]))
-            sizes += map(len, words)
-            times.append(counts)
-            places.append(where)
-        ends, times, places = np.cumsum(sizes), np.concatenate(times), np.concatenate(places)
-        run, low, high = _ranges(repeated_windows(np.concatenate(hashes), ends, times, window), ends, window)
+        texts, times, places = zip(*map(_unpack, table["runs"].to_pylist()), strict=True)
+        times, places = np.concatenate(times), np.concatenate(places)
+        found, ends = repeated_windows(b"".join(texts), times, window)
+        run, low, high = _ranges(found, ends, window)
         # every stretch of a run, at every place of that run
         each = times[run]
         first = np.repeat((np.cumsum(times) - times)[run], each)
