@@ -3,11 +3,11 @@
 A document is the set of its word shingles.  Its sketch holds the minima of
 many universal hash functions over that set; documents whose minima agree in
 a whole band meet in a bucket.  Documents with equal sets are first reduced to
-one of them.  A bucket is never expanded into all its pairs: members are put in
-a random order and each meets the next ones, then, only where a bucket still
-holds more than one component, those further on, until every pair that could
-join two components has been seen.  Candidates must agree in their sketches and
-are then confirmed on the full shingle sets.  Components come from alternating
+one of them.  A bucket is never expanded into all its pairs: its members stand in
+a random order and each meets the next, which holds most groups together.  Where a
+bucket still has more than one component, its members also meet those with whom
+they share one of their rarest shingles, which no similar pair can lack.  Candidates
+must agree in their sketches and are then confirmed on the full shingle sets.  Components come from alternating
 star steps.
 
 With 30 bands of 5 rows a pair at similarity 0.85 meets with probability
@@ -38,7 +38,6 @@ from panelkit.session import ship_package
 BANDS, ROWS = 30, 5
 MINIMA = BANDS * ROWS
 SLACK = 0.15  # over four standard deviations of the similarity that a sketch estimates
-WIDEN = 8
 
 SKETCHES = "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"
 
@@ -138,15 +137,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long, linked boolean")
 
 
-def _meetings(buckets: DataFrame, low: int, high: int) -> DataFrame:
-    """Pairs of a bucket's members that are ``low`` to ``high`` places apart."""
-    ahead = F.explode(F.sequence(F.col("place") + low, F.least(F.col("place") + high, "size")))
-    nexts = buckets.where(F.col("place") + low <= F.col("size")) \
-        .select("bucket", F.col("id").alias("a"), ahead.alias("place"))
+def _neighbours(buckets: DataFrame) -> DataFrame:
+    """Pairs of members that are next to each other in a bucket."""
+    nexts = buckets.where("place < size").select("bucket", F.col("id").alias("a"), (F.col("place") + 1).alias("place"))
     met = nexts.join(buckets.select("bucket", "place", F.col("id").alias("b")), ["bucket", "place"])
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _unsettled(buckets: DataFrame, of: DataFrame) -> DataFrame:
+    """``(id, component_id, seeks)`` of the members of buckets that hold several components.
+
+    Two members in different components cannot both be in a bucket's largest one, so
+    only those outside it seek partners.
+    """
+    named = buckets.where("size > 2").join(of, "id", "left") \
+        .withColumn("component_id", F.coalesce("component_id", "id"))
+    parts = named.groupBy("bucket", "component_id").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    outside = F.col("component_id") != F.col("largest.component_id")
+    return named.join(parts, "bucket").groupBy("id", "component_id").agg(F.max(outside).alias("seeks"))
+
+
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every pair of members in different components that can still be similar enough.
+
+    Two sets that share ``percent`` % of their union share one of the rarest shingles of each,
+    if enough of these are taken: all but ``percent`` %, and one more.  Members of a large group whose
+    texts differ too much have only shingles of their own there and meet nobody.
+    """
+    def rows_of(batches):
+        known = WordHashes()
+        for rows in batches:
+            sets = [shingle_hashes(known.of(lower_words(t)), words) for t in rows["text"].to_pylist()]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            ids = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), sizes)
+            yield batch(id=(LONG, ids), n=(LONG, np.repeat(sizes, sizes)),
+                        shingle=(LONG, np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)))
+
+    met = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
+    shingles = met.mapInArrow(rows_of, "id long, n long, shingle long")
+    # a shingle that only one member has can join nobody, but it takes up a place among the rarest
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    shared = shingles.join(common, "shingle")
+    rarest = Window.partitionBy("id").orderBy("found", "shingle")
+    own = F.col("n") - F.count("*").over(Window.partitionBy("id"))
+    rare = shared.withColumn("nth", F.row_number().over(rarest) + own) \
+        .where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).join(members, "id")
+    left = rare.where("seeks").select("shingle", F.col("id").alias("a"), F.col("component_id").alias("of_a"))
+    right = rare.select("shingle", F.col("id").alias("b"), F.col("component_id").alias("of_b"))
+    return left.join(right, "shingle").where("of_a <> of_b") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _across(pairs: DataFrame, of: DataFrame) -> DataFrame:
     """The pairs whose ends are not yet in one component."""
     ends = pairs.join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left")
@@ -155,21 +197,20 @@ def _across(pairs: DataFrame, of: DataFrame) -> DataFrame:
 
 def _join_candidates(pairs: DataFrame, of: DataFrame, texts: DataFrame, words: int, percent: int,
                      work_dir: str) -> DataFrame:
-    """Components after confirming candidates until none joins two of them.
+    """Components after confirming every candidate that could join two of them.
 
-    Every document first tries its likeliest partner, then ``WIDEN`` times as many in each
-    round, as most groups hold together after the first.
+    Every document tries its likeliest partner first, as most groups hold together after that;
+    of the other candidates only those between different components are left to confirm.
     """
-    step, most = 0, 1
     likeliest = Window.partitionBy("a").orderBy(F.desc("share"), "b")
-    while not (pairs := publish(_across(pairs, of), f"{work_dir}/left-{step}")).isEmpty():
-        tried = pairs.withColumn("nth", F.row_number().over(likeliest)).where(F.col("nth") <= most)
-        tested = publish(_confirmed(tried, texts, words, percent), f"{work_dir}/tested-{step}")
+    ranked = pairs.withColumn("nth", F.row_number().over(likeliest))
+    for step, tried in enumerate(("nth = 1", "nth > 1")):
+        some = ranked.where(tried)
+        tested = publish(_confirmed(_across(some, of) if step else some, texts, words, percent),
+                         f"{work_dir}/tested-{step}")
         links = tested.where("linked").select("a", "b")
         if not links.isEmpty():
             of = connected_components(of.toDF("a", "b").unionByName(links), f"{work_dir}/components-{step}")
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        step, most = step + 1, most * WIDEN
     return of
 
 
@@ -202,18 +243,13 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
                         .dropDuplicates(["doc_id"]), f"{work_dir}/texts")
 
     of = spark.createDataFrame([], "id long, component_id long")
-    low = high = 1
-    while not buckets.isEmpty():
-        step = f"{work_dir}/apart-{low}"
-        pairs = publish(_similar_sketches(_across(_meetings(buckets, low, high), of), sketches_met, percent),
-                        f"{step}/pairs")
-        of = _join_candidates(pairs, of, texts_met, words, percent, step)
-        named = buckets.where(F.col("size") > high + 1).join(of, "id", "left") \
-            .withColumn("component_id", F.coalesce("component_id", "id"))
-        split = named.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")) \
-            .where("low <> high")
-        buckets = publish(named.drop("component_id").join(split, "bucket", "left_semi"), f"{step}/split")
-        low, high = high + 1, high * WIDEN
+    pairs = publish(_similar_sketches(_neighbours(buckets), sketches_met, percent), f"{work_dir}/neighbours")
+    of = _join_candidates(pairs, of, texts_met, words, percent, f"{work_dir}/near")
+    members = publish(_unsettled(buckets, of), f"{work_dir}/unsettled")
+    if not members.isEmpty():
+        pairs = _sharing_rare_shingles(members, texts_met, words, percent)
+        pairs = publish(_similar_sketches(pairs, sketches_met, percent), f"{work_dir}/rare")
+        of = _join_candidates(pairs, of, texts_met, words, percent, f"{work_dir}/far")
 
     groups = some.select("same", "doc_id").join(classes, "same").join(
         of.withColumnRenamed("id", "first"), "first", "left") \
