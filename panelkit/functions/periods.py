@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A workbook quarter label once every space (U+0020) is removed: four digits,
 # an upper-case Q and the quarter number 1 to 4, e.g. "2012Q1".
-QUARTER_LABEL = r"^([0-9]{4})Q([1-4])$"
+QUARTER_LABEL = r"^([0-9]{4})Q([1-4])\z"
 
 
 def quarter_start(label: str | Column) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions import stats
 from panelkit.functions.periods import add_months_keep_end, add_quarters
-from panelkit.session import kernel_partitions
+from panelkit.session import kernel_partitions, ship_package
 
 GRID = 10000  # theta is searched on multiples of 1 / GRID
 LN2PI = math.log(2.0 * math.pi)
@@ -141,10 +141,14 @@ def _opg_errors(scores: np.ndarray) -> tuple[float | None, float | None]:
     if not np.all(np.isfinite(scores)):
         return None, None
     opg = scores.T @ scores
+    size = np.sqrt(np.diag(opg))
+    if not np.all(size > 0):
+        return None, None
     try:
-        if np.linalg.cond(opg) > 1e14:
+        scaled = opg / np.outer(size, size)  # whether it is singular does not depend on the data's units
+        if np.linalg.cond(scaled) > 1e14:
             return None, None
-        cov = np.linalg.inv(opg)
+        cov = np.linalg.inv(scaled) / np.outer(size, size)
     except np.linalg.LinAlgError:
         return None, None
     d = np.diag(cov)
@@ -227,12 +231,13 @@ def fit_ma1(panel: DataFrame, keys: str | Sequence[str], time: str = "ts",
     names = [f.name for f in schema.fields]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        res = fit_series(pdf[time].to_numpy(), pdf[value].to_numpy(dtype=float))
+        known = pdf[pdf[value].notna()].sort_values(time)
+        res = fit_series(known[time].to_numpy(), known[value].to_numpy(dtype=float))
         res.update({c: pdf[c].iloc[0] for c in k})
         return pd.DataFrame([[res[c] for c in names]], columns=names)
 
-    data = panel.where(F.col(value).isNotNull()).select(*k, time, value)
+    ship_package(panel.sparkSession)
+    data = panel.select(*k, time, value)
     data = data.repartition(kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)
 

@@ -5,7 +5,7 @@ Model, for the differences ``z[t] = y[t] - y[t-1]`` (``t = 1..m``)::
     z[t] = sum_i phi_i z[t-i] + beta * t + e[t] + sum_j theta_j e[t-j]
 
 The trend enters the differenced equation with no constant, so it is
-quadratic in levels.  Every order with ``p, q <= 5`` and ``p + q <= 5`` is
+quadratic in levels.  Every order with ``p, q <= 5`` is
 fitted, all in parallel: Spark turns each series into one row per candidate
 order and a vectorised kernel (``mapInPandas``) fits each row.  Estimation is
 conditional least squares (the residual recursion starts from zero
@@ -35,11 +35,10 @@ from pyspark.sql import types as T
 from panelkit.functions import stats
 from panelkit.functions.periods import add_quarters
 from panelkit.operators.correlogram import series_arrays
-from panelkit.session import kernel_partitions
+from panelkit.session import kernel_partitions, ship_package
 
 MAX_P = MAX_Q = 5
-MAX_ORDER = 5
-ORDERS = [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1) if p + q <= MAX_ORDER]
+ORDERS = [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
 LN2PI = math.log(2.0 * math.pi)
 
 FIT_FIELDS = [
@@ -198,6 +197,7 @@ def candidate_fits(panel: DataFrame, keys: Sequence[str], time: str = "ts",
                 out.append([rec[c] for c in names])
             yield pd.DataFrame(out, columns=names)
 
+    ship_package(panel.sparkSession)
     return rows.mapInPandas(kernel, schema)
 
 
@@ -213,9 +213,10 @@ def auto_arima(panel: DataFrame, keys: Sequence[str], time: str = "ts",
     best = ok.groupBy(*k).agg(F.min_by(F.struct(*[c for c, _ in FIT_FIELDS]),
                                        F.struct("aic", (F.col("p") + F.col("q")).alias("pq"),
                                                 "p")).alias("m"))
-    last = (panel.where(F.col(value).isNotNull()).groupBy(*k)
+    known_at = F.when(F.col(value).isNotNull(), F.col(time))
+    last = (panel.groupBy(*k)
             .agg(F.max_by(F.struct(F.col(time).alias("last_ts"), F.col(value).alias("last_value")),
-                          F.col(time)).alias("l"), F.count(F.lit(1)).alias("n")))
+                          known_at).alias("l"), F.count(value).alias("n")))
     out = last.join(best, k, "left")
     cols = [F.col(f"m.{c}").alias(c) for c, _ in FIT_FIELDS if c != "status"]
     return out.select(*k, F.coalesce(F.col("m.status"), F.lit("no_model")).alias("status"),

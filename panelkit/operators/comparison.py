@@ -29,7 +29,7 @@ def distinct_members(members: DataFrame) -> DataFrame:
 
 def display_name(label: str = "label", code: str = "code"):
     """The label without surrounding white space; the code when it is null or blank."""
-    trimmed = F.regexp_replace(F.col(label), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col(label), r"(?U)^\s+|\s+\z", "")
     return F.when(trimmed.isNull() | (trimmed == ""), F.col(code)).otherwise(trimmed)
 
 
@@ -90,7 +90,8 @@ def align_to_anchor(panel: DataFrame, members: DataFrame) -> DataFrame:
          .select(*MEMBER_KEY, "code", display_name().alias("series"), "base_date")
          .join(loaded.select(*MEMBER_KEY), MEMBER_KEY))
     grid = m.join(dates, "comparison_id")
-    return (grid.join(rows.select(*MEMBER_KEY, "ts", "value"), [*MEMBER_KEY, "ts"], "left")
+    # a member's own date range decides whether it loads, not which of its values exist
+    return (grid.join(panel.select("code", "ts", "value"), ["code", "ts"], "left")
             .select(*MEMBER_KEY, "code", "series", "base_date", "ts", "value"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions import stats
-from panelkit.session import kernel_partitions
+from panelkit.session import kernel_partitions, ship_package
 
 TEST_FIELDS = [
     ("n", T.IntegerType()),
@@ -38,6 +38,7 @@ def _ols_t(X: np.ndarray, z: np.ndarray, j: int) -> float | None:
     N, p = X.shape
     if N <= p:
         return None
+    X = X / _column_scale(X)  # the ratio does not depend on the columns' units
     q, r = np.linalg.qr(X)
     if np.min(np.abs(np.diag(r))) < 1e-12 * max(1.0, np.max(np.abs(np.diag(r)))):
         return None
@@ -51,7 +52,14 @@ def _ols_t(X: np.ndarray, z: np.ndarray, j: int) -> float | None:
     return float(beta[j] / math.sqrt(var))
 
 
+def _column_scale(X: np.ndarray) -> np.ndarray:
+    """The largest absolute value of each column, 1 for a column of zeros."""
+    largest = np.abs(X).max(axis=0, initial=0.0)
+    return np.where(largest > 0, largest, 1.0)
+
+
 def _ssr(X: np.ndarray, z: np.ndarray) -> float:
+    X = X / _column_scale(X)
     beta, *_ = np.linalg.lstsq(X, z, rcond=None)
     resid = z - X @ beta
     return float(resid @ resid)
@@ -149,12 +157,13 @@ def stationarity_tests(panel: DataFrame, keys: str | Sequence[str] = "code", tim
     names = [f.name for f in schema.fields]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        res = test_series(pdf[value].to_numpy(dtype=float))
+        values = pdf.sort_values(time)[value].dropna()
+        res = test_series(values.to_numpy(dtype=float))
         row = {c: pdf[c].iloc[0] for c in k}
         row.update(res)
         return pd.DataFrame([[row[c] for c in names]], columns=names)
 
-    data = panel.where(F.col(value).isNotNull()).select(*k, time, value)
+    ship_package(panel.sparkSession)
+    data = panel.select(*k, time, value)
     data = data.repartition(kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)

@@ -235,7 +235,10 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
                compact_at: int = SEEN_COMPACT_AT) -> bool:
     """One run of the upsert job: merge observations landed after the last run.
 
-    Consumes rows with ``last hwm < loaded_at <= until`` (``until`` open when
+    Rows at the last mark are read again, as more of them may have landed since; those
+    already merged are recognised by their keys.
+
+    Consumes rows with ``last hwm <= loaded_at <= until`` (``until`` open when
     None, then the new high-water mark is the greatest ``loaded_at`` seen).
     """
     commits = _commits(spark, store)
@@ -244,7 +247,7 @@ def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches
     run = (c["run"] + 1) if c else 0
     batch = observations
     if hwm is not None:
-        batch = batch.where(F.col("loaded_at") > F.lit(hwm))
+        batch = batch.where(F.col("loaded_at") >= F.lit(hwm))
     if until is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(until))
         new_hwm = until
