@@ -5,10 +5,12 @@ many universal hash functions over that set; documents whose minima agree in
 a whole band meet in a bucket.  Documents with equal sets are first reduced to
 one of them.  A bucket is never expanded into all its pairs: its members stand in
 a random order and each meets the next, which holds most groups together.  Where a
-bucket still has more than one component, its members also meet those with whom
-they share one of their rarest shingles, which no similar pair can lack.  Candidates
-must agree in their sketches and are then confirmed on the full shingle sets.  Components come from alternating
-star steps.
+bucket still has more than one component, those outside its largest one are compared
+with all others block by block, and only similar pairs leave a block.  Links are
+confirmed on the full shingle sets.  Components come from alternating star steps.
+
+The comparison by blocks is the one step whose time can grow with the square of a
+group: it takes place among texts that are alike but mostly below the threshold.
 
 With 30 bands of 5 rows a pair at similarity 0.85 meets with probability
 1 - 2e-8, at 0.8 with 1 - 7e-6.
@@ -39,6 +41,8 @@ BANDS, ROWS = 30, 5
 MINIMA = BANDS * ROWS
 SLACK = 0.15  # over four standard deviations of the similarity that a sketch estimates
 
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000  # compared with as many others at a time
+
 SKETCHES = "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"
 
 
@@ -145,48 +149,97 @@ def _neighbours(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, of: DataFrame) -> DataFrame:
-    """``(id, component_id, seeks)`` of the members of buckets that hold several components.
+    """``(id, component_id, asks, first)`` of the members of buckets that hold several components.
 
     Two members in different components cannot both be in a bucket's largest one, so
-    only those outside it seek partners.
+    only those outside it ask for partners.  ``first`` is the bucket's smallest member.
     """
     named = buckets.where("size > 2").join(of, "id", "left") \
         .withColumn("component_id", F.coalesce("component_id", "id"))
-    parts = named.groupBy("bucket", "component_id").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    outside = F.col("component_id") != F.col("largest.component_id")
-    return named.join(parts, "bucket").groupBy("id", "component_id").agg(F.max(outside).alias("seeks"))
-
+    parts = named.groupBy("bucket", "component_id").agg(F.count("*").alias("n"), F.min("id").alias("first")) \
+        .groupBy("bucket").agg(F.max(F.struct("n", "component_id")).alias("largest"), F.min("first").alias("first"),
+                               F.count("*").alias("parts")).where("parts > 1")
+    return named.join(parts, "bucket").select(
+        "id", "component_id", (F.col("component_id") != F.col("largest.component_id")).alias("asks"), "first")
 
-def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Every pair of members in different components that can still be similar enough.
 
-    Two sets that share ``percent`` % of their union share one of the rarest shingles of each,
-    if enough of these are taken: all but ``percent`` %, and one more.  Members of a large group whose
-    texts differ too much have only shingles of their own there and meet nobody.
-    """
-    def rows_of(batches):
+def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    def sets_of(batches):
         known = WordHashes()
         for rows in batches:
             sets = [shingle_hashes(known.of(lower_words(t)), words) for t in rows["text"].to_pylist()]
-            sizes = np.array([len(x) for x in sets], np.int64)
-            ids = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), sizes)
-            yield batch(id=(LONG, ids), n=(LONG, np.repeat(sizes, sizes)),
-                        shingle=(LONG, np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)))
-
-    met = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
-    shingles = met.mapInArrow(rows_of, "id long, n long, shingle long")
-    # a shingle that only one member has can join nobody, but it takes up a place among the rarest
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    shared = shingles.join(common, "shingle")
-    rarest = Window.partitionBy("id").orderBy("found", "shingle")
-    own = F.col("n") - F.count("*").over(Window.partitionBy("id"))
-    rare = shared.withColumn("nth", F.row_number().over(rarest) + own) \
-        .where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).join(members, "id")
-    left = rare.where("seeks").select("shingle", F.col("id").alias("a"), F.col("component_id").alias("of_a"))
-    right = rare.select("shingle", F.col("id").alias("b"), F.col("component_id").alias("of_b"))
-    return left.join(right, "shingle").where("of_a <> of_b") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            yield batch(id=(LONG, rows["doc_id"]), n=(LONG, [len(x) for x in sets]), shingles=(BYTES, [x.tobytes() for x in sets]))
+
+    return texts.select("doc_id", "text").mapInArrow(sets_of, "id long, n long, shingles binary")
+
+
+def _cells(members: DataFrame, percent: int) -> DataFrame:
+    """Members dealt into cells in which every asking one meets all that could be similar.
+
+    Sets of similar size meet: a size class is so wide that partners are at most one class
+    apart.  Both sides of a class are cut into blocks of bounded size, and a cell holds one block of
+    each, so a very large group becomes many cells and never one large task.
+    """
+    wide = -np.log((percent - 0.5) / 100)
+    sized = members.withColumn("class", F.floor(F.log("n") / wide))
+    asking = sized.where("asks")
+    asked = sized.withColumn("class", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1))))) \
+        .withColumn("asks", F.lit(False))
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cluster", "class").agg(
+            F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias(name))
+
+    grid = blocks(asking, "rows").join(blocks(asked, "columns"), ["cluster", "class"])
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.join(grid, ["cluster", "class"])
+        return placed.select("cluster", "class", "id", "component_id", "asks", "shingles",
+                             F.pmod(F.xxhash64("id"), own).alias(own[:-1]),
+                             F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[:-1]))
+
+    return dealt(asking, "rows", "columns").unionByName(dealt(asked, "columns", "rows"))
+
+
+def similar_in_cell(cell: pa.Table, percent: int) -> pa.Table:
+    """For every asking set the most similar partner in each other component, if similar enough."""
+    asks = cell["asks"].to_numpy()
+    ids, component = cell["id"].to_numpy(), cell["component_id"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"].to_pylist()]
+    ends = np.cumsum([len(x) for x in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], ends[:-1])
+    others = np.flatnonzero(~asks)
+    found: list[tuple[int, int, float]] = []
+    if len(others):
+        flat = np.concatenate([codes[i] for i in others])
+        sizes = np.array([len(codes[i]) for i in others])
+        starts, has = np.cumsum(sizes) - sizes, np.zeros(ends[-1], np.int32)
+        for i in np.flatnonzero(asks):
+            has[codes[i]] = 1
+            both = np.add.reduceat(has[flat], starts)
+            has[codes[i]] = 0
+            either = len(codes[i]) + sizes - both
+            good = np.flatnonzero((100 * both >= percent * either) & (component[others] != component[i]))
+            good = good[np.argsort(-both[good] / either[good], kind="stable")]
+            for j in good[np.unique(component[others[good]], return_index=True)[1]]:
+                found.append((ids[i], ids[others[j]], both[j] / either[j]))
+    a, b, share = zip(*found, strict=True) if found else ((), (), ())
+    return pa.table({"a": pa.array(a, LONG), "b": pa.array(b, LONG), "share": pa.array(share, pa.float64())})
+
+
+def _between_components(unsettled: DataFrame, texts: DataFrame, words: int, percent: int, work_dir: str) -> DataFrame:
+    """Pairs ``(a, b, share)`` that join every two components which a similar pair connects.
+
+    Buckets that share members form a cluster.  Sets are compared inside the cells of their
+    cluster, and only pairs that are similar leave a cell.
+    """
+    clusters = connected_components(unsettled.select(F.col("id").alias("a"), F.col("first").alias("b")),
+                                    f"{work_dir}/clusters").withColumnRenamed("component_id", "cluster")
+    members = unsettled.groupBy("id", "component_id").agg(F.max("asks").alias("asks")).join(clusters, "id")
+    met = texts.join(members.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
+    sets = publish(_shingle_sets(met, words).join(members, "id"), f"{work_dir}/sets")
+    return _cells(sets, percent).groupBy("cluster", "class", "row", "column").applyInArrow(
+        lambda cell: similar_in_cell(cell, percent), "a long, b long, share double")
 
 
 def _across(pairs: DataFrame, of: DataFrame) -> DataFrame:
@@ -245,10 +298,9 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     of = spark.createDataFrame([], "id long, component_id long")
     pairs = publish(_similar_sketches(_neighbours(buckets), sketches_met, percent), f"{work_dir}/neighbours")
     of = _join_candidates(pairs, of, texts_met, words, percent, f"{work_dir}/near")
-    members = publish(_unsettled(buckets, of), f"{work_dir}/unsettled")
-    if not members.isEmpty():
-        pairs = _sharing_rare_shingles(members, texts_met, words, percent)
-        pairs = publish(_similar_sketches(pairs, sketches_met, percent), f"{work_dir}/rare")
+    unsettled = publish(_unsettled(buckets, of), f"{work_dir}/unsettled")
+    if not unsettled.isEmpty():
+        pairs = publish(_between_components(unsettled, texts_met, words, percent, work_dir), f"{work_dir}/between")
         of = _join_candidates(pairs, of, texts_met, words, percent, f"{work_dir}/far")
 
     groups = some.select("same", "doc_id").join(classes, "same").join(
