@@ -221,3 +221,27 @@ def test_near_vectors_equal_brute_force(spark, vectors):
 ])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark, spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_large_group_near_the_threshold_equals_brute_force(spark, monkeypatch, percent):
+    """Copies of one text, each changed in its own places, so that many pairs lie just above or below."""
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 16)  # many blocks for few texts
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for copy in range(90):
+        words = base[:rng.choice((150, 150, 135, 120))]
+        for at in rng.sample(range(len(words)), rng.randint(1, 6)):
+            words[at] = f"c{copy if copy % 3 else rng.randint(0, 9)}"
+        texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and minhash.similar_sets(texts[i], texts[j], 3, percent):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                    run_dir(spark, "test-blocks"), words=3, percent=percent)
+    assert len(set(group)) > 3
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
