@@ -18,6 +18,6 @@ k AS (
 )
 SELECT code, count(*) AS n_dates, count(*) FILTER (WHERE n_fetches > 1) AS n_refetched,
        count(*) FILTER (WHERE revision IS NOT NULL AND revision <> 0) AS n_revised,
-       avg(abs(revision)) AS mean_abs_revision, max(abs(revision)) AS max_abs_revision,
+       avg(abs(revision)) FILTER (WHERE n_fetches > 1) AS mean_abs_revision, max(abs(revision)) AS max_abs_revision,
        max(ts) FILTER (WHERE revision IS NOT NULL AND revision <> 0) AS last_revised_ts
 FROM k GROUP BY code

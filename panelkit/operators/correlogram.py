@@ -18,17 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.stats import Z95
+from panelkit.session import kernel_partitions
 
 
 def _keys(keys):
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _spread(panel: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Non-null values dealt by series over all cores.
+
+    The arrays are small in bytes but heavy in compute, so merging partitions by size
+    would leave the work to one task.  The aggregation by series reuses this shuffle.
+    """
+    return (panel.where(F.col(value).isNotNull())
+            .repartition(kernel_partitions(panel.sparkSession), *keys))
+
+
 def series_arrays(panel: DataFrame, keys: Sequence[str], time: str = "ts",
                   value: str = "value") -> DataFrame:
     """One row per series: ``y``, its non-null values ordered by time."""
     pts = F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v"))))
-    return (panel.where(F.col(value).isNotNull()).groupBy(*keys).agg(pts.alias("_pts"))
+    return (_spread(panel, keys, value).groupBy(*keys).agg(pts.alias("_pts"))
             .select(*keys, F.transform("_pts", lambda p: p["v"]).alias("y")))
 
 
@@ -148,7 +159,7 @@ def kde(panel: DataFrame, keys: str | Sequence[str] = "code", value: str = "valu
     series with neither a shuffle of pairs nor a copy of the values per point.
     """
     k = _keys(keys)
-    stats = (panel.where(F.col(value).isNotNull()).groupBy(*k)
+    stats = (_spread(panel, k, value).groupBy(*k)
              .agg(F.collect_list(value).alias("_e"), F.count(value).alias("_n"),
                   F.min(value).alias("_lo"), F.max(value).alias("_hi"),
                   F.stddev_samp(value).alias("_sd"))

@@ -154,13 +154,14 @@ def revision_summary(rev: DataFrame) -> DataFrame:
     """Per code: dates, revised dates, mean and largest absolute revision, last revised date.
 
     A date counts as revised when its first and current values are both
-    non-null and differ.
+    non-null and differ.  The mean is over the dates fetched more than once; it is
+    null if there are none.
     """
     revised = F.col("revision").isNotNull() & (F.col("revision") != 0)
     return rev.groupBy("code").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count_if(F.col("n_fetches") > 1).alias("n_refetched"),
         F.count_if(revised).alias("n_revised"),
-        F.avg(F.abs("revision")).alias("mean_abs_revision"),
+        F.avg(F.when(F.col("n_fetches") > 1, F.abs("revision"))).alias("mean_abs_revision"),
         F.max(F.abs("revision")).alias("max_abs_revision"),
         F.max(F.when(revised, F.col("ts"))).alias("last_revised_ts"))

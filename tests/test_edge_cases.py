@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from panelkit.functions.periods import quarter_start
@@ -64,3 +65,20 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     for stream in (streams.stream_panel, streams.stream_load_status):
         assert sorted(map(str, stream(spark, str(tmp_path)).collect())) == sorted(map(str, stream(spark, sf0001).collect()))
+
+
+def test_mean_revision_counts_only_dates_fetched_again(spark):
+    from panelkit.operators.curate import revision_summary
+
+    rows = [("A", "2024-01-01", 0.0, 1), ("A", "2024-02-01", -3.0, 2), ("A", "2024-03-01", 1.0, 3), ("B", "2024-01-01", 0.0, 1)]
+    got = revision_summary(spark.createDataFrame(rows, "code string, ts string, revision double, n_fetches int"))
+    assert {r["code"]: (r["n_dates"], r["n_revised"], r["mean_abs_revision"], r["max_abs_revision"]) for r in got.collect()} == \
+        {"A": (3, 2, 2.0, 3.0), "B": (1, 0, None, 0.0)}
+
+
+def test_array_work_is_spread_over_tasks(spark):
+    from panelkit.operators.correlogram import kde, series_arrays
+
+    panel = spark.range(4000).selectExpr("cast(id % 40 as string) code", "id ts", "cast(id * id % 101 as double) value")
+    for result in (kde(panel, points=5), series_arrays(panel, ["code"])):
+        assert result.select(F.spark_partition_id().alias("task")).distinct().count() > 1
