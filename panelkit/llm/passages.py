@@ -33,6 +33,7 @@ from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch
 from panelkit.llm.words import WordHashes, sequence_hashes, words_of
 from panelkit.session import ship_package
 
+USUAL_BYTES = 1 << 20    # hashed at once, in most calls
 GROUP_WORDS = 5          # words in a group; the least group hash of a window is its minimiser
 BUCKETS_PER_PARTITION = 8
 MOST_WORDS = 1_000_000   # words whose runs a task packs together
@@ -84,7 +85,6 @@ def _unpack(data: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
     return raw[at + 8 * int(m):], counts, np.frombuffer(raw, np.int64, m, at).reshape(-1, 2)
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse modulo 2^64."""
     base = 0x9E3779B97F4A7C13
@@ -93,9 +93,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for most inputs; larger tables are not kept, as workers live on after their task."""
+    return _powers(USUAL_BYTES)
+
+
 def _span_hashes(data: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int) -> np.ndarray:
     """A 64-bit hash of each byte range, from one running sum over all bytes."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _usual_powers() if len(data) < USUAL_BYTES else _powers(len(data) + 1)
     codes = np.random.default_rng(seed).integers(0, 2**64, 256, np.uint64)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[:len(data)], out=total[1:])

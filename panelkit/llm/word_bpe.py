@@ -118,11 +118,13 @@ class ChunkEncoder(dict):
 
     def __missing__(self, chunk: str):
         ids: list[int] = []
-        for word in self.bpe.words(chunk):
+        words = self.bpe.words(chunk)
+        for word in words:
             got = self._merged.get(word)
             if got is None:
                 got = (self._look_up and self._look_up(word)) or self.bpe.merge(word)
-                self._merged[word] = got
+                if len(words) > 1:  # a chunk of one word is remembered as a chunk
+                    self._merged[word] = got
             ids += got
         value = self[chunk] = self._make(ids)
         return value
