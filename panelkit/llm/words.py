@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_CACHED = 600_000
+MAX_CACHED = 200_000
 
 # Odd multipliers that mix a word's hash with its place in a sequence.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
