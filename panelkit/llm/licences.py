@@ -3,6 +3,8 @@
 Two copies of a licence differ in case, punctuation, line breaks, copyright
 lines and a few spellings.  A text is reduced to a form without these and then
 to a digest; one hash join with the digests of known texts finds every copy.
+Long licences have copyright lines of their own, which run into other sentences when
+a copy is wrapped anew, so an entire text is also looked up with all its words.
 The same is done with every line, as many documents carry only a one-line
 notice.  All steps are Spark SQL functions.
 
@@ -29,15 +31,20 @@ SAME_SPELLING = {
     "acknowledgement": "acknowledgment", "wilful": "willful",
 }
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 MAX_BROADCAST = 100_000  # digests of known texts, some 10 MB; a longer list is joined by a shuffle
 
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s+(?:\(c\)|©|\d)|\(c\)\s|©|all rights reserved)[^\n]*$"
 
 
+def without_copyright_lines(text: Column) -> Column:
+    return F.regexp_replace(text, _COPYRIGHT_LINE, " ")
+
+
 def canonical(text: Column) -> Column:
-    """A text without copyright lines, case, punctuation and differences in spelling."""
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(
-        F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    """A text without case, punctuation, line breaks and differences in spelling."""
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     same = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
                   SAME_SPELLING.items(), words)
     return F.trim(same)
@@ -46,10 +53,14 @@ def canonical(text: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)`` of the texts and notices in this package's ``licence_texts`` folder.
 
-    A file holds one licence; its variants are separated by lines of ``---``.
+    A file holds one licence; its variants are separated by lines of ``---``.  Many copies leave out
+    the appendix on how to apply the licence, so a text that has one is also listed without it.
     """
-    rows = [(path.stem, text.strip()) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-            for text in path.read_text(encoding="utf-8").split("\n---\n")]
+    rows = []
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        for text in path.read_text(encoding="utf-8").split("\n---\n"):
+            terms, end, appendix = text.partition(END_OF_TERMS)
+            rows += [(path.stem, text.strip())] + [(path.stem, x.strip()) for x in (terms, terms + end) if appendix.strip()]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
@@ -59,18 +70,21 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     ``known(licence, text)`` lists the texts to find.  Of several licences with equal
     canonical texts the first by name counts.
     """
-    digests = (known.select("licence", canonical(F.col("text")).alias("canonical")).where("canonical <> ''")
+    forms = F.array(F.col("text"), without_copyright_lines(F.col("text")))
+    digests = (known.select("licence", F.explode(forms).alias("form"))
+               .select("licence", canonical(F.col("form")).alias("canonical")).where("canonical <> ''")
                .groupBy(F.sha2("canonical", 256).alias("digest")).agg(F.min("licence").alias("licence")))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    # the whole text comes first, then its lines
+    # the whole text comes first, with and without its copyright lines, then its lines
     parts = docs.select(F.col(id_col).alias("doc_id"),
-                        F.posexplode(F.concat(F.array(text), F.split(text, "\n"))).alias("place", "part"))
+                        F.posexplode(F.concat(F.array(text, text), F.split(text, "\n"))).alias("place", "part"))
     # never null, so that the join needs no filter that would work out every digest twice
-    digest = F.coalesce(F.sha2(canonical(F.col("part")), 256), F.lit("")).alias("digest")
+    form = F.when(F.col("place") == 0, F.col("part")).otherwise(without_copyright_lines(F.col("part")))
+    digest = F.coalesce(F.sha2(canonical(form), 256), F.lit("")).alias("digest")
     small = digests.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST
     found = (parts.select("doc_id", "place", digest)
              .join(F.broadcast(digests) if small else digests, "digest").groupBy("doc_id")
-             .agg(F.max(F.when(F.col("place") == 0, F.col("licence"))).alias("licence"),
-                  F.sort_array(F.collect_set(F.when(F.col("place") > 0, F.col("licence")))).alias("notices")))
+             .agg(F.min(F.when(F.col("place") < 2, F.col("licence"))).alias("licence"),
+                  F.sort_array(F.collect_set(F.when(F.col("place") > 1, F.col("licence")))).alias("notices")))
     return (docs.select(F.col(id_col).alias("doc_id")).join(found, "doc_id", "left")
             .withColumn("notices", F.coalesce("notices", F.array().cast("array<string>"))))

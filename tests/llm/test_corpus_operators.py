@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -153,6 +154,19 @@ def test_licence_texts_are_found_whatever_their_spelling(spark):
     assert found == {1: ("X", ["X"]), 2: (None, ["Y"]), 3: (None, []), 4: (None, [])}
 
 
+@pytest.mark.parametrize("licence", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"])
+def test_full_licences_are_found_when_wrapped_anew(spark, licence):
+    known = licences.known_licences(spark)
+    full = max((r["text"] for r in known.where(F.col("licence") == licence).collect()), key=len)
+    assert len(full) > 5000
+    terms = full.split(licences.END_OF_TERMS)[0]
+    table = spark.createDataFrame(
+        [(width, "\n\n".join(textwrap.fill(p, width) for p in full.split("\n\n"))) for width in (50, 61, 100, 10_000)]
+        + [(1, full), (2, terms), (3, full[:len(full) // 2])], "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.find_licences(table, known).collect()}
+    assert found == {**dict.fromkeys((1, 2, 50, 61, 100, 10_000), licence), 3: None}
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = lattice_lm.Pieces(definition("word_bpe_49k.json"))
     log_p = np.log(np.append(pieces.start, 0) / pieces.start.sum() + 1e-300)
