@@ -1,9 +1,13 @@
 """Near-duplicate vectors by range search on robust-pruned neighbour graphs.
 
-Vectors go to the shards of their nearest centres, so that close vectors share a
-shard.  Every block of a shard becomes a flat graph: a vector keeps the close
-neighbours that no kept neighbour is much closer to, and a few far ones.  The
-lists that a vector gets in different shards are united.  A greedy search from the
+A vector lives in the shard of its nearest centre and also looks for neighbours in every
+shard whose border is near.  How near is measured: a sample of vectors is compared with all
+rows, and the margin is wide enough for every link found there, with some to spare.  Two ends of
+a link are never farther from a border between them than from each other, so a margin as wide
+as the longest link misses nothing.
+
+Every block of a shard becomes a flat graph: a vector keeps the close
+neighbours that no kept neighbour is much closer to, and a few far ones.  A greedy search from the
 block's medoid walks towards each vector; once it meets vectors in range it expands all
 of these, so it finds the whole neighbourhood.  Links are verified in double
 precision.  In every block the recall is audited against exact comparison on a
@@ -11,8 +15,8 @@ sample of its queries, and a block that misses links is compared exactly.
 
 Equal vectors are reduced to one first.  A shard with very many vectors is split into
 blocks of bounded size, and its queries visit all of them.  Links are counted where they are
-found and never sent as pairs: a link found in several shards counts in the first that both
-ends share.
+found and never sent as pairs: the vector that looks counts a link, and so does the one found
+if it does not look in the other's shard itself.
 
 Defined results: vectors that are null, zero, or hold null or non-finite components link with
 nothing and are kept; rows with a null id too, without a component; rows that repeat an id each
@@ -23,29 +27,31 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import INT, LONG, batch
+from panelkit.llm.batches import DOUBLE, INT, LONG, batch
 from panelkit.llm.components import connected_components
 from panelkit.llm.permutation_index import directions, has_direction, matrix_of
 from panelkit.plans.tables import publish
 from panelkit.session import ship_package
 
-SHARD = 1024             # vectors per centre, on average before the overlap
+SHARD = 1024             # vectors per centre, on average
 MOST_CENTRES = 4096
 CENTRE_SAMPLE = 20_000   # vectors that the centres are fitted on
-OVERLAP = 4              # shards of each vector
+MARGIN_SAMPLE = 2048     # vectors compared with all rows to find the margin
+LEAST_MARGIN, SPARE = 0.05, 1.5
 BLOCK = 2048
+ASKED = 8 * BLOCK        # queries that one task holds for a block
 CLOSE, FAR = 40, 8       # candidates for a vector's list
 DEGREE = 16
 SLACK = 1.2              # of the pruning rule
 BEAM = 8
+MOST_VISITED = 500_000   # pairs that a search looks at in one go
 AUDITED = 64
 LEAST_RECALL = 0.995
 
-EDGES = "id long, near array<long>"
-
 
 def fit_centres(vectors: np.ndarray, count: int, rounds: int = 6) -> np.ndarray:
     """Centres of a bounded sample of directions, by a few rounds of k-means."""
@@ -59,6 +65,16 @@ def fit_centres(vectors: np.ndarray, count: int, rounds: int = 6) -> np.ndarray:
     return centres
 
 
+def border_distances(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's distance from the border of every centre's shard, and the shard it lives in."""
+    near = vectors @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 1e-12))
+    distance = (near.max(axis=1, keepdims=True) - near) / apart
+    distance[np.arange(len(home)), home] = 0
+    return distance, home
+
+
 def pruned_lists(vectors: np.ndarray) -> np.ndarray:
     """Neighbour lists of one block, padded with -1: close ones that do not hide each other, and far ones."""
     n = len(vectors)
@@ -144,8 +160,9 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, le
     ask, at = (np.concatenate(x) for x in zip(*found, strict=True))
     result = [(ask, at)]
     while len(ask):  # everything in range is expanded until nothing new is in range
-        ask, at, near = visit(ask, at)
-        ask, at = ask[near >= least], at[near >= least]
+        step = max(1, MOST_VISITED // lists.shape[1])
+        new = [visit(ask[i:i + step], at[i:i + step]) for i in range(0, len(ask), step)]
+        ask, at = (np.concatenate([x[side][x[2] >= least] for x in new]) for side in (0, 1))
         result.append((ask, at))
     ask, at = (np.concatenate(x) for x in zip(*result, strict=True))
     return ask, at
@@ -204,51 +221,73 @@ def near_duplicate_vectors(vectors: DataFrame, work_dir: str, least: float = 0.9
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 
+def _slices(batches):
+    """Bounded parts of Arrow batches with their directions."""
+    for rows in batches:
+        for at in range(0, len(rows), BLOCK):
+            some = rows.slice(at, BLOCK)
+            yield some, directions(matrix_of(pa.chunked_array([some["vector"]])))
+
+
+def _margin(classes: DataFrame, sample: np.ndarray, centres: np.ndarray, least: float) -> float:
+    """The distance from a border within which vectors have to look behind it."""
+
+    def widest(batches):
+        distance, home = border_distances(sample, centres)
+        needed = 0.0
+        for _, vectors in _slices(batches):
+            a, b = np.nonzero(vectors @ sample.T >= least - 1e-9)
+            if len(a):
+                other_distance, other_home = border_distances(vectors, centres)
+                # one end has to look where the other lives
+                needed = max(needed, np.minimum(other_distance[a, home[b]], distance[b, other_home[a]]).max())
+        yield batch(needed=(DOUBLE, [needed]))
+
+    needed = classes.select("vector").mapInArrow(widest, "needed double").agg(F.max("needed")).first()[0]
+    longest = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+    return float(min(longest, max(LEAST_MARGIN, SPARE * needed)))
+
+
 def _search_shards(classes: DataFrame, n: int, work_dir: str, least: float) -> DataFrame:
     """``(id, links, root)``: links counted and the least id reached, per vector and block."""
-    spark = classes.sparkSession
     sample = classes.orderBy(F.xxhash64("first")).limit(CENTRE_SAMPLE).select("vector").toArrow()
     sample = directions(matrix_of(sample["vector"]))
     centres = fit_centres(sample, max(1, min(MOST_CENTRES, len(sample), n // SHARD)))
-    overlap = min(OVERLAP, len(centres))
+    margin = _margin(classes, sample[:MARGIN_SAMPLE], centres, least) if len(centres) > 1 else 0.0
 
     def assign(batches):
-        for some in batches:
-            if len(some):
-                near = directions(matrix_of(pa.chunked_array([some["vector"]]))) @ centres.T
-                shards = np.sort(np.argsort(-near, axis=1, kind="stable")[:, :overlap], axis=1)
-                yield batch(id=(LONG, some["first"]), copies=(LONG, some["copies"]), vector=(None, some["vector"]),
-                            shards=(pa.list_(INT), shards.tolist()))
-
-    placed = publish(classes.mapInArrow(assign, "id long, copies long, vector array<double>, shards array<int>"),
+        for some, vectors in _slices(batches):
+            distance, home = border_distances(vectors, centres)
+            yield batch(id=(LONG, some["first"]), copies=(LONG, some["copies"]), vector=(None, some["vector"]),
+                        home=(INT, home), visits=(pa.list_(INT), [np.flatnonzero(x) for x in distance <= margin]))
+
+    placed = publish(classes.mapInArrow(assign, "id long, copies long, vector array<double>, home int, visits array<int>"),
                      f"{work_dir}/placed")
-    sizes = placed.select(F.explode("shards").alias("shard")).groupBy("shard").count() \
-        .select("shard", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    members = publish(placed.withColumn("shard", F.explode("shards")).join(F.broadcast(sizes), "shard")
-                      .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), f"{work_dir}/members")
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        lists = pruned_lists(directions(matrix_of(table["vector"])))
-        return pa.table({"id": ids, "near": pa.array([ids[x[x >= 0]] for x in lists], pa.list_(LONG))})
-
-    edges = members.groupBy("shard", "block").applyInArrow(build, EDGES)
-    united = edges.select("id", F.explode("near").alias("near")).groupBy("id").agg(F.collect_set("near").alias("near"))
-    nodes = members.join(united, "id", "left")
-    queries = spark.read.parquet(f"{work_dir}/members") \
+    sizes = placed.select("home", F.explode("visits").alias("shard")).groupBy("shard") \
+        .agg(F.ceil(F.count_if(F.col("home") == F.col("shard")) / BLOCK).cast("int").alias("blocks"),
+             F.ceil(F.count("*") / ASKED).cast("int").alias("parts")).where("blocks > 0")
+    publish(sizes, f"{work_dir}/sizes")
+
+    def with_sizes(shard: Column) -> DataFrame:
+        """The placed vectors, read anew so that both sides of the search have their own columns."""
+        return classes.sparkSession.read.parquet(f"{work_dir}/placed").withColumn("shard", shard) \
+            .join(F.broadcast(classes.sparkSession.read.parquet(f"{work_dir}/sizes")), "shard")
+
+    own = F.xxhash64("id")
+    nodes = with_sizes(F.col("home")).withColumn("block", F.pmod(own, "blocks").cast("int")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    queries = with_sizes(F.explode("visits")).drop("visits").withColumn("part", F.pmod(own, "parts").cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def look(key, table: pa.Table, asked: pa.Table) -> pa.Table:
-        none = pa.table({k: pa.array([], LONG) for k in ("id", "links", "root")})
         if not len(table) or not len(asked):
-            return none
+            return pa.table({k: pa.array([], LONG) for k in ("id", "links", "root")})
         shard, ids = key[0].as_py(), table["id"].to_numpy()
-        node = {v: i for i, v in enumerate(ids.tolist())}
-        pairs = np.array([(i, node[v]) for i, near in enumerate(table["near"].to_pylist())
-                          for v in near or () if v in node], int).reshape(-1, 2)
-        lists = _both_ways(len(ids), pairs[:, 0], pairs[:, 1])
         vectors, copies = directions(matrix_of(table["vector"])), table["copies"].to_numpy()
-        node_shards = matrix_of(table["shards"])
+        lists = pruned_lists(vectors)
+        lists = _both_ways(len(ids), np.nonzero(lists >= 0)[0], lists[lists >= 0])
+        visits = table["visits"].combine_chunks()
+        looks_in = pc.list_parent_indices(visits).to_numpy() * MOST_CENTRES + pc.list_flatten(visits).to_numpy()
         out = []
         for at in range(0, len(asked), BLOCK):
             some = asked.slice(at, BLOCK)
@@ -258,23 +297,21 @@ def _search_shards(classes: DataFrame, n: int, work_dir: str, least: float) -> D
                                     for i in range(0, len(a), 100_000)] or [np.zeros(0)])
             keep = (exact >= least) & (asked_ids[a] != ids[b])
             a, b = a[keep], b[keep]
-            # the first shard that both ends share counts the link
-            common = np.full(len(a), 2**31 - 1)
-            ask_shards = matrix_of(some["shards"])
-            for i in range(ask_shards.shape[1]):
-                mine = ask_shards[a, i]
-                shared = (node_shards[b] == mine[:, None]).any(axis=1)
-                common = np.where(shared, np.minimum(common, mine), common)
-            links = np.bincount(a, np.where(common == shard, copies[b], 0), len(asked_ids)).astype(np.int64)
+            links = np.bincount(a, copies[b], len(asked_ids)).astype(np.int64)
+            # a vector that does not look in the other's shard has its link counted here
+            home = some["home"].to_numpy()[a]
+            away = np.flatnonzero(home != shard)
+            away = away[~np.isin(b[away] * MOST_CENTRES + home[away], looks_in)]
+            found_links = np.bincount(b[away], some["copies"].to_numpy()[a[away]], len(ids)).astype(np.int64)
             m = len(asked_ids)
             root = _least_reachable(m + len(ids), a, b + m, np.concatenate([asked_ids, ids]))
             changed = np.flatnonzero((links > 0) | (root[:m] != asked_ids))
-            linked = np.flatnonzero(root[m:] != ids)
+            linked = np.flatnonzero((found_links > 0) | (root[m:] != ids))
             out.append(pa.table({
                 "id": np.concatenate([asked_ids[changed], ids[linked]]),
-                "links": np.concatenate([links[changed], np.zeros(len(linked), np.int64)]),
+                "links": np.concatenate([links[changed], found_links[linked]]),
                 "root": np.concatenate([root[:m][changed], root[m:][linked]])}))
         return pa.concat_tables(out)
 
-    return nodes.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")) \
-        .applyInArrow(look, "id long, links long, root long")
+    keys = ("shard", "block", "part")
+    return nodes.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(look, "id long, links long, root long")

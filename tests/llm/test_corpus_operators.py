@@ -238,6 +238,18 @@ def test_empty_tables_give_empty_results(spark, run):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
+def test_links_across_many_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "SHARD", 8)  # many shards for few vectors
+    rng = np.random.default_rng(4)
+    some = rng.normal(size=(600, 4))
+    known = some / np.linalg.norm(some, axis=1)[:, None]
+    linked = known @ known.T >= 0.9
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
+    rows = {r["vec_id"]: r for r in neighbour_graph.near_duplicate_vectors(table, run_dir(spark, "test-shards")).collect()}
+    assert [rows[i]["n_links"] for i in range(600)] == linked.sum(axis=1).tolist()
+
+
 def test_large_group_near_the_threshold_equals_brute_force(spark, monkeypatch, percent):
     """Copies of one text, each changed in its own places, so that many pairs lie just above or below."""
     monkeypatch.setattr(minhash, "BLOCK_SETS", 16)  # many blocks for few texts
