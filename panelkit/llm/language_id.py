@@ -11,7 +11,8 @@ Prediction reads whole texts.  As the model is linear after the mean, each
 distinct word needs its share of the scores only once.
 
 Defined results: a null text, or one without any letter, is ``und`` with score 0 and
-rejected; so is every text if no document has a label.  Null ids and repeated
+rejected.  If no document has a label, every text is ``und``, and :func:`accepted` drops only
+texts that are null or have no letter.  Null ids and repeated
 rows each keep their row.  Only the columns named are read.
 """
 
@@ -192,13 +193,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
 
 def accepted(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is not rejected."""
+    """The rows of ``docs``, with all their columns, whose language is not rejected.
+
+    Without a model every text with a letter is kept.
+    """
     ship_package(docs.sparkSession)
     at = docs.columns.index(text_col)
 
     def keep(batches):
         predict = _predictor(model)
+
+        def keeps(text: str | None) -> bool:
+            return bool(text and _LETTER.search(text)) if model is None else not predict(text)[2]
+
         for rows in batches:
-            yield rows.filter(pa.array([not predict(t)[2] for t in rows.column(at).to_pylist()], FLAG))
+            yield rows.filter(pa.array(list(map(keeps, rows.column(at).to_pylist())), FLAG))
 
     return docs.mapInArrow(keep, docs.schema)

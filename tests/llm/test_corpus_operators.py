@@ -140,7 +140,7 @@ def test_languages_are_learned_and_texts_without_letters_rejected(spark):
     found = {r["doc_id"]: r for r in language_id.identify_languages(table, model).collect()}
     assert sum(found[i]["lang_pred"] == x for i, _, x in rows) >= 0.95 * len(rows)
     assert all(found[i]["lang_pred"] == "und" and found[i]["rejected"] for i in (500, 501, 502))
-    assert language_id.accepted(table, None).count() == 0
+    assert {r["doc_id"] for r in language_id.accepted(table, None).collect()} == {i for i, *_ in rows}
 
 
 def test_licence_texts_are_found_whatever_their_spelling(spark):
