@@ -38,7 +38,8 @@ from panelkit.session import ship_package
 
 CHUNK_TOKENS = 1_000_000
 ROUNDS = 3                # of expectation maximisation
-LONGEST_WORD = 64         # bytes; a longer word is scored in parts of this length
+LONG_WORD = 64            # bytes; longer words are read side by side, whatever their lengths
+SEGMENT = 4096            # places of long words whose states are held at once
 DISCOUNT = 0.75           # taken from the count of every training word
 ADDED = 0.1               # to every piece's expected count, so that none becomes impossible
 
@@ -89,6 +90,68 @@ class Pieces:
                     found[low, high] = np.where(hit, at, len(self.keys))
         return found
 
+    def ending(self, before: np.ndarray, now: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The pieces from each of the last ``longest`` places to the present one, by hashes of the words up to there."""
+        powers = np.cumprod(np.full(self.longest, _BASE))[::-1, None]
+        keys = (now - before * powers) ^ np.where(ends, np.uint64(0x5555555555555555), np.uint64(0))
+        at = np.searchsorted(self.keys, keys)
+        at[at == len(self.keys)] = 0
+        return np.where(self.keys[at] == keys, at, len(self.keys))
+
+
+class LongWords:
+    """Words of different lengths, one in each column of ``data``.
+
+    Only the last ``longest`` states lead on, so a word is read in segments and
+    no more than one segment's states are held, however long it is.
+    """
+
+    def __init__(self, pieces: Pieces, words: list[bytes], log_p: np.ndarray):
+        self.pieces, self.log_p = pieces, log_p
+        self.sizes = np.array([len(w) for w in words])
+        self.data = np.zeros((self.sizes.max(), len(words)), np.uint8)
+        for i, word in enumerate(words):
+            self.data[:len(word), i] = np.frombuffer(word, np.uint8)
+        back = (pieces.longest, len(words))
+        hashes, totals = np.zeros(back, np.uint64), np.full(back, -np.inf)
+        totals[-1] = 0
+        self.starts, self.total = [], np.zeros(len(words))  # log probability summed over all segmentations
+        for start in range(0, len(self.data), SEGMENT):
+            self.starts.append((start, hashes, totals))
+            hashes, totals = self._read(start, hashes, totals)
+            here = np.flatnonzero((self.sizes > start) & (self.sizes <= start + SEGMENT))
+            self.total[here] = totals[pieces.longest - 1 + self.sizes[here] - start, here]
+            hashes, totals = hashes[-pieces.longest:].copy(), totals[-pieces.longest:].copy()
+
+    def _read(self, start: int, hashes: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and log probabilities up to every place of a segment, after those of the places before it."""
+        data, back = self.data[start:start + SEGMENT], self.pieces.longest
+        hashes = np.concatenate([hashes, np.zeros(data.shape, np.uint64)])
+        totals = np.concatenate([totals, np.zeros(data.shape)])
+        for i, new in enumerate(data):
+            hashes[back + i] = hashes[back + i - 1] * _BASE + new + np.uint64(1)
+            piece = self.pieces.ending(hashes[i:back + i], hashes[back + i], self.sizes == start + i + 1)
+            totals[back + i] = np.logaddexp.reduce(totals[i:back + i] + self.log_p[piece], axis=0)
+        return hashes, totals
+
+    def expected_pieces(self) -> np.ndarray:
+        """How often each piece is expected if every word occurs once."""
+        back, counts = self.pieces.longest, np.zeros(len(self.log_p))
+        after = np.full((back, len(self.sizes)), -np.inf)
+        for start, *state in reversed(self.starts):
+            hashes, ahead = self._read(start, *state)
+            behind = np.concatenate([np.full((len(ahead) - back, len(self.sizes)), -np.inf), after])
+            for i in reversed(range(len(ahead) - back)):
+                ends = self.sizes == start + i + 1
+                behind[back + i, ends] = 0
+                piece = self.pieces.ending(hashes[i:back + i], hashes[back + i], ends)
+                onward = self.log_p[piece] + behind[back + i]
+                share = np.exp(ahead[i:back + i] + onward - self.total)
+                np.add.at(counts, piece[share > 0], share[share > 0])
+                np.logaddexp(behind[i:back + i], onward, out=behind[i:back + i])
+            after = behind[:back]
+        return counts
+
 
 def forward(spans: dict, log_p: np.ndarray, n: int, length: int) -> np.ndarray:
     """Log probability of each word's first bytes, summed over all segmentations."""
@@ -114,12 +177,11 @@ def expected_pieces(spans: dict, log_p: np.ndarray, times: np.ndarray, length: i
 
 
 def _by_length(words: list[bytes]):
-    """Words cut to ``LONGEST_WORD`` bytes as matrices of one length, with their places."""
+    """Words of up to ``LONG_WORD`` bytes as matrices of one length, with their places."""
     parts: dict[int, list[tuple[int, bytes]]] = {}
     for i, word in enumerate(words):
-        for at in range(0, len(word), LONGEST_WORD):
-            part = word[at:at + LONGEST_WORD]
-            parts.setdefault(len(part), []).append((i, part))
+        if len(word) <= LONG_WORD:
+            parts.setdefault(len(word), []).append((i, word))
     for length, found in parts.items():
         for at in range(0, len(found), 20_000):
             some = found[at:at + 20_000]
@@ -127,6 +189,37 @@ def _by_length(words: list[bytes]):
                 .reshape(-1, length).astype(np.uint64)
 
 
+def _long_words(words: list[bytes], pieces: Pieces, log_p: np.ndarray):
+    """The words of more than ``LONG_WORD`` bytes, those of similar length together, with their places."""
+    places = sorted((i for i, w in enumerate(words) if len(w) > LONG_WORD), key=lambda i: len(words[i]))
+    while places:
+        most = min(1.5 * len(words[places[0]]), 1_000_000)
+        n = max(1, sum(len(words[i]) <= most for i in places[:500]))
+        yield np.array(places[:n]), LongWords(pieces, [words[i] for i in places[:n]], log_p)
+        places = places[n:]
+
+
+def word_scores(words: list[bytes], pieces: Pieces, log_p: np.ndarray) -> np.ndarray:
+    """Log probability of each word, summed over all its segmentations into pieces."""
+    found = np.zeros(len(words))
+    for at, some in _by_length(words):
+        n, length = some.shape
+        found[at] = forward(pieces.spans(some), log_p, n, length)[length]
+    for at, some in _long_words(words, pieces, log_p):
+        found[at] = some.total
+    return found
+
+
+def word_pieces(words: list[bytes], pieces: Pieces, log_p: np.ndarray) -> np.ndarray:
+    """How often each piece is expected if every word occurs once."""
+    counts = np.zeros(len(log_p))
+    for at, some in _by_length(words):
+        counts += expected_pieces(pieces.spans(some), log_p, np.ones(len(at)), some.shape[1])
+    for _, some in _long_words(words, pieces, log_p):
+        counts += some.expected_pieces()
+    return counts
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     def row(chunk, docs_in, learned, ends, tokens, words, counts):
         return batch(chunk=(LONG, [chunk]), docs=(pa.list_(LONG), [docs_in]), learned=(pa.list_(FLAG), [learned]),
@@ -173,8 +266,7 @@ def _fit(words: DataFrame, pieces: Pieces, rounds: int) -> np.ndarray:
         def expect(batches, log_p=log_p):
             counts = np.zeros(len(log_p))
             for rows in batches:
-                for at, some in _by_length(rows["word"].to_pylist()):
-                    counts += expected_pieces(pieces.spans(some), log_p, np.ones(len(at)), some.shape[1])
+                counts += word_pieces(rows["word"].to_pylist(), pieces, log_p)
             used = np.flatnonzero(counts[:-1])
             yield batch(piece=(LONG, used), n=(DOUBLE, counts[used]))
 
@@ -213,10 +305,7 @@ def score_texts(docs: DataFrame, may_learn: Column, definition: str, work_dir: s
 
     def score(batches):
         for rows in batches:
-            found = np.zeros(len(rows))
-            for at, some in _by_length(rows["word"].to_pylist()):
-                n, length = some.shape
-                np.add.at(found, at, forward(pieces.spans(some), log_p, n, length)[length])
+            found = word_scores(rows["word"].to_pylist(), pieces, log_p)
             times = rows["n"].to_numpy(zero_copy_only=False)
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(times - DISCOUNT, 0) / n_words)

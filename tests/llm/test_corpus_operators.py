@@ -179,6 +179,21 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isclose(np.exp(lattice_lm.forward(pieces.spans(word), log_p, 1, 4)[4][0]), total(0))
 
 
+def test_long_words_are_summed_over_all_segmentations(monkeypatch):
+    monkeypatch.setattr(lattice_lm, "SEGMENT", 50)  # several segments in each word
+    pieces = lattice_lm.Pieces(definition("word_bpe_49k.json"))
+    with np.errstate(divide="ignore"):
+        log_p = np.log(np.append(pieces.start, 0) / pieces.start.sum())
+    words = [b"then", b"internationalisation" * 8, "これは一つの長い文です。".encode() * 4, b"https://example.org/some/long/path" * 3]
+    scores, counts = [], 0
+    for word in words:
+        spans = pieces.spans(np.frombuffer(word, np.uint8).astype(np.uint64)[None])
+        scores.append(lattice_lm.forward(spans, log_p, 1, len(word))[len(word)][0])
+        counts += lattice_lm.expected_pieces(spans, log_p, np.ones(1), len(word))
+    assert np.allclose(lattice_lm.word_scores(words, pieces, log_p), scores)
+    assert np.allclose(lattice_lm.word_pieces(words, pieces, log_p), counts)
+
+
 def test_text_scores_count_tokens(spark, docs, texts):
     scores, n = lattice_lm.score_texts(docs, F.col("doc_id") != 3, definition("word_bpe_49k.json"), run_dir(spark, "test-lm"))
     rows = {r["doc_id"]: r for r in scores.collect()}
@@ -223,6 +238,18 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert {rows[i]["component_id"] for i in range(200, 260)} == {0}
 
 
+def test_links_across_many_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "SHARD", 8)  # many shards for few vectors
+    rng = np.random.default_rng(4)
+    some = rng.normal(size=(600, 4))
+    known = some / np.linalg.norm(some, axis=1)[:, None]
+    linked = known @ known.T >= 0.9
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
+    rows = {r["vec_id"]: r for r in neighbour_graph.near_duplicate_vectors(table, run_dir(spark, "test-shards")).collect()}
+    assert [rows[i]["n_links"] for i in range(600)] == linked.sum(axis=1).tolist()
+
+
 @pytest.mark.parametrize("run", [
     lambda s, d: minhash.near_duplicates(d, run_dir(s, "test-empty")),
     lambda s, d: passages.remove_repeated_passages(d),
@@ -238,18 +265,6 @@ def test_empty_tables_give_empty_results(spark, run):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_links_across_many_shards_are_found(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "SHARD", 8)  # many shards for few vectors
-    rng = np.random.default_rng(4)
-    some = rng.normal(size=(600, 4))
-    known = some / np.linalg.norm(some, axis=1)[:, None]
-    linked = known @ known.T >= 0.9
-    np.fill_diagonal(linked, False)
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
-    rows = {r["vec_id"]: r for r in neighbour_graph.near_duplicate_vectors(table, run_dir(spark, "test-shards")).collect()}
-    assert [rows[i]["n_links"] for i in range(600)] == linked.sum(axis=1).tolist()
-
-
 def test_large_group_near_the_threshold_equals_brute_force(spark, monkeypatch, percent):
     """Copies of one text, each changed in its own places, so that many pairs lie just above or below."""
     monkeypatch.setattr(minhash, "BLOCK_SETS", 16)  # many blocks for few texts
