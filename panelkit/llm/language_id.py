@@ -31,7 +31,6 @@ from panelkit.llm.batches import DOUBLE, FLAG, LONG, TEXT, batch
 from panelkit.session import ship_package
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 400      # the most frequent labels are learned
 SAMPLE_PER_LANGUAGE = 600
 HASHED, SIZE = 1 << 15, 16
 GROUPS = (2, 3, 4)       # characters in a subword
@@ -50,12 +49,16 @@ def subwords(word: str) -> list[int]:
 
 @dataclass
 class LanguageModel:
-    """``scores`` holds every subword's part of the logits; ``least`` is the rejection threshold."""
+    """``scores`` holds every subword's part of the logits; ``least`` is the rejection threshold.
+
+    With more languages than the embeddings have numbers, ``scores`` holds the embeddings and ``softmax`` the rest.
+    """
 
     languages: list[str]
     scores: np.ndarray
     sharpness: float = 1.0
     least: float = 0.5
+    softmax: np.ndarray | None = None
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         scaled = self.sharpness * (logits - logits.max(axis=-1, keepdims=True))
@@ -68,7 +71,7 @@ class WordScores(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self._scores = model.scores
+        self._scores, self._softmax = model.scores, model.softmax
         self._rows = np.zeros((1024, model.scores.shape[1] + 1))
 
     def __missing__(self, word: str) -> int:
@@ -85,7 +88,8 @@ class WordScores(dict):
             self.clear()
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         total = self._rows[at].sum(axis=0)
-        return total[:-1] / total[-1]
+        mean = total[:-1] / total[-1]
+        return mean if self._softmax is None else mean @ self._softmax
 
 
 def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel | None:
@@ -95,7 +99,9 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel |
     if not examples:
         return None
     languages = sorted({label for _, label in examples})
-    held = [i % 5 == 0 and len(examples) >= 50 for i in range(len(examples))]
+    place = {label: i for i, label in enumerate(languages)}
+    first = {label: i for i, (_, label) in reversed(list(enumerate(examples)))}  # always learned
+    held = [i % 5 == 0 and len(examples) >= 50 and first[label] != i for i, (_, label) in enumerate(examples)]
     embeddings = random.normal(0, 1 / SIZE, (HASHED, SIZE))
     softmax = np.zeros((SIZE, len(languages)))
     known: dict[str, list[int]] = {}
@@ -117,11 +123,12 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel |
             logits = mean @ softmax
             p = np.exp(logits - logits.max())
             p /= p.sum()
-            p[languages.index(label)] -= 1
+            p[place[label]] -= 1
             back = softmax @ p
             softmax -= rate * np.outer(mean, p)
             np.subtract.at(embeddings, ids, rate * back / len(ids) * SIZE)
-    model = LanguageModel(languages, embeddings @ softmax)
+    model = LanguageModel(languages, embeddings @ softmax) if len(languages) <= SIZE \
+        else LanguageModel(languages, embeddings, softmax=softmax)
     _calibrate(model, [e for e, h in zip(examples, held, strict=True) if h])
     return model
 
@@ -150,14 +157,11 @@ def labelled_sample(docs: DataFrame, may_learn: Column, per_language: int = SAMP
     """Up to ``per_language`` texts of each language, chosen by a hash of their id, and their labels."""
     labelled = docs.where(may_learn & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES).collect()
-    if not counts:
-        return [], []
+    shares = labelled.groupBy("label").agg((2.0 * per_language / F.count("*")).alias("share"))
     # thinned before they are ranked, so that no language's documents meet in one task
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["label"], 2.0 * per_language / r["count"])))
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "text")
-    rows = (labelled.where(chance < F.element_at(share, F.col("label")))
+    rows = (labelled.join(F.broadcast(shares), "label").where(chance < F.col("share"))
             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
             .orderBy(F.xxhash64("id"), "text").collect())
     return [r["text"] for r in rows], [r["label"] for r in rows]

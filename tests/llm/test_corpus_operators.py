@@ -154,6 +154,14 @@ def test_licence_texts_are_found_whatever_their_spelling(spark):
     assert found == {1: ("X", ["X"]), 2: (None, ["Y"]), 3: (None, []), 4: (None, [])}
 
 
+def test_every_label_is_learned(spark):
+    rows = [(i, f"word{i % 450}x other{i % 450}y", f"l{i % 450}") for i in range(1800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(*language_id.labelled_sample(table, F.lit(True)))
+    assert len(model.languages) == 450
+    assert all(r["lang_pred"] in model.languages for r in language_id.identify_languages(table, model).collect())
+
+
 @pytest.mark.parametrize("licence", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"])
 def test_full_licences_are_found_when_wrapped_anew(spark, licence):
     known = licences.known_licences(spark)
