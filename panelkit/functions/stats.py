@@ -91,6 +91,8 @@ ADF_CRIT = {
 # KPSS level-stationarity critical values at 10%, 5%, 2.5% and 1%
 # (Kwiatkowski et al. 1992, constant only).
 KPSS_CRIT = (0.347, 0.463, 0.574, 0.739)
+# The same for stationarity around a trend (constant and time).
+KPSS_TREND_CRIT = (0.119, 0.146, 0.176, 0.216)
 KPSS_LEVELS = (0.10, 0.05, 0.025, 0.01)
 
 
@@ -108,9 +110,9 @@ def adf_critical(level: str, nobs: int) -> float:
     return b[0] + b[1] / nobs + b[2] / nobs ** 2 + b[3] / nobs ** 3
 
 
-def kpss_p_value(stat: float) -> float:
-    """Linear interpolation in the KPSS table, clipped to [0.01, 0.10]."""
-    return float(np.interp(stat, KPSS_CRIT, KPSS_LEVELS))
+def kpss_p_value(stat: float, critical: tuple[float, ...] = KPSS_CRIT) -> float:
+    """Linear interpolation in a KPSS table, clipped to [0.01, 0.10]."""
+    return float(np.interp(stat, critical, KPSS_LEVELS))
 
 
 def finite(x) -> float | None:

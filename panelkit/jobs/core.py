@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import comparison as cmp
-from panelkit.operators import curate, series
+from panelkit.operators import curate, fetch_plan as plan, series
 from panelkit.plans.tables import publish, publish_all
 from panelkit.session import run_dir
 from panelkit.sources import read_table
@@ -84,6 +84,29 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.revision_summary(rev)
 
 
+def panel_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value each series and date has had and when it was valid, written as a table.
+
+    The rows valid at a moment reproduce the panel that an earlier comparison,
+    study or forecast was made from.
+    """
+    history = curate.panel_history(read_table(spark, data_dir, "observations"),
+                                   read_table(spark, data_dir, "fetches"))
+    return publish(history, f"{_out(spark, out_dir, 'panel_history')}/history")
+
+
+def quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every landed series, whatever its frequency, by calendar quarter; written as a table."""
+    return publish(series.to_quarters(_panel(spark, data_dir)),
+                   f"{_out(spark, out_dir, 'quarterly_panel')}/panel")
+
+
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges still to fetch so that every comparison and study has its data."""
+    needed = plan.needed_ranges(_members(spark, data_dir), read_table(spark, data_dir, "studies"))
+    return plan.missing_ranges(needed, read_table(spark, data_dir, "fetches"))
+
+
 # --- panel operators --------------------------------------------------------
 
 def interpolate_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +200,25 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "fetches"))
 
 
+def comparison_load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comparison's missing members with their latest fetch error."""
+    return cmp.load_issues(_member_panel(spark, data_dir), _members(spark, data_dir),
+                           read_table(spark, data_dir, "fetches"))
+
+
+def substitute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for every missing comparison member: same area, same measure, most dates.
+
+    Only members and series of the named areas are curated.
+    """
+    members, meta = _members(spark, data_dir), read_table(spark, data_dir, "series_meta")
+    areas = read_table(spark, data_dir, "areas")
+    named = (areas.select("area_code", cmp.area_name("area_name").alias("_area"))
+             .join(members.select(cmp.area_name("label").alias("_area")), "_area", "left_semi"))
+    codes = members.select("code").unionByName(meta.join(named, "area_code", "left_semi").select("code"))
+    return cmp.substitutes(staged(_panel(spark, data_dir, codes), "substitute_panel"), members, meta, areas)
+
+
 def label_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows of every comparison's catalogued codes with display names."""
     return cmp.label_series(_member_panel(spark, data_dir), _members(spark, data_dir))

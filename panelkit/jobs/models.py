@@ -13,10 +13,12 @@ from panelkit.functions.periods import add_quarters
 from panelkit.jobs.core import WORKBOOK_KEYS, _out, _quarterly_panel, _workbook_series
 from panelkit.operators import arima, correlogram, stationarity
 from panelkit.operators import auto_arima as auto
+from panelkit.plans import backtest
 from panelkit.plans import box_jenkins as bj
-from panelkit.plans.tables import publish
+from panelkit.plans.tables import publish, publish_all
 
 ADF_COLUMNS = ["statistic", "p_value", "used_lag", "nobs", "crit_1", "crit_5", "crit_10"]
+DIAGNOSTICS = ["ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p", "het_ratio", "het_p", "skew", "kurtosis"]
 KPSS_COLUMNS = ["statistic", "p_value", "lags", "crit_10", "crit_5", "crit_2_5", "crit_1"]
 
 
@@ -25,7 +27,8 @@ def _series(spark, data_dir):
 
 
 def _models(spark, data_dir):
-    return arima.fit_ma1(_series(spark, data_dir), WORKBOOK_KEYS)
+    # null values go along, so that a series without any still gets its row
+    return arima.fit_ma1(_workbook_series(spark, data_dir), WORKBOOK_KEYS)
 
 
 # --- correlograms and density -----------------------------------------------
@@ -53,7 +56,7 @@ def kde(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stationarity -----------------------------------------------------------
 
 def _tests(spark, data_dir):
-    return stationarity.stationarity_tests(_series(spark, data_dir), WORKBOOK_KEYS)
+    return stationarity.stationarity_tests(_workbook_series(spark, data_dir), WORKBOOK_KEYS)
 
 
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +91,11 @@ def stationarity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
                     "kpss_statistic", "kpss_p_value", "kpss_lags")
 
 
+def integration_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every quarterly landed series must be differenced, and KPSS around a trend."""
+    return stationarity.integration_orders(_quarterly_panel(spark, data_dir), "code")
+
+
 # --- ARIMA(0,1,1) -----------------------------------------------------------
 
 def arima_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,8 +123,7 @@ def arima_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual diagnostics of every model: Ljung-Box, Jarque-Bera, heteroskedasticity."""
     return (_models(spark, data_dir).where(F.col("status") == "ok")
-            .select(*WORKBOOK_KEYS, "ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p",
-                    "het_ratio", "het_p", "skew", "kurtosis"))
+            .select(*WORKBOOK_KEYS, *DIAGNOSTICS))
 
 
 def arima_residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +186,17 @@ def forecast_all_series(spark: SparkSession, data_dir: str,
                    f"{base}/forecast")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, steps: int = 20,
+                      out_dir: str | None = None) -> DataFrame:
+    """How well ARIMA(0,1,1) would have predicted the last 20 quarters of every landed series.
+
+    Writes the held-out values beside their forecasts.
+    """
+    models, pairs = backtest.hold_out(_quarterly_panel(spark, data_dir), ["code"], steps)
+    base = _out(spark, out_dir, "forecast_backtest")
+    return backtest.forecast_errors(models, publish(pairs, f"{base}/held_out"), ["code"])
+
+
 # --- automatic ARIMA ----------------------------------------------------------
 
 AUTO_COLUMNS = ["p", "d", "q", "trend", "trend_coef", "ar", "ma", "sigma2", "loglik", "aic", "bic",
@@ -187,14 +205,27 @@ AUTO_COLUMNS = ["p", "d", "q", "trend", "trend_coef", "ar", "ma", "sigma2", "log
 
 def auto_arima(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lowest-AIC ARIMA(p,1,q) with time trend (p, q <= 5) of every workbook series."""
-    models = auto.auto_arima(_series(spark, data_dir), WORKBOOK_KEYS)
+    models = auto.auto_arima(_workbook_series(spark, data_dir), WORKBOOK_KEYS)
     return publish(models.select(*WORKBOOK_KEYS, *AUTO_COLUMNS),
                    f"{_out(spark, out_dir, 'auto_arima')}/models")
 
 
+def auto_arima_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coefficient table of every workbook series' chosen ARIMA.
+
+    Writes the models, their one-step fitted values and residuals, and the residual
+    diagnostics that show whether they fit.
+    """
+    base = _out(spark, out_dir, "auto_arima_summary")
+    models = publish(auto.auto_arima(_workbook_series(spark, data_dir), WORKBOOK_KEYS), f"{base}/models")
+    publish_all({"residuals": arima.residuals(models, WORKBOOK_KEYS),
+                 "diagnostics": models.where(F.col("status") == "ok").select(*WORKBOOK_KEYS, *DIAGNOSTICS)}, base)
+    return auto.coefficients(models, WORKBOOK_KEYS)
+
+
 def auto_arima_forecast(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
     """20-quarter forecasts, trend carried forward, from every series' chosen ARIMA."""
-    models = auto.auto_arima(_series(spark, data_dir), WORKBOOK_KEYS)
+    models = auto.auto_arima(_workbook_series(spark, data_dir), WORKBOOK_KEYS)
     return auto.forecast(models, WORKBOOK_KEYS, steps)
 
 

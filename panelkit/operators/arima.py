@@ -137,22 +137,27 @@ def ma1_filter(y: np.ndarray, theta: float) -> dict:
             "loglik": float(loglik), "a": a, "f_last": f, "scores": np.column_stack([g_theta, g_sigma])}
 
 
-def _opg_errors(scores: np.ndarray) -> tuple[float | None, float | None]:
+def opg_errors(scores: np.ndarray) -> list[float | None]:
+    """Standard errors from the inverse of the sum of the scores' outer products.
+
+    ``scores`` has one row per value and one column per parameter.  All are None if
+    the matrix is singular.
+    """
+    none = [None] * scores.shape[1]
     if not np.all(np.isfinite(scores)):
-        return None, None
+        return none
     opg = scores.T @ scores
     size = np.sqrt(np.diag(opg))
     if not np.all(size > 0):
-        return None, None
+        return none
     try:
         scaled = opg / np.outer(size, size)  # whether it is singular does not depend on the data's units
         if np.linalg.cond(scaled) > 1e14:
-            return None, None
+            return none
         cov = np.linalg.inv(scaled) / np.outer(size, size)
     except np.linalg.LinAlgError:
-        return None, None
-    d = np.diag(cov)
-    return tuple(stats.finite(math.sqrt(x)) if x > 0 else None for x in d)
+        return none
+    return [stats.finite(math.sqrt(x)) if x > 0 else None for x in np.diag(cov)]
 
 
 def residual_diagnostics(std: np.ndarray) -> dict:
@@ -198,7 +203,7 @@ def fit_series(ts: np.ndarray, y: np.ndarray) -> dict:
     r = ma1_filter(y, theta)
     m, ll = r["m"], r["loglik"]
     npar = 2
-    se_t, se_s = _opg_errors(r["scores"])
+    se_t, se_s = opg_errors(r["scores"])
     fin = stats.finite
     row.update(
         status="ok", theta=theta, sigma2=fin(r["sigma2"]), loglik=fin(ll),
@@ -292,9 +297,14 @@ def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
                  F.col("se_theta").alias("std_err")),
         F.struct(F.lit("sigma2").alias("parameter"), F.col("sigma2").alias("estimate"),
                  F.col("se_sigma2").alias("std_err"))))
-    t = (models.where(F.col("status") == "ok").select(*keys, params.alias("c"))
-         .select(*keys, "c.parameter", "c.estimate", "c.std_err")
-         .withColumn("z", F.when(F.col("std_err") > 0, F.col("estimate") / F.col("std_err"))))
+    rows = (models.where(F.col("status") == "ok").select(*keys, params.alias("c"))
+            .select(*keys, "c.parameter", "c.estimate", "c.std_err"))
+    return coefficient_table(rows, keys)
+
+
+def coefficient_table(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add z, p-value and 95% interval to ``(keys, parameter, estimate, std_err)``."""
+    t = rows.withColumn("z", F.when(F.col("std_err") > 0, F.col("estimate") / F.col("std_err")))
     return t.select(*keys, "parameter", "estimate", "std_err", "z",
                     _two_sided_p("z").alias("p_value"),
                     (F.col("estimate") - F.lit(stats.Z95) * F.col("std_err")).alias("lower"),

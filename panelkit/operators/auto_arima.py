@@ -5,20 +5,17 @@ Model, for the differences ``z[t] = y[t] - y[t-1]`` (``t = 1..m``)::
     z[t] = sum_i phi_i z[t-i] + beta * t + e[t] + sum_j theta_j e[t-j]
 
 The trend enters the differenced equation with no constant, so it is
-quadratic in levels.  Every order with ``p, q <= 5`` is
-fitted, all in parallel: Spark turns each series into one row per candidate
-order and a vectorised kernel (``mapInPandas``) fits each row.  Estimation is
-conditional least squares (the residual recursion starts from zero
-innovations), minimised by Levenberg-Marquardt with exact derivatives from
-the same recursion.  All orders are compared on the common sample after the
-first five differences by ``AIC = n ln(SSR/n) + n (ln 2 pi + 1) + 2k`` with
-``k = p + q + 2`` (AR, MA, trend and variance); fits that fail or have an
+quadratic in levels.  Every order with ``p, q <= 5`` is fitted by exact maximum
+likelihood (:mod:`panelkit.functions.arma`) and compared by
+``AIC = -2 loglik + 2 (p + q + 2)``.  Fits that do not converge or have an
 inverse AR or MA root of modulus above 0.99 are discarded.  The lowest AIC
 wins, ties to the smaller ``p + q`` and then the smaller ``p``.
 
-Forecasts carry the trend forward and integrate: the standard error of step
-``h`` is ``sigma * sqrt(sum_{j<h} Psi_j^2)`` with ``Psi`` the cumulated
-psi-weights of the ARMA part.
+Spark deals the series over all cores, one row each, and a kernel
+(``mapInPandas``) fits the orders of a few series together, as the filter takes
+each step for all models at once.  The model row carries the fitted path, the
+residual diagnostics and the filter's last state, so coefficient tables,
+residuals and forecasts need no second pass over the panel.
 """
 
 from __future__ import annotations
@@ -32,74 +29,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.functions import stats
+from panelkit.functions import arma, stats
 from panelkit.functions.periods import add_quarters
-from panelkit.operators.correlogram import series_arrays
+from panelkit.operators import arima
 from panelkit.session import kernel_partitions, ship_package
 
-MAX_P = MAX_Q = 5
+MAX_P = MAX_Q = arma.MOST
 ORDERS = [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
-LN2PI = math.log(2.0 * math.pi)
-
-FIT_FIELDS = [
-    ("p", T.IntegerType()), ("q", T.IntegerType()), ("status", T.StringType()),
-    ("trend_coef", T.DoubleType()), ("ar", T.ArrayType(T.DoubleType())),
-    ("ma", T.ArrayType(T.DoubleType())), ("sigma2", T.DoubleType()),
-    ("loglik", T.DoubleType()), ("aic", T.DoubleType()), ("bic", T.DoubleType()),
-    ("nobs", T.IntegerType()), ("z_tail", T.ArrayType(T.DoubleType())),
-    ("e_tail", T.ArrayType(T.DoubleType())), ("fitted_diff", T.ArrayType(T.DoubleType())),
+TOGETHER = 8        # series fitted in one run of the filter
+SPARE_VALUES = 7    # differences an order needs beyond its AR and MA terms
+
+_number, _numbers = T.DoubleType(), T.ArrayType(T.DoubleType())
+MODEL_FIELDS = [
+    ("status", T.StringType()), ("p", T.IntegerType()), ("d", T.IntegerType()), ("q", T.IntegerType()),
+    ("trend", T.StringType()), ("trend_coef", _number), ("ar", _numbers), ("ma", _numbers),
+    ("sigma2", _number), ("loglik", _number), ("aic", _number), ("bic", _number),
+    ("nobs", T.IntegerType()), ("n", T.IntegerType()), ("last_ts", T.DateType()), ("last_value", _number),
+    ("std_err", _numbers), ("state", _numbers), ("state_cov", _numbers),
+    *[f for f in arima.MODEL_FIELDS if f[0].startswith("path_")],
+    *[(name, _number) for name in arima.residual_diagnostics(np.zeros(0))],
 ]
 
 
-def inverse_ma(theta: np.ndarray, m: int) -> np.ndarray:
-    """First ``m`` coefficients of ``1 / (1 + sum theta_j L^j)``.
-
-    The recurrence ``psi[j] = -sum_i theta_i psi[j-i]`` has at most five
-    terms, so it runs on Python floats: a NumPy call per step would cost more
-    than the arithmetic.
-    """
-    psi = [0.0] * m
-    psi[0] = 1.0
-    th = [float(x) for x in theta]
-    q = len(th)
-    for j in range(1, m if q else 0):
-        acc = 0.0
-        for i in range(min(j, q)):
-            acc += th[i] * psi[j - 1 - i]
-        psi[j] = -acc
-    return np.array(psi)
-
-
-def css_residuals(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, beta: float,
-                  derivatives: bool = False):
-    """Residuals of the conditional recursion and, optionally, their derivatives.
-
-    ``e[t] = 0`` for ``t < p``; afterwards ``theta(L) e[t] = z[t] - sum phi_i
-    z[t-i] - beta (t + 1)``, i.e. the right side filtered by ``1 / theta(L)``,
-    computed as a convolution with that filter's impulse response.  The
-    derivative of ``e`` with respect to ``(phi, theta, beta)`` is minus the
-    same filter applied to ``(z[t-i], e[t-j], t + 1)``.
-    """
-    m, p, q = len(z), len(phi), len(theta)
-    tt = np.arange(1, m + 1, dtype=float)
-    zlag = np.zeros((m, p))
-    for i in range(1, p + 1):
-        zlag[i:, i - 1] = z[:m - i]
-    rhs = z - zlag @ phi - beta * tt
-    rhs[:p] = 0.0
-    psi = inverse_ma(theta, m)
-    e = np.convolve(rhs, psi)[:m]
-    if not derivatives:
-        return e, None
-    elag = np.zeros((m, q))
-    for j in range(1, q + 1):
-        elag[j:, j - 1] = e[:m - j]
-    X = np.column_stack([zlag, elag, tt])
-    X[:p] = 0.0
-    d = -np.column_stack([np.convolve(X[:, c], psi)[:m] for c in range(X.shape[1])])
-    return e, d
-
-
 def _roots_ok(coef: np.ndarray, limit: float = 0.99) -> bool:
     """True when every inverse root of ``1 - sum c_i L^i`` lies within ``limit``."""
     if len(coef) == 0 or not np.any(coef):
@@ -108,154 +59,118 @@ def _roots_ok(coef: np.ndarray, limit: float = 0.99) -> bool:
     return bool(np.all(np.abs(inv) <= limit))
 
 
-def fit_order(z: np.ndarray, p: int, q: int, start: int = MAX_P, max_iter: int = 100) -> dict:
-    """Conditional least-squares fit of one order; SSR is taken over ``t >= start``."""
-    m = len(z)
-    k = p + q + 1
-    n = m - start
-    out = {"p": p, "q": q, "status": "too_short"}
-    if n <= k + 1:
-        return out
-    tt = np.arange(1, m + 1, dtype=float)
-    params = np.zeros(k)
-    params[-1] = float(z @ tt / (tt @ tt))
-    lam = 1e-3
-
-    def unpack(x):
-        return x[:p], x[p:p + q], float(x[-1])
-
-    def ssr_of(x):
-        with np.errstate(over="ignore", invalid="ignore"):
-            e, _ = css_residuals(z, *unpack(x))
-            r = e[start:]
-            return float(r @ r) if np.all(np.isfinite(r)) else math.inf
-
-    ssr = ssr_of(params)
-    for _ in range(max_iter):
-        with np.errstate(over="ignore", invalid="ignore"):
-            e, d = css_residuals(z, *unpack(params), derivatives=True)
-        r, J = e[start:], d[start:]
-        if not (np.all(np.isfinite(J)) and np.all(np.isfinite(r))):
-            break
-        g = J.T @ r
-        H = J.T @ J
-        improved = False
-        for _ in range(30):
-            step = np.linalg.lstsq(H + lam * np.diag(np.diag(H) + 1e-12), -g, rcond=None)[0]
-            cand = params + step
-            s = ssr_of(cand)
-            if s < ssr:
-                improved = ssr - s > 1e-12 * max(ssr, 1e-300)
-                params, ssr, lam = cand, s, max(lam / 10.0, 1e-12)
-                break
-            lam *= 10.0
-        if not improved:
-            break
-    phi, theta, beta = unpack(params)
-    if not math.isfinite(ssr) or ssr <= 0:
-        out["status"] = "failed"
+def fit_orders(series: Sequence[np.ndarray]) -> list[list[dict]]:
+    """For each series of differences, the fit of every order that it is long enough for."""
+    jobs = [(i, p, q) for i, z in enumerate(series) for p, q in ORDERS if len(z) > p + q + SPARE_VALUES]
+    out: list[list[dict]] = [[] for _ in series]
+    if not jobs:
         return out
-    if not (_roots_ok(phi) and _roots_ok(-theta)):
-        out["status"] = "non_stationary_or_non_invertible"
-        return out
-    sigma2 = ssr / n
-    loglik = -(n / 2.0) * (LN2PI + 1.0 + math.log(sigma2))
-    npar = k + 1
-    e, _ = css_residuals(z, phi, theta, beta)
-    out.update(status="ok", trend_coef=beta, ar=[float(x) for x in phi],
-               ma=[float(x) for x in theta], sigma2=sigma2, loglik=loglik,
-               aic=-2 * loglik + 2 * npar, bic=-2 * loglik + npar * math.log(n), nobs=n,
-               z_tail=[float(x) for x in z[-p:]] if p else [],
-               e_tail=[float(x) for x in e[-q:]] if q else [],
-               fitted_diff=[float(x) for x in z - e])
+    ps, qs = np.array([j[1] for j in jobs]), np.array([j[2] for j in jobs])
+    fit = arma.fit([series[i] for i, _, _ in jobs], ps, qs)
+    for c, (i, p, q) in enumerate(jobs):
+        m, ll, s2 = len(series[i]), float(fit["loglik"][c]), float(fit["sigma2"][c])
+        phi, theta = fit["phi"][:p, c], fit["theta"][:q, c]
+        status = "ok"
+        if not math.isfinite(ll) or s2 <= 1e-20 * float(np.mean(series[i] ** 2)):
+            status = "failed"
+        elif not (_roots_ok(phi) and _roots_ok(-theta)):
+            status = "non_stationary_or_non_invertible"
+        elif not fit["converged"][c]:
+            status = "not_converged"
+        out[i].append({
+            "p": p, "q": q, "status": status, "trend_coef": float(fit["beta"][c]), "ar": phi.tolist(),
+            "ma": theta.tolist(), "sigma2": s2, "loglik": ll, "aic": -2 * ll + 2 * (p + q + 2),
+            "bic": -2 * ll + math.log(m) * (p + q + 2), "nobs": m, "state": fit["state"][:, c].tolist(),
+            "state_cov": fit["state_cov"][:, :, c].ravel().tolist(), "v": fit["v"][:m, c], "f": fit["f"][:m, c]})
     return out
 
 
-def candidate_fits(panel: DataFrame, keys: Sequence[str], time: str = "ts",
-                   value: str = "value") -> DataFrame:
-    """One row per series and candidate order with the fit of that order."""
-    k = list(keys)
-    arrays = series_arrays(panel, k, time, value)
-    orders = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in ORDERS])
-    rows = (arrays.select(*k, "y", F.explode(orders).alias("o")).select(*k, "y", "o.p", "o.q")
-            .repartition(kernel_partitions(panel.sparkSession), *k, "p", "q"))
-    key_fields = [f for f in rows.schema.fields if f.name in k]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                          + [T.StructField(n, t) for n, t in FIT_FIELDS])
-    names = [f.name for f in schema.fields]
+def choose(fits: list[dict]) -> dict | None:
+    """The usable fit of lowest AIC, ties to the smaller ``p + q`` and then the smaller ``p``."""
+    return min((f for f in fits if f["status"] == "ok"), key=lambda f: (f["aic"], f["p"] + f["q"], f["p"]),
+               default=None)
 
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                y = np.asarray(row.y, dtype=float)
-                fit = fit_order(np.diff(y), int(row.p), int(row.q)) if len(y) >= 3 else \
-                    {"p": int(row.p), "q": int(row.q), "status": "too_short"}
-                rec = dict.fromkeys(names)
-                rec.update({c: getattr(row, c) for c in k})
-                rec.update(fit)
-                out.append([rec[c] for c in names])
-            yield pd.DataFrame(out, columns=names)
 
-    ship_package(panel.sparkSession)
-    return rows.mapInPandas(kernel, schema)
+def _describe(y: np.ndarray, days: list, fit: dict) -> dict:
+    """The fitted path, coefficient errors and residual diagnostics of the chosen fit."""
+    z, v = np.diff(y), fit.pop("v")
+    std = v / np.sqrt(fit["sigma2"] * fit.pop("f"))
+    gradient = arma.scores(z, np.array(fit["ar"]), np.array(fit["ma"]), fit["trend_coef"], fit["sigma2"])
+    return {**fit, "std_err": arima.opg_errors(gradient), "path_ts": days, "path_value": y.tolist(),
+            "path_fitted": [0.0, *(y[1:] - v).tolist()], "path_resid": [float(y[0]), *v.tolist()],
+            "path_std_resid": [None, *std.tolist()], **arima.residual_diagnostics(std)}
 
 
 def auto_arima(panel: DataFrame, keys: Sequence[str], time: str = "ts",
                value: str = "value") -> DataFrame:
-    """The chosen model per series (lowest AIC among ok fits), with its last date and value.
+    """The chosen model per series, on its non-null values in time order.
 
-    A series with no usable fit gets one row with status ``no_model``.
+    A series with no usable fit, even one without values, gets one row with
+    status ``no_model``.  ``std_err`` follows the order trend, AR, MA, ``sigma2``.
     """
     k = list(keys)
-    fits = candidate_fits(panel, k, time, value)
-    ok = fits.where(F.col("status") == "ok")
-    best = ok.groupBy(*k).agg(F.min_by(F.struct(*[c for c, _ in FIT_FIELDS]),
-                                       F.struct("aic", (F.col("p") + F.col("q")).alias("pq"),
-                                                "p")).alias("m"))
-    known_at = F.when(F.col(value).isNotNull(), F.col(time))
-    last = (panel.groupBy(*k)
-            .agg(F.max_by(F.struct(F.col(time).alias("last_ts"), F.col(value).alias("last_value")),
-                          known_at).alias("l"), F.count(value).alias("n")))
-    out = last.join(best, k, "left")
-    cols = [F.col(f"m.{c}").alias(c) for c, _ in FIT_FIELDS if c != "status"]
-    return out.select(*k, F.coalesce(F.col("m.status"), F.lit("no_model")).alias("status"),
-                      *cols, F.lit(1).alias("d"), F.lit("t").alias("trend"),
-                      F.col("l.last_ts").alias("last_ts"), F.col("l.last_value").alias("last_value"),
-                      F.col("n").cast("int").alias("n"))
-
-
-def _vector(x) -> np.ndarray:
-    return np.zeros(0) if x is None else np.asarray(x, dtype=float)
+    points = F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v"))))
+    rows = (panel.select(*k, time, value).repartition(kernel_partitions(panel.sparkSession), *k)
+            .groupBy(*k).agg(F.filter(points, lambda x: x["v"].isNotNull()).alias("_p"))
+            .select(*k, F.col("_p.t").alias("_t"), F.col("_p.v").alias("_y")))
+    schema = T.StructType([f for f in rows.schema.fields if f.name in k]
+                          + [T.StructField(n, t) for n, t in MODEL_FIELDS])
+    names = schema.names
+
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for start in range(0, len(pdf), TOGETHER):
+                few = pdf.iloc[start:start + TOGETHER].to_dict("records")
+                values = [np.asarray(row["_y"], dtype=float) for row in few]
+                diffs = [np.diff(y) if np.isfinite(y).all() else y[:0] for y in values]
+                out = []
+                for row, y, fits in zip(few, values, fit_orders(diffs), strict=True):
+                    best = choose(fits)
+                    out.append({**{c: row[c] for c in k}, "status": "no_model", "d": 1, "trend": "t", "n": len(y),
+                                "last_ts": row["_t"][-1] if len(y) else None, "last_value": y[-1] if len(y) else None,
+                                **(_describe(y, list(row["_t"]), best) if best else {})})
+                yield pd.DataFrame([[r.get(c) for c in names] for r in out], columns=names)
+
+    ship_package(panel.sparkSession)
+    return rows.mapInPandas(kernel, schema)
+
+
+def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Coefficient table of the chosen models: ``drift``, ``ar.L*``, ``ma.L*`` and ``sigma2``."""
+    names = F.concat(F.array(F.lit("drift")),
+                     F.transform("ar", lambda _, i: F.concat(F.lit("ar.L"), (i + 1).cast("string"))),
+                     F.transform("ma", lambda _, i: F.concat(F.lit("ma.L"), (i + 1).cast("string"))),
+                     F.array(F.lit("sigma2")))
+    table = F.arrays_zip(names.alias("parameter"), F.concat(F.array("trend_coef"), "ar", "ma", F.array("sigma2"))
+                         .alias("estimate"), F.col("std_err").alias("std_err"))
+    rows = models.where(F.col("status") == "ok").select(*keys, F.explode(table).alias("c")).select(*keys, "c.*")
+    return arima.coefficient_table(rows, keys)
 
 
 def forecast_path(model: dict, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard error of the level forecast for ``steps`` periods."""
-    phi, theta = _vector(model["ar"]), _vector(model["ma"])
-    beta, m = float(model["trend_coef"]), int(model["n"]) - 1
-    p, q = len(phi), len(theta)
-    z = list(_vector(model["z_tail"]))
-    e = list(_vector(model["e_tail"]))
-    level = float(model["last_value"])
-    means = np.empty(steps)
-    for h in range(1, steps + 1):
-        zl = np.asarray(z[::-1][:p]) if p else np.zeros(0)
-        el = np.asarray(e[::-1][:q]) if q else np.zeros(0)
-        zh = (phi @ zl if p else 0.0) + beta * (m + h) + (theta @ el if q else 0.0)
-        z.append(zh)
-        e.append(0.0)
-        level += zh
-        means[h - 1] = level
-    psi = np.zeros(steps)
-    psi[0] = 1.0
-    for j in range(1, steps):
-        acc = theta[j - 1] if j <= q else 0.0
-        for i in range(1, min(j, p) + 1):
-            acc += phi[i - 1] * psi[j - i]
-        psi[j] = acc
-    cum = np.cumsum(psi)
-    se = np.sqrt(float(model["sigma2"]) * np.cumsum(cum * cum))
-    return means, se
+    """Mean and standard error of the level forecast for ``steps`` periods.
+
+    The filter's last state gives the expected deviations from the trend line.  The
+    error of step ``h`` adds up that state's uncertainty and the later shocks.
+    """
+    phi, theta = np.zeros((arma.MOST, 1)), np.zeros(arma.MOST)
+    phi[:len(model["ar"]), 0], theta[:len(model["ma"])] = model["ar"], model["ma"]
+    level, slope = (float(x[0]) for x in arma.trend_line(phi, np.array([float(model["trend_coef"])])))
+    step = np.eye(arma.STATES, k=1)
+    step[:arma.MOST, 0] = phi[:, 0]
+    shock = np.concatenate([[1.0], theta])
+    state = np.asarray(model["state"], dtype=float)
+    cov = np.asarray(model["state_cov"], dtype=float).reshape(arma.STATES, arma.STATES)
+    m, total, later = int(model["n"]) - 1, float(model["last_value"]), 0.0
+    row, reach = np.eye(arma.STATES)[0], np.zeros(arma.STATES)
+    means, variances = np.empty(steps), np.empty(steps)
+    for h in range(steps):
+        total += row @ state + level + slope * (m + h + 1)
+        reach = reach + row
+        means[h], variances[h] = total, reach @ cov @ reach + later
+        later += (reach @ shock) ** 2
+        row = row @ step
+    return means, np.sqrt(float(model["sigma2"]) * variances)
 
 
 def forecast(models: DataFrame, keys: Sequence[str], steps: int = 20) -> DataFrame:
@@ -264,7 +179,7 @@ def forecast(models: DataFrame, keys: Sequence[str], steps: int = 20) -> DataFra
     ``ts`` is the start of the h-th quarter after the last observation.
     """
     k = list(keys)
-    need = ["ar", "ma", "trend_coef", "n", "z_tail", "e_tail", "last_value", "sigma2"]
+    need = ["ar", "ma", "trend_coef", "n", "state", "state_cov", "last_value", "sigma2"]
     src = (models.where(F.col("status") == "ok").select(*k, "last_ts", *need)
            .repartition(kernel_partitions(models.sparkSession), *k))
     key_fields = [f for f in src.schema.fields if f.name in k]

@@ -33,6 +33,11 @@ def display_name(label: str = "label", code: str = "code"):
     return F.when(trimmed.isNull() | (trimmed == ""), F.col(code)).otherwise(trimmed)
 
 
+def area_name(name: str):
+    """An area's name for comparison: lower case, without surrounding white space."""
+    return F.lower(F.regexp_replace(F.col(name), r"(?U)^\s+|\s+\z", ""))
+
+
 def read_series(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's panel rows within its comparison's inclusive date range.
 
@@ -65,6 +70,63 @@ def load_report(panel: DataFrame, members: DataFrame, fetches: DataFrame) -> Dat
                       "n_obs", F.when(~loaded, F.col("last_message")).alias("message"))
 
 
+def load_issues(panel: DataFrame, members: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Every missing member (see :func:`load_report`) with its code's latest fetch error.
+
+    ``n_members`` and ``n_missing`` count the members of the comparison, ``n_fetches``
+    the fetches of the code.  The error is the latest one, even if a later fetch
+    succeeded; its columns are null if there was none.
+    """
+    report = load_report(panel, members, fetches)
+    missing = F.col("status") == "missing"
+    counts = report.groupBy("comparison_id").agg(F.count(F.lit(1)).cast("int").alias("n_members"),
+                                                 F.count_if(missing).cast("int").alias("n_missing"))
+    error = F.struct(F.col("fetch_id").alias("error_fetch_id"), F.col("fetched_at").alias("error_at"),
+                     "http_status", "message")
+    history = fetches.groupBy("code").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.max_by(error, F.when(F.col("status") == "error", F.struct("fetched_at", "fetch_id"))).alias("_e"))
+    return (report.where(missing).select(*MEMBER_KEY, "code").join(counts, "comparison_id")
+            .join(history, "code", "left")
+            .select(*MEMBER_KEY, "code", "n_members", "n_missing",
+                    F.coalesce("n_fetches", F.lit(0).cast("long")).alias("n_fetches"), "_e.*"))
+
+
+def substitutes(panel: DataFrame, members: DataFrame, series_meta: DataFrame, areas: DataFrame) -> DataFrame:
+    """For every missing member, another series of its area that can stand in for it.
+
+    The member's label names the area (case and outer white space do not matter).
+    Candidates are the area's series with the measure of a loaded member that are
+    not members themselves; the one with values on most of the comparison's dates
+    (``n_dates``) is taken, the smaller code on a tie.  Without one, ``substitute``
+    is null and ``n_dates`` 0.  ``panel`` must hold the members and the candidates.
+    """
+    own = distinct_members(members)
+    rows = read_series(panel, members)
+    loaded = rows.select(*MEMBER_KEY).distinct()
+    missing = own.join(loaded, MEMBER_KEY, "left_anti").select(*MEMBER_KEY, "code", "label")
+    catalog = series_meta.select(F.col("code").alias("candidate"), "measure", "area_code")
+    measures = (own.join(loaded, MEMBER_KEY).select("comparison_id", F.col("code").alias("candidate"))
+                .join(catalog, "candidate").select("comparison_id", "measure").distinct())
+    named = areas.select("area_code", area_name("area_name").alias("_area"))
+    candidates = (missing.withColumn("_area", area_name("label")).join(named, "_area")
+                  .join(measures, "comparison_id").join(catalog, ["area_code", "measure"])
+                  .select(*MEMBER_KEY, "candidate").distinct()
+                  .join(own.select("comparison_id", F.col("code").alias("candidate")),
+                        ["comparison_id", "candidate"], "left_anti"))
+    dates = anchor_dates(rows).join(missing.select("comparison_id").distinct(), "comparison_id", "left_semi")
+    # a candidate's dates are counted once for each comparison, however many members it could replace
+    found = (candidates.select("comparison_id", "candidate").distinct().join(dates, "comparison_id")
+             .join(panel.where(F.col("value").isNotNull()).select(F.col("code").alias("candidate"), "ts"),
+                   ["candidate", "ts"])
+             .groupBy("comparison_id", "candidate").agg(F.count(F.lit(1)).cast("int").alias("n_dates")))
+    best = (candidates.join(found, ["comparison_id", "candidate"]).groupBy(*MEMBER_KEY)
+            .agg(F.min(F.struct((-F.col("n_dates")).alias("fewest"), "candidate")).alias("b")))
+    return (missing.join(best, MEMBER_KEY, "left")
+            .select(*MEMBER_KEY, "code", F.col("b.candidate").alias("substitute"),
+                    F.coalesce(-F.col("b.fewest"), F.lit(0)).alias("n_dates")))
+
+
 def label_series(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Panel rows of catalogued codes with their display name, all dates.
 
@@ -75,6 +137,12 @@ def label_series(panel: DataFrame, members: DataFrame) -> DataFrame:
     return m.join(panel, "code").select(*MEMBER_KEY, "series", "code", "ts", "value")
 
 
+def anchor_dates(rows: DataFrame) -> DataFrame:
+    """The dates of every comparison: those of its first loaded member (rows: :func:`read_series`)."""
+    anchor = rows.groupBy("comparison_id").agg(F.min("position").alias("position"))
+    return rows.join(anchor, MEMBER_KEY).select("comparison_id", "ts")
+
+
 def align_to_anchor(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Every loaded member on the dates of its comparison's anchor.
 
@@ -84,8 +152,7 @@ def align_to_anchor(panel: DataFrame, members: DataFrame) -> DataFrame:
     """
     rows = read_series(panel, members)
     loaded = rows.groupBy(*MEMBER_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    anchor = loaded.groupBy("comparison_id").agg(F.min("position").alias("position"))
-    dates = rows.join(anchor, MEMBER_KEY).select("comparison_id", "ts")
+    dates = anchor_dates(rows)
     m = (distinct_members(members)
          .select(*MEMBER_KEY, "code", display_name().alias("series"), "base_date")
          .join(loaded.select(*MEMBER_KEY), MEMBER_KEY))

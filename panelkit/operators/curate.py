@@ -17,7 +17,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PANEL_COLUMNS = ["code", "ts", "value", "fetch_id", "fetched_at", "n_fetches"]
@@ -165,3 +165,29 @@ def revision_summary(rev: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("n_fetches") > 1, F.abs("revision"))).alias("mean_abs_revision"),
         F.max(F.abs("revision")).alias("max_abs_revision"),
         F.max(F.when(revised, F.col("ts"))).alias("last_revised_ts"))
+
+
+def panel_history(observations: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Every value that each ``(code, ts)`` has had, with the time it was valid.
+
+    At any moment a key has the value of its highest-ranked row (ranked as in
+    :func:`curate_panel`) among those landed until then.  One row per longest
+    period with one value, null counting as a value: ``version`` from 1,
+    ``valid_from`` included, ``valid_to`` excluded and null for the current value.
+    The rows valid at a moment are the panel as it was then.
+
+    Rows of a key that landed together are reduced map-side to the one that
+    ranks highest.  A key then holds one row per landing, and the windows over it
+    run row by row, so even a date fetched very often never has to fit in memory.
+    """
+    landed = (observations.select("fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
+              .join(ok_fetches(fetches), "fetch_id")
+              .groupBy("code", "ts", "loaded_at")
+              .agg(F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("best")))
+    by_time = Window.partitionBy("code", "ts").orderBy("loaded_at")
+    valid = landed.select("code", "ts", "loaded_at", F.max("best").over(by_time)["value"].alias("value"))
+    changed = F.lag(F.lit(1)).over(by_time).isNull() | ~F.col("value").eqNullSafe(F.lag("value").over(by_time))
+    periods = valid.withColumn("_changed", changed).where("_changed")
+    return periods.select("code", "ts", F.row_number().over(by_time).alias("version"), "value",
+                          F.col("loaded_at").alias("valid_from"),
+                          F.lead("loaded_at").over(by_time).alias("valid_to"))

@@ -231,6 +231,22 @@ def seasonal_decompose(panel: DataFrame, period: int = 4, keys: str | Sequence[s
     return out.drop("_phase", *[f"_pm{p}" for p in range(period)])
 
 
+def to_quarters(panel: DataFrame, keys: str | Sequence[str] = "code", time: str = "ts",
+                value: str = "value") -> DataFrame:
+    """Any series, daily to annual, as one row per calendar quarter in which it has rows.
+
+    ``value`` is the plain mean of the quarter's non-null values (null if there
+    are none) and ``n_values`` counts them.  Rows are dated by the quarter's first
+    day.  Quarters without rows are not added and nothing is filled, so an annual
+    series keeps one row a year.
+    """
+    k = _keys(keys)
+    quarter = F.trunc(time, "quarter")
+    return (panel.groupBy(*k, quarter.alias("_quarter"))
+            .agg(F.avg(value).alias(value), F.count(value).cast("int").alias("n_values"))
+            .select(*k, F.col("_quarter").alias(time), value, "n_values"))
+
+
 _PERIOD_UNIT = {1: "month", 3: "quarter", 12: "year"}
 
 

@@ -10,12 +10,11 @@ series in one pass and returns one row.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions import stats
@@ -32,6 +31,10 @@ TEST_FIELDS = [
     ("kpss_crit_2_5", T.DoubleType()), ("kpss_crit_1", T.DoubleType()),
 ]
 
+ORDER_FIELDS = [("n", T.IntegerType()), ("d", T.IntegerType()), ("trend_statistic", T.DoubleType()),
+                ("trend_p_value", T.DoubleType()), ("trend_lags", T.IntegerType())]
+NEGLIGIBLE = 1e-9  # spreads and residuals below this share of the largest value count as zero
+
 
 def _ols_t(X: np.ndarray, z: np.ndarray, j: int) -> float | None:
     """t-ratio of coefficient ``j`` in the least-squares fit of ``z`` on ``X``."""
@@ -118,52 +121,103 @@ def _autocov(e: np.ndarray, k: int) -> float:
     return float(e[k:] @ e[:len(e) - k]) / len(e)
 
 
-def kpss(y: np.ndarray) -> dict:
-    """KPSS level-stationarity test with the automatic lag of Hobijn et al. (1998)."""
-    n = len(y)
-    out = dict.fromkeys(["kpss_statistic", "kpss_p_value", "kpss_lags", "kpss_crit_10",
-                         "kpss_crit_5", "kpss_crit_2_5", "kpss_crit_1"])
-    if n < 2 or np.all(y == y[0]):
-        return out
-    e = y - y.mean()
+def _kpss_statistic(e: np.ndarray) -> tuple[float | None, int]:
+    """KPSS statistic of residuals ``e`` and its lags, chosen as in Hobijn et al. (1998)."""
+    n = len(e)
     m = int(math.floor(n ** (2.0 / 9.0)))
     g = [_autocov(e, k) for k in range(0, min(m, n - 1) + 1)]
     s0 = g[0] + 2.0 * sum(g[1:m + 1])
     s1 = 2.0 * sum(k * g[k] for k in range(1, len(g)))
-    lags = min(n - 1, int(math.floor(1.1447 * ((s1 / s0) ** 2 * n) ** (1.0 / 3.0)))) if s0 != 0 else 0
+    lags = min(n - 1, int(math.floor(1.1447 * ((s1 / s0) ** 2 * n) ** (1.0 / 3.0)))) if s0 != 0 else n - 1
     s2 = _autocov(e, 0) + 2.0 * sum((1.0 - k / (lags + 1.0)) * _autocov(e, k)
                                     for k in range(1, lags + 1))
     S = np.cumsum(e)
-    if s2 <= 0:
+    return (float(S @ S) / (n * n * s2) if s2 > 0 else None), lags
+
+
+def kpss(y: np.ndarray) -> dict:
+    """KPSS test of stationarity around a level."""
+    out = dict.fromkeys(["kpss_statistic", "kpss_p_value", "kpss_lags", "kpss_crit_10",
+                         "kpss_crit_5", "kpss_crit_2_5", "kpss_crit_1"])
+    if len(y) < 2 or np.all(y == y[0]):
+        return out
+    stat, lags = _kpss_statistic(y - y.mean())
+    if stat is None:
         return out
-    stat = float(S @ S) / (n * n * s2)
     out.update(kpss_statistic=stat, kpss_p_value=stats.kpss_p_value(stat), kpss_lags=lags,
                kpss_crit_10=stats.KPSS_CRIT[0], kpss_crit_5=stats.KPSS_CRIT[1],
                kpss_crit_2_5=stats.KPSS_CRIT[2], kpss_crit_1=stats.KPSS_CRIT[3])
     return out
 
 
+def kpss_trend(y: np.ndarray) -> dict:
+    """KPSS test of stationarity around a straight line; nulls for points on a line or n < 3.
+
+    Residuals below a billionth of the largest value are rounding, not a departure from the line.
+    """
+    out = dict.fromkeys(["trend_statistic", "trend_p_value", "trend_lags"])
+    n = len(y)
+    if n < 3:
+        return out
+    t = np.arange(n) - (n - 1) / 2.0
+    e = y - y.mean()
+    e = e - t * (t @ e) / (t @ t)
+    if np.abs(e).max() <= NEGLIGIBLE * np.abs(y).max():
+        return out
+    stat, lags = _kpss_statistic(e)
+    if stat is not None:
+        out.update(trend_statistic=stat, trend_p_value=stats.kpss_p_value(stat, stats.KPSS_TREND_CRIT), trend_lags=lags)
+    return out
+
+
+def integration_order(y: np.ndarray, most: int = 2, level: float = 0.05) -> int | None:
+    """The least number of differences after which the series is constant or passes :func:`kpss`.
+
+    None if even ``most`` differences do not do; fewer than three values never pass.
+    """
+    least = NEGLIGIBLE * np.abs(y).max(initial=0.0)
+    for d in range(most + 1):
+        z = np.diff(y, d)
+        if len(z) >= 3:
+            p = None if np.ptp(z) <= least else kpss(z)["kpss_p_value"]
+            if np.ptp(z) <= least or (p is not None and p >= level):
+                return d
+    return None
+
+
 def test_series(y: np.ndarray) -> dict:
     return {"n": len(y), **adf(y), **kpss(y)}
 
 
-def stationarity_tests(panel: DataFrame, keys: str | Sequence[str] = "code", time: str = "ts",
-                       value: str = "value") -> DataFrame:
-    """ADF and KPSS results, one row per series, on its non-null values in time order."""
+def _by_series(panel: DataFrame, keys: str | Sequence[str], time: str, value: str, fields: list,
+               measure: Callable[[np.ndarray], dict]) -> DataFrame:
+    """One row per series with what ``measure`` says of its non-null values in time order."""
     k = [keys] if isinstance(keys, str) else list(keys)
     key_fields = [f for f in panel.schema.fields if f.name in k]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                          + [T.StructField(n, t) for n, t in TEST_FIELDS])
+                          + [T.StructField(n, t) for n, t in fields])
     names = [f.name for f in schema.fields]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         values = pdf.sort_values(time)[value].dropna()
-        res = test_series(values.to_numpy(dtype=float))
         row = {c: pdf[c].iloc[0] for c in k}
-        row.update(res)
+        row.update(measure(values.to_numpy(dtype=float)))
         return pd.DataFrame([[row[c] for c in names]], columns=names)
 
     ship_package(panel.sparkSession)
     data = panel.select(*k, time, value)
     data = data.repartition(kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)
+
+
+def stationarity_tests(panel: DataFrame, keys: str | Sequence[str] = "code", time: str = "ts",
+                       value: str = "value") -> DataFrame:
+    """ADF and KPSS results, one row per series, on its non-null values in time order."""
+    return _by_series(panel, keys, time, value, TEST_FIELDS, test_series)
+
+
+def integration_orders(panel: DataFrame, keys: str | Sequence[str] = "code", time: str = "ts",
+                       value: str = "value") -> DataFrame:
+    """Per series: values used, differences needed before modelling, and KPSS around a trend."""
+    return _by_series(panel, keys, time, value, ORDER_FIELDS,
+                      lambda y: {"n": len(y), "d": integration_order(y), **kpss_trend(y)})

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from panelkit.functions import stats
+from panelkit.functions import arma, stats
 from panelkit.operators import arima, auto_arima, stationarity
 
 Y = np.array([10, 12, 11, 14, 13, 15, 18, 16], dtype=float)
@@ -146,6 +146,62 @@ def test_residual_diagnostics_formulas():
     assert d["het_ratio"] == pytest.approx(np.sum(s[-h:] ** 2) / np.sum(s[:h] ** 2))
 
 
+def padded(coef) -> np.ndarray:
+    out = np.zeros((arma.MOST, 1))
+    out[:len(coef), 0] = coef
+    return out
+
+
+def dense_arma_loglik(z, phi, theta, beta):
+    """Gaussian log-likelihood from the covariance matrix of the ARMA process around its line."""
+    m, far = len(z), 3000
+    psi = np.zeros(far)
+    psi[0] = 1.0
+    for j in range(1, far):
+        psi[j] = (theta[j - 1] if j <= len(theta) else 0.0) + sum(phi[i] * psi[j - 1 - i] for i in range(min(j, len(phi))))
+    gamma = np.array([psi[:far - k] @ psi[k:] for k in range(m)])
+    cov = gamma[np.abs(np.subtract.outer(np.arange(m), np.arange(m)))]
+    line = np.zeros(m + far)  # what the equation gives without shocks, long after its start
+    for t in range(m + far):
+        line[t] = beta * (t + 1 - far) + sum(phi[i] * line[t - 1 - i] for i in range(min(t, len(phi))))
+    u = z - line[far:]
+    quad = u @ np.linalg.solve(cov, u)
+    return -(m / 2) * (math.log(2 * math.pi) + 1 + math.log(quad / m)) - np.linalg.slogdet(cov)[1] / 2
+
+
+@pytest.mark.parametrize("phi,theta,beta", [([], [], 0.1), ([0.6], [], 0.01), ([], [0.5, -0.2], 0.0), ([0.5, -0.3, 0.2], [0.4, 0.1], 0.02),
+                                            ([0.3, 0.1, 0, 0, 0.2], [0.1, 0, 0.3, 0, 0.2], 0.02)])
+def test_kalman_filter_equals_dense_likelihood(phi, theta, beta):
+    z = np.cumsum(np.random.default_rng(1).normal(size=40)) * 0.3
+    got = arma.likelihood(z[:, None], np.array([40]), padded(phi), padded(theta), np.array([beta]))
+    assert got["loglik"][0] == pytest.approx(dense_arma_loglik(z, phi, theta, beta), rel=1e-9)
+
+
+def test_kalman_filter_equals_the_moving_average_recursion():
+    short, long = np.diff(Y), np.random.default_rng(2).normal(size=50)
+    z = np.zeros((50, 2))
+    z[:7, 0], z[:, 1] = short, long
+    theta = np.hstack([padded([-0.5])] * 2)
+    got = arma.likelihood(z, np.array([7, 50]), np.zeros((arma.MOST, 2)), theta, np.zeros(2))
+    for i, values in enumerate((short, long)):
+        one = arima.ma1_filter(np.concatenate([[0.0], np.cumsum(values)]), -0.5)
+        assert got["loglik"][i] == pytest.approx(one["loglik"]) and got["sigma2"][i] == pytest.approx(one["sigma2"])
+        assert got["state"][0, i] == pytest.approx(one["a"]) and got["state_cov"][0, 0, i] == pytest.approx(one["f_last"])
+
+
+def test_fit_reaches_the_grid_maximum_and_scores_are_zero_there():
+    rng = np.random.default_rng(13)
+    e = rng.normal(size=121)
+    z = e[1:] + 0.6 * e[:-1]
+    fit = arma.fit([z], np.array([0]), np.array([1]), trend=False)
+    theta = arima.search_theta(z) / 10000
+    assert fit["theta"][0, 0] == pytest.approx(theta, abs=1e-3) and fit["converged"][0] and fit["beta"][0] == 0.0
+    g = arma.scores(z, np.array([]), fit["theta"][:1, 0], 0.0, float(fit["sigma2"][0]))
+    assert g[:, 1:].sum(axis=0) == pytest.approx([0, 0], abs=0.05)
+    one = arima.ma1_filter(np.concatenate([[0.0], np.cumsum(z)]), float(fit["theta"][0, 0]))
+    assert np.allclose(g[:, 1:], one["scores"], atol=1e-5)
+
+
 def test_auto_arima_seeded_series_recover_parameters():
     rng = np.random.default_rng(4)
     n, beta = 600, 0.002
@@ -155,25 +211,47 @@ def test_auto_arima_seeded_series_recover_parameters():
     for t in range(n):
         ar[t] = (0.6 * ar[t - 1] if t else 0.0) + beta * (t + 1) + e[t + 1]
         ma[t] = beta * (t + 1) + e[t + 1] + 0.5 * e[t]
-    f_ar = auto_arima.fit_order(ar, 1, 0)
-    f_ma = auto_arima.fit_order(ma, 0, 1)
-    assert f_ar["ar"][0] == pytest.approx(0.6, abs=0.07)
-    assert f_ma["ma"][0] == pytest.approx(0.5, abs=0.08)
-    assert f_ma["trend_coef"] == pytest.approx(beta, abs=0.001)
-    fits = [auto_arima.fit_order(ar, p, q) for p, q in auto_arima.ORDERS]
-    best = min((f for f in fits if f["status"] == "ok"),
-               key=lambda f: (f["aic"], f["p"] + f["q"], f["p"]))
-    assert best["p"] >= 1
-    # the trend-only model is least squares through the origin on the common sample
-    t = np.arange(1, n + 1.0)[auto_arima.MAX_P:]
-    zero = auto_arima.fit_order(ma, 0, 0)
-    assert zero["trend_coef"] == pytest.approx(float(ma[auto_arima.MAX_P:] @ t / (t @ t)))
+    ar_fits, ma_fits = ({(f["p"], f["q"]): f for f in fits} for fits in auto_arima.fit_orders([ar, ma]))
+    assert ar_fits[1, 0]["ar"][0] == pytest.approx(0.6, abs=0.07)
+    assert ma_fits[0, 1]["ma"][0] == pytest.approx(0.5, abs=0.08)
+    assert ma_fits[0, 1]["trend_coef"] == pytest.approx(beta, abs=0.001)
+    assert len(ar_fits) == 36 and auto_arima.choose(list(ar_fits.values()))["p"] >= 1
+    # the trend-only model is least squares through the origin
+    t = np.arange(1, n + 1.0)
+    assert ma_fits[0, 0]["trend_coef"] == pytest.approx(float(ma @ t / (t @ t)))
 
 
 def test_auto_arima_forecast_integrates_trend():
-    model = {"ar": [], "ma": [], "trend_coef": 0.5, "n": 11, "z_tail": [], "e_tail": [],
+    settled = np.zeros((arma.STATES, arma.STATES))
+    settled[0, 0] = 1.0
+    model = {"ar": [], "ma": [], "trend_coef": 0.5, "n": 11, "state": np.zeros(arma.STATES), "state_cov": settled.ravel(),
              "last_value": 100.0, "sigma2": 4.0}
     mean, se = auto_arima.forecast_path(model, 3)
     # differences 0.5 * (10 + h) added to the last level; a random walk's error grows as sqrt(h)
     assert list(mean) == pytest.approx([105.5, 111.5, 118.0])
     assert list(se) == pytest.approx([2.0, 2.0 * math.sqrt(2), 2.0 * math.sqrt(3)])
+
+
+def test_forecast_from_the_filter_equals_the_moving_average_formula():
+    one = arima.ma1_filter(Y, -0.5)
+    k = arma.likelihood(np.diff(Y)[:, None], np.array([7]), padded([]), padded([-0.5]), np.zeros(1))
+    model = {"ar": [], "ma": [-0.5], "trend_coef": 0.0, "n": 8, "state": k["state"][:, 0], "last_value": Y[-1],
+             "state_cov": k["state_cov"][:, :, 0].ravel(), "sigma2": one["sigma2"]}
+    mean, se = auto_arima.forecast_path(model, 3)
+    assert list(mean) == pytest.approx([15.973266] * 3, abs=1e-6)
+    assert list(se) == pytest.approx([2.189266, 2.447671, 2.681288], abs=1e-6)
+
+
+def test_trend_stationarity_and_integration_order_by_hand():
+    y = np.array([1, 2, 4, 7, 9, 8, 6, 5, 4, 6, 9, 13], dtype=float)
+    got = stationarity.kpss_trend(y)
+    assert got["trend_statistic"] == pytest.approx(0.094434, abs=1e-6)
+    assert (got["trend_p_value"], got["trend_lags"], stationarity.integration_order(y)) == (0.1, 1, 0)
+    line = 1e6 + 0.1 * np.arange(40)
+    assert stationarity.kpss_trend(line)["trend_statistic"] is None and stationarity.integration_order(line) == 1
+    assert stationarity.integration_order(np.arange(60.0) ** 2) == 2
+    assert stationarity.integration_order(np.arange(60.0) ** 3) is None
+    assert stationarity.integration_order(np.array([1.0, 1.0])) is None
+    assert stationarity.integration_order(np.array([1.0, 1.0, 1.0])) == 0
+    shifted = stationarity.kpss_trend(y + 1000)
+    assert shifted["trend_statistic"] == pytest.approx(got["trend_statistic"])

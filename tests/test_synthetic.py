@@ -8,6 +8,8 @@ import itertools
 import numpy as np
 import pytest
 
+from panelkit.functions.simplex import simplex_weights
+from panelkit.operators import donor_search, refits
 from panelkit.operators import synthetic as scm
 from panelkit.plans.synthetic_control import synthetic_control
 
@@ -20,14 +22,16 @@ def q_of(D, lam=0.0):
 def test_exact_cases():
     donors = np.array([[100, 100], [110, 100], [100, 110]], dtype=float)
     treated = np.array([100, 107.5, 102.5])
-    Q = q_of(treated[:, None] - donors)
-    w = scm.simplex_qp(Q)
+    D = treated[:, None] - donors
+    Q = q_of(D)
+    w = simplex_weights(D)
     assert list(w) == pytest.approx([0.75, 0.25]) and float(w @ Q @ w) == pytest.approx(0, abs=1e-9)
-    Q2 = q_of(treated[:, None] - donors, 100.0)
-    w2 = scm.simplex_qp(Q2)
+    Q2 = q_of(D, 100.0)
+    w2 = simplex_weights(D, 100.0)
     assert list(w2) == pytest.approx([0.625, 0.375]) and float(w2 @ Q2 @ w2) == pytest.approx(56.25)
-    Q3 = q_of(np.array([100, 120, 90.0])[:, None] - donors)
-    w3 = scm.simplex_qp(Q3)
+    D3 = np.array([100, 120, 90.0])[:, None] - donors
+    Q3 = q_of(D3)
+    w3 = simplex_weights(D3)
     assert list(w3) == pytest.approx([1.0, 0.0]) and float(w3 @ Q3 @ w3) == pytest.approx(200)
 
 
@@ -43,29 +47,41 @@ def brute(Q, steps=200):
     return best
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_solvers_reach_the_minimum(seed):
+@pytest.mark.parametrize("seed", range(12))
+def test_weights_reach_the_minimum(seed):
     rng = np.random.default_rng(seed)
     J = 3
     D = rng.normal(size=(int(rng.integers(2, 8)), J)) + rng.normal(size=J)
     lam = float(rng.choice([0.0, 1.0, 100.0]))
     Q = q_of(D, lam)
-    w1, w2 = scm.simplex_qp_enumerate(Q), scm.simplex_qp_active_set(Q)
-    for w in (w1, w2):
-        assert w.min() >= 0 and w.sum() == pytest.approx(1.0)
-        assert float(w @ Q @ w) <= brute(Q) + 1e-9
-        # KKT: the gradient is smallest, and equal, on the support
-        g = 2 * Q @ w
-        assert g.min() >= g[w > 1e-9].max() - 1e-6
-    assert float(w1 @ Q @ w1) == pytest.approx(float(w2 @ Q @ w2), abs=1e-8)
+    w = simplex_weights(D, lam)
+    assert w.min() >= 0 and w.sum() == pytest.approx(1.0)
+    assert float(w @ Q @ w) <= brute(Q) + 1e-9
+    # KKT: the gradient is smallest, and equal, on the support
+    g = 2 * Q @ w
+    assert g.min() >= g[w > 1e-9].max() - 1e-6
 
 
-def test_active_set_many_donors_and_collinear():
+def test_equal_minimisers_give_the_least_norm_in_any_order():
+    rng = np.random.default_rng(8)
+    assert simplex_weights(np.ones((3, 4))) == pytest.approx([0.25] * 4)
+    # donor 3 repeats donor 0: half the weight each is the smallest way to share it
+    D = np.array([[1.0, -1.0, 4.0, 1.0]])
+    w = simplex_weights(D)
+    best = min((np.array([a, b, c, 1 - a - b - c]) for a, b, c in itertools.product(np.arange(0, 1.0001, 0.02), repeat=3)
+                if a + b + c <= 1 and abs(a - b + 4 * c + 1 - a - b - c) < 1e-9), key=lambda x: x @ x)
+    assert w @ w <= best @ best + 1e-9 and D @ w == pytest.approx(0.0, abs=1e-9)
+    D = rng.normal(size=(3, 9))
+    order = rng.permutation(9)
+    assert simplex_weights(D[:, order]) == pytest.approx(simplex_weights(D)[order], abs=1e-8)
+
+
+def test_many_donors_and_collinear():
     rng = np.random.default_rng(1)
     D = rng.normal(size=(10, 15))
     D[:, 3] = D[:, 2]
     Q = q_of(D)
-    w = scm.simplex_qp_active_set(Q)
+    w = simplex_weights(D)
     g = 2 * Q @ w
     assert w.min() >= 0 and w.sum() == pytest.approx(1.0)
     assert g.min() >= g[w > 1e-9].max() - 1e-6
@@ -74,9 +90,9 @@ def test_active_set_many_donors_and_collinear():
 def test_weight_norm_shrinks_with_penalty():
     rng = np.random.default_rng(2)
     D = rng.normal(size=(12, 4))
-    norms = [np.linalg.norm(scm.simplex_qp(q_of(D, lam))) for lam in (0, 1, 10, 100, 1e4)]
+    norms = [np.linalg.norm(simplex_weights(D, lam)) for lam in (0, 1, 10, 100, 1e4)]
     assert all(a >= b - 1e-9 for a, b in zip(norms, norms[1:]))
-    assert scm.simplex_qp(q_of(D, 1e8)) == pytest.approx(np.full(4, 0.25), abs=1e-4)
+    assert simplex_weights(D, 1e8) == pytest.approx(np.full(4, 0.25), abs=1e-4)
 
 
 def quarters(n, start=dt.date(2010, 1, 1)):
@@ -119,3 +135,81 @@ def test_study_job_statuses_and_paths(spark):
     # study 6: the donor gap at 2010Q3 is filled by position before indexing
     g6 = out["grid"].where("study_id = 6 AND code = 'DN'").toPandas()
     assert g6["index"].notna().all()
+
+
+STUDY = ("study_id bigint, treated string, donors array<string>, treatment_date date, n_pre int, "
+         "l2 double, base_date date, start_date date, end_date date")
+
+
+@pytest.fixture(scope="module")
+def two_donors(spark):
+    """Index series of 100 on the first date: the treated unit gains 10 over its donors after treatment."""
+    ts = quarters(6)
+    values = {"T": [100, 102, 104, 106, 118, 120], "A": [100, 101, 105, 105, 108, 109], "B": [100, 103, 103, 107, 108, 111]}
+    panel = spark.createDataFrame([(c, t, float(v)) for c, vs in values.items() for t, v in zip(ts, vs, strict=True)],
+                                  "code string, ts date, value double")
+    studies = [(n, "T", donors, ts[4], 4, 0.0, ts[0], ts[0], ts[-1])
+               for n, donors in enumerate([["A", "B"], ["B", "A", "A", "T"], ["A"]])]
+    studies = spark.createDataFrame(studies, STUDY)
+    grid = scm.study_grid(panel, studies).persist()
+    return grid, scm.study_status(studies, grid)
+
+
+def test_placebo_test_by_hand(two_donors):
+    fits = refits.placebo_fits(*two_donors)
+    rows = {(r.study_id, r.code): r for r in refits.placebo_test(fits).collect()}
+    assert set(rows) == {(n, c) for n in (0, 1) for c in "TAB"}  # one donor alone cannot be a placebo
+    # half of each donor is 100, 102, 104, 106: a perfect fit, which has no ratio
+    assert rows[0, "T"].pre_rmse == pytest.approx(0, abs=1e-9) and rows[0, "T"].ratio is None and rows[0, "T"].p_value is None
+    assert rows[0, "T"].post_rmse == pytest.approx(np.sqrt((10 ** 2 + 10 ** 2) / 2))
+    # A is fitted on B alone: gaps 0, -2, 2, -2 before and 0, -2 after
+    assert rows[0, "A"].pre_rmse == pytest.approx(np.sqrt(3)) and rows[0, "A"].post_rmse == pytest.approx(np.sqrt(2))
+    assert rows[0, "A"].role == "placebo" and rows[0, "A"].p_value == 1.0
+    for code in "TAB":  # the order of donors, copies and the treated code among them change nothing
+        assert [rows[0, code][c] for c in ("role", "pre_rmse", "ratio", "p_value")] == \
+            [rows[1, code][c] for c in ("role", "pre_rmse", "ratio", "p_value")]
+    gaps = refits.placebo_gaps(fits).where("study_id = 0 AND code = 'A'").orderBy("ts").collect()
+    assert [g.gap for g in gaps] == pytest.approx([0, -2, 2, -2, 0, -2])
+
+
+def test_sensitivity_by_hand(two_donors):
+    fits = refits.sensitivity_fits(*two_donors, windows=(2, 40), penalties=(0.0, 100.0))
+    rows = {(r.n_pre, r.l2, r.dropped): r for r in fits.where("study_id = 0").collect()}
+    assert set(rows) == set(itertools.product((2, 40), (0.0, 100.0), (None, "A", "B")))
+    assert rows[40, 0.0, None].n_pre_used == 4 and rows[2, 0.0, None].n_pre_used == 2
+    assert rows[40, 0.0, None].pre_rmse == 0.0 and rows[40, 0.0, None].post_mean_gap == pytest.approx(10)
+    # without A: gaps to B are 0, -1, 1, -1 before and 10, 9 after
+    assert rows[40, 0.0, "A"].pre_rmse == pytest.approx(np.sqrt(3 / 4)) and rows[40, 0.0, "A"].post_mean_gap == pytest.approx(9.5)
+    assert rows[2, 100.0, "A"].pre_rmse == pytest.approx(1.0)
+    weights = refits.sensitivity_weights(fits).where("study_id = 0 AND n_pre = 40 AND l2 = 0 AND dropped IS NULL").collect()
+    assert {w.donor: w.weight for w in weights} == pytest.approx({"A": 0.5, "B": 0.5})
+
+
+def test_donor_search_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(donor_search, "BLOCK_ROWS", 60)   # many blocks even for a small panel
+    monkeypatch.setattr(donor_search, "BLOCK_STUDIES", 2)
+    rng, ts = np.random.default_rng(5), quarters(16)
+    codes = [f"S{i:02d}" for i in range(30)]
+    values = {c: 100 + np.cumsum(rng.normal(size=16)) for c in codes}
+    values["S07"] = values["S06"].copy()     # a tie
+    values["S08"][3] = np.nan                # a gap inside the window
+    values["S09"][2] = np.nan                # a gap before the window, on the base date
+    values["S10"][:] = 0.0                   # no index
+    panel = spark.createDataFrame([(c, t, None if np.isnan(v) else float(v)) for c, vs in values.items()
+                                   for t, v in zip(ts, vs, strict=True)], "code string, ts date, value double")
+    meta = spark.createDataFrame([(c, "other" if c == "S11" else "gdp") for c in codes[:-1]], "code string, measure string")
+    rows = [(i, codes[i], ["S06", None, codes[i + 1]], ts[11], 8, 0.0, ts[2], ts[0], ts[-1]) for i in range(5)]
+    rows += [(9, "S12", None, ts[0], 8, 0.0, ts[2], ts[0], ts[-1]), (10, "S29", None, ts[11], 8, 0.0, ts[2], ts[0], ts[-1])]
+    got = donor_search.donor_search(panel, spark.createDataFrame(rows, STUDY), meta).collect()
+    expected = []
+    for n, treated, donors, *_ in rows[:5]:
+        index = {}
+        for c in codes[:-1]:
+            v = values[c].copy()
+            if c in (treated, "S08", "S10", "S11") and c != treated:
+                continue
+            v[2] = (v[1] + v[3]) / 2 if np.isnan(v[2]) else v[2]
+            index[c] = (v / v[2] * 100)[3:11]
+        near = sorted((np.sqrt(np.mean((index[treated] - x) ** 2)), c) for c, x in index.items() if c != treated)[:4]
+        expected += [(n, r + 1, c, pytest.approx(d), c in donors) for r, (d, c) in enumerate(near)]
+    assert sorted(map(tuple, got)) == expected
