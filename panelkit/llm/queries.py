@@ -16,22 +16,31 @@ from panelkit.llm import (
     language_id,
     lattice_lm,
     licences,
+    link_trust,
     minhash,
     neighbour_graph,
+    norm_buckets,
     packing,
     passages,
     permutation_index,
     token_cache,
     transducer,
+    whitening,
 )
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
 
 MAX_TOKENS = 1024
 
+# Host and path of each rule, and what it decides.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "pages": "page_id long, url string, html string",
+    "benchmark": "item_id long, text string",
 }
 
 
@@ -92,7 +101,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
-
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
@@ -125,3 +133,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of vectors whose cosine is 0.9 or more; one of each group is kept."""
     return neighbour_graph.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), run_dir(spark, "near-vectors"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used: by the URL rules, or else by the links between hosts."""
+    return link_trust.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, run_dir(spark, "url-verdicts"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, one row each, with how good the whitening is."""
+    rows, fit = whitening.whiten(read_table(spark, data_dir, "embeddings"), run_dir(spark, "whitened-vectors"))
+    explained = F.array(*map(F.lit, fit["explained"])).cast("array<double>")
+    return rows.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(fit["n"]).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("_at")).alias("explained"), F.lit(fit["identity_error"]).cast("double").alias("identity_error"))
+
+
+def lexical_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match every benchmark item best."""
+    return norm_buckets.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                                       run_dir(spark, "lexical-ranks"))
