@@ -10,7 +10,7 @@ allow or block, so a host with a few blocked pages is no bad host.  A host is bl
 if its distrust exceeds both ``threshold`` and its trust.
 
 Everything runs in DataFrame functions.  Links are counted per pair of hosts before
-any shuffle.  Each round moves only what is still on its way and is written to the shared
+any shuffle, and rules are matched without one.  Each round moves only what is still on its way and is written to the shared
 folder; rounds end when little is left.  Pages meet their host's verdict in one join.
 
 Defined results: a null URL or one without ``://`` has an empty host and path, fits no
@@ -49,25 +49,15 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def rules_by_host(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
-    """For every host the rules written for it or a domain above it, as ``rules(size, path, rule, verdict)``.
+def longest_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -> Column:
+    """The longest rule that fits, as ``(size, rule, verdict)``; null if none does.
 
     ``rules`` are pairs of rule and verdict, a list short enough to be written by hand.
     """
-    written = F.array(*(F.struct(F.lit(rule.partition("/")[0]).alias("domain"), F.lit("/" + rule.partition("/")[2]).alias("path"),
-                                 F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in rules))
-    table = hosts.sparkSession.range(1).select(F.inline(written))
-    labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fits = hosts.select("host", F.explode(above).alias("domain")).join(table, "domain")
-    return fits.groupBy("host").agg(
-        F.collect_list(F.struct(F.length("rule").alias("size"), "path", "rule", "verdict")).alias("rules"))
-
-
-def longest_rule(rules: Column, path: Column) -> Column:
-    """The longest of a host's rules whose path begins ``path``; null if none does."""
-    return F.array_max(F.filter(rules, lambda r: F.startswith(path, r["path"])))
+    written = F.array(*(F.struct(F.lit(len(rule)).alias("size"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"),
+                                 F.lit("." + rule.partition("/")[0]).alias("domain"), F.lit("/" + rule.partition("/")[2]).alias("path"))
+                        for rule, verdict in rules))
+    return F.array_max(F.filter(written, lambda r: F.endswith(F.concat(F.lit("."), host), r["domain"]) & F.startswith(path, r["path"])))
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -123,8 +113,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], work_dir: str
     host_links(pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))) \
         .write.parquet(f"{work_dir}/links")
     links = spark.read.parquet(f"{work_dir}/links")
-    fitting = rules_by_host(urls.select("host").distinct(), rules)
-    ruled = urls.join(fitting, "host", "left").withColumn("_rule", longest_rule(F.col("rules"), F.col("path")))
+    ruled = urls.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path")))
     shares = ruled.groupBy("host").agg(F.avg(F.col("_rule.verdict").eqNullSafe("allow").cast("double")).alias("trust"),
                                        F.avg(F.col("_rule.verdict").eqNullSafe("block").cast("double")).alias("distrust"))
     seeds = shares.unpivot("host", ["trust", "distrust"], "kind", "weight").where("weight > 0 and host <> ''")
