@@ -11,10 +11,14 @@ that a task meets more than once travels once, with all its places.  Each bucket
 sorts the windows of its strings and marks those found twice.  The marked ranges
 return to their documents.
 
+Buckets hold about the same amount of text however large the corpus is.  Phrases that very many
+texts share would still fill one bucket, so minimisers are counted first, and windows
+under a very common one are dealt by a second minimiser too.
+
 Defined results: a null or empty text has no words; documents shorter than a window
-lose nothing; rows that repeat an id count as documents of their own, but
-each loses what any of them loses; a null id loses nothing, though its windows count;
-an empty table gives an empty result.  Other columns may have any name but ``passages``.
+lose nothing; rows that repeat an id are documents of their own; a null id is an id like
+any other; an empty table gives an empty result.  Other columns may have any name but
+``passages``.
 """
 
 from __future__ import annotations
@@ -30,18 +34,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch
-from panelkit.llm.words import WordHashes, sequence_hashes, words_of
+from panelkit.llm.words import WordHashes, mixed, sequence_hashes, words_of
 from panelkit.session import ship_package
 
 USUAL_BYTES = 1 << 20    # hashed at once, in most calls
 GROUP_WORDS = 5          # words in a group; the least group hash of a window is its minimiser
-BUCKETS_PER_PARTITION = 8
+BUCKET_BYTES = 6 << 20   # text whose runs share a bucket, on average
+SLICE_BYTES = 1 << 20    # of a bucket's runs, hashed at once
 MOST_WORDS = 1_000_000   # words whose runs a task packs together
 
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 PACKED = "bucket int, runs binary"
-RANGES = "doc_id long, low long, high long"
+RANGES = "doc_id long, digest long, low long, high long"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,14 +59,60 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
-def runs_of(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, window after the last, and minimiser of each run in one document's words."""
+def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The minimiser of each window in one document's words."""
     group = min(GROUP_WORDS, window)
-    least = sliding_minimum(sequence_hashes(hashes, group), window - group + 1)
+    return sliding_minimum(sequence_hashes(hashes, group), window - group + 1)
+
+
+def runs_of(hashes: np.ndarray, window: int, common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, window after the last, and key of each run in one document's words.
+
+    The key is the minimiser; for those in ``common`` (sorted) it also depends on a second one.
+    """
+    least = _minimisers(hashes, window)
+    if len(common):
+        crowded = common[np.minimum(np.searchsorted(common, least), len(common) - 1)] == least
+        if crowded.any():
+            second = _minimisers(mixed(~hashes), window)
+            least = np.where(crowded, mixed(least) + second, least)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     return starts, np.append(starts[1:], len(least)), least[starts]
 
 
+def common_minimisers(texts: DataFrame, window: int, most: int, parts: int) -> np.ndarray:
+    """Every minimiser over more than ``2 * most`` windows of ``texts``, and perhaps some over ``most``.
+
+    Each of the ``parts`` tasks reports those with more than its share of ``most``, so what goes
+    unreported is less than ``most`` in all.
+    """
+    def count(batches):
+        known, keys, times, held = WordHashes(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+
+        def merged():
+            unique, at = np.unique(np.concatenate(keys), return_inverse=True)
+            return unique, np.bincount(at, np.concatenate(times), len(unique)).astype(np.int64)
+
+        for rows in batches:
+            for text in rows["text"].to_pylist():
+                words = words_of(text)
+                if len(words) >= window:
+                    starts, ends, least = runs_of(known.of(words), window)
+                    keys.append(least)
+                    times.append(ends - starts)
+                    held += len(least)
+            if held > MOST_WORDS:
+                total = merged()
+                keys, times, held = [total[0]], [total[1]], 0
+        unique, total = merged()
+        many = total * parts > most
+        yield batch(key=(LONG, unique[many].view(np.int64)), n=(LONG, total[many]))
+
+    found = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") > most).select("key").collect()
+    return np.sort(np.array([r.key for r in found], np.int64).view(np.uint64))
+
+
 def _pack(runs: dict[bytes, list], buckets: dict[bytes, int]) -> pa.RecordBatch:
     """One compressed string per bucket: its runs' texts, and the documents and places of each."""
     by_bucket: dict[int, list[bytes]] = {}
@@ -116,13 +167,28 @@ def repeated_windows(texts: bytes, times: np.ndarray, window: int) -> tuple[np.n
     by 128 bits of its bytes.
     """
     data = np.frombuffer(texts, np.uint8)
-    stops = np.flatnonzero((data == 32) | (data == 10))
-    ends = np.flatnonzero(data[stops] == 10) + 1
-    sizes = np.diff(ends, prepend=0) - window + 1
-    run = np.repeat(np.arange(len(ends)), sizes)
-    at = np.arange(len(run)) + (run * (window - 1))  # a run has window - 1 more words than windows
-    low, high = np.append(0, stops[:-1] + 1)[at], stops[at + window - 1]
-    first, second = _span_hashes(data, low, high, 1), _span_hashes(data, low, high, 2)
+    breaks = np.flatnonzero(data == 10) + 1
+    stops, ends, firsts, seconds, ats, runs = 0, [], [], [], [], []
+    edge = 0
+    while edge < len(data):
+        # whole runs of about SLICE_BYTES: hashing takes many times their size, the hashes little
+        to = int(breaks[min(np.searchsorted(breaks, edge + SLICE_BYTES), len(breaks) - 1)])
+        part = data[edge:to]
+        space = np.flatnonzero((part == 32) | (part == 10))
+        end = np.flatnonzero(part[space] == 10) + 1
+        sizes = np.diff(end, prepend=0) - window + 1
+        run = np.repeat(np.arange(len(end)), sizes)
+        at = np.arange(len(run)) + (run * (window - 1))  # a run has window - 1 more words than windows
+        low, high = np.append(0, space[:-1] + 1)[at], space[at + window - 1]
+        firsts.append(_span_hashes(part, low, high, 1))
+        seconds.append(_span_hashes(part, low, high, 2))
+        ats.append((at + stops).astype(np.int32))
+        runs.append((run + sum(map(len, ends))).astype(np.int32))
+        ends.append(end + stops)
+        stops += len(space)
+        edge = to
+    first, second, at, run, ends = map(np.concatenate, (firsts, seconds, ats, runs, ends))
+    del firsts, seconds, ats, runs
     order = np.argsort(first)
     a, b = first[order], second[order]
     same, other = a[1:] == a[:-1], b[1:] != b[:-1]
@@ -132,7 +198,7 @@ def repeated_windows(texts: bytes, times: np.ndarray, window: int) -> tuple[np.n
         same, other = a[1:] == a[:-1], b[1:] != b[:-1]
     new = np.append(True, ~same | other)
     total = np.add.reduceat(times[run[order]], np.flatnonzero(new))
-    found = np.zeros(len(stops), bool)
+    found = np.zeros(stops, bool)
     found[at[order]] = (total > 1)[np.cumsum(new) - 1]
     return found, ends
 
@@ -147,24 +213,31 @@ def _ranges(found: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarra
 
 
 def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, low, high)``: word ranges of ``texts(doc_id, text)`` under repeated windows."""
+    """``(doc_id, digest, low, high)``: word ranges under repeated windows.
+
+    ``texts`` holds ``(doc_id, digest, text)``; the digest, of 32 bits, tells rows with equal ids apart.
+    """
     spark = texts.sparkSession
-    n_buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.select(F.octet_length("text").alias("n"), F.spark_partition_id().alias("part")).groupBy("part").agg(F.sum("n").alias("n")) \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bytes"), F.count(F.lit(1)).alias("parts")).first()
+    n_buckets = max(size["bytes"] // BUCKET_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # a bucket holds about a million words; a minimiser over a quarter of that is common
+    common = common_minimisers(texts, window, BUCKET_BYTES // 24, max(size["parts"], 1))
 
     def pack(batches):
         known, runs, buckets, held = WordHashes(), {}, {}, 0
         for rows in batches:
-            for doc, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
+            for doc, digest, text in zip(rows["doc_id"].to_pylist(), rows["digest"].to_pylist(), rows["text"].to_pylist(), strict=True):
                 words = words_of(text)
                 if len(words) < window:
                     continue
-                starts, ends, keys = runs_of(known.of(words), window)
+                starts, ends, keys = runs_of(known.of(words), window, common)
                 for low, high, bucket in zip(starts.tolist(), ends.tolist(),
                                              (keys % np.uint64(n_buckets)).tolist(), strict=True):
                     run = b" ".join(words[low:high + window - 1])
                     if run not in runs:
                         runs[run], buckets[run] = [], bucket
-                    runs[run] += (-1 if doc is None else doc, low)
+                    runs[run] += (doc, digest - (1 << 31) << 32 | low)
                 held += len(words)
                 if held >= MOST_WORDS:
                     yield _pack(runs, buckets)
@@ -182,10 +255,9 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
         first = np.repeat((np.cumsum(times) - times)[run], each)
         nth = np.arange(len(first)) - np.repeat(np.cumsum(each) - each, each)
         place = places[first + nth]
-        out = {"doc_id": place[:, 0], "low": place[:, 1] + np.repeat(low, each),
-               "high": place[:, 1] + np.repeat(high, each)}
-        return pa.table(out).filter(pa.array(place[:, 0] >= 0)) if len(first) else pa.table(
-            {k: pa.array([], LONG) for k in out})
+        start = place[:, 1] & 0xFFFFFFFF
+        return pa.table({"doc_id": place[:, 0], "digest": (place[:, 1] >> 32) + (1 << 31),
+                         "low": start + np.repeat(low, each), "high": start + np.repeat(high, each)})
 
     return texts.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(count, RANGES)
 
@@ -218,8 +290,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = repeated_ranges(texts, window).groupBy("doc_id") \
+    text = F.col(text_col).cast("string")
+    key = (F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc_id"),
+           F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("digest"))
+    found = repeated_ranges(docs.select(*key, text.alias("text")), window).groupBy("doc_id", "digest") \
         .agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("ranges"))
 
     def cut(batches):
@@ -238,12 +312,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
             yield batch(others=(None, rows["others"]), text=(TEXT, kept), n_words=(LONG, n_words),
                         n_removed=(LONG, n_removed))
 
-    others = F.struct(*(F.col(c) for c in docs.columns if c != text_col), F.lit(0).alias("_")).alias("others")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), others)
-    joined = rows.join(found.hint("shuffle_hash"), "doc_id", "left") \
+    kept = [c for c in docs.columns if c != text_col]
+    others = F.struct(*(F.col(c).alias(f"c{i}") for i, c in enumerate(kept)), F.lit(0).alias("none")).alias("others")
+    joined = docs.select(*key, text.alias("text"), others).join(found, ["doc_id", "digest"], "left") \
         .select("others", "text", F.col("ranges.low").alias("lows"), F.col("ranges.high").alias("highs"))
     kinds = T.StructType([joined.schema["others"], T.StructField("text", T.StringType()),
                           T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     cleaned = joined.mapInArrow(cut, kinds)
-    return cleaned.select(*(F.col("text").alias(c) if c == text_col else F.col("others")[c].alias(c)
+    return cleaned.select(*(F.col("text").alias(c) if c == text_col else F.col("others")[f"c{kept.index(c)}"].alias(c)
                             for c in docs.columns), F.struct("n_words", "n_removed").alias("passages"))

@@ -100,8 +100,8 @@ def principal_components(spark, matrix: np.ndarray, most: int) -> tuple[np.ndarr
                     out.append((rank, root / 2 ** exact.BITS, vector.tolist()))
             yield pd.DataFrame(out, columns=["rank", "value", "vector"])
 
-    found = spark.range(1, min(most, d) + 1, 1, tasks) \
-        .mapInPandas(solve, "rank int, value double, vector array<double>").orderBy("rank").collect()
+    found = sorted(spark.range(1, min(most, d) + 1, 1, tasks)
+                   .mapInPandas(solve, "rank int, value double, vector array<double>").collect(), key=lambda r: r["rank"])
     return np.array([r.value for r in found]), np.array([r.vector for r in found]).reshape(len(found), d).T
 
 
