@@ -37,6 +37,8 @@ from panelkit.plans.tables import publish
 from panelkit.session import ship_package
 
 CHUNK_TOKENS = 1_000_000
+TOKEN_BYTES = 16          # of text that count as one token at least, so that long words do not fill a chunk
+LONG_BYTES = 8_000_000    # of long words read side by side
 ROUNDS = 3                # of expectation maximisation
 LONG_WORD = 64            # bytes; longer words are read side by side, whatever their lengths
 SEGMENT = 4096            # places of long words whose states are held at once
@@ -194,7 +196,7 @@ def _long_words(words: list[bytes], pieces: Pieces, log_p: np.ndarray):
     places = sorted((i for i, w in enumerate(words) if len(w) > LONG_WORD), key=lambda i: len(words[i]))
     while places:
         most = min(1.5 * len(words[places[0]]), 1_000_000)
-        n = max(1, sum(len(words[i]) <= most for i in places[:500]))
+        n = max(1, sum(len(words[i]) <= most for i in places[:min(500, int(LONG_BYTES / most))]))
         yield np.array(places[:n]), LongWords(pieces, [words[i] for i in places[:n]], log_p)
         places = places[n:]
 
@@ -220,10 +222,19 @@ def word_pieces(words: list[bytes], pieces: Pieces, log_p: np.ndarray) -> np.nda
     return counts
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers as four planes of bytes: the upper ones are nearly all zero and compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     def row(chunk, docs_in, learned, ends, tokens, words, counts):
         return batch(chunk=(LONG, [chunk]), docs=(pa.list_(LONG), [docs_in]), learned=(pa.list_(FLAG), [learned]),
-                     ends=(pa.list_(LONG), [ends]), tokens=(BYTES, [np.concatenate(tokens).astype(np.uint32).tobytes()]),
+                     ends=(pa.list_(LONG), [ends]), tokens=(BYTES, [_planes(np.concatenate(tokens))]),
                      words=(pa.list_(BYTES), [list(words)]), counts=(pa.list_(LONG), [counts.tolist()]))
 
     def read(batches):
@@ -240,7 +251,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 tokens.append(ids)
                 if learn:
                     seen.append(ids)
-                held += len(found) + 1
+                held += max(len(found) + 1, len(text or "") // TOKEN_BYTES)
                 ends.append((ends[-1] if ends else 0) + len(found))
                 if held >= CHUNK_TOKENS:
                     yield row(chunk, docs_in, learned, ends, tokens, words,
@@ -321,7 +332,7 @@ def score_texts(docs: DataFrame, may_learn: Column, definition: str, work_dir: s
         scale = np.log10(n_tokens + 0.5 * (n_types + 1))
         per_word = np.stack([n > 0, np.log10(n + 0.5) - scale, log10_p]) if len(n) else np.zeros((3, 0))
         for r in table.to_pylist():
-            tokens = np.frombuffer(r["tokens"], np.uint32)
+            tokens = _numbers(r["tokens"])
             ends_at = np.array(r["ends"])
             sizes = np.diff(ends_at, prepend=0)
             doc = np.repeat(np.arange(len(sizes)), sizes)

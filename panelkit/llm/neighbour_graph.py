@@ -18,8 +18,8 @@ blocks of bounded size, and its queries visit all of them.  Links are counted wh
 found and never sent as pairs: the vector that looks counts a link, and so does the one found
 if it does not look in the other's shard itself.
 
-Defined results: vectors that are null, zero, or hold null or non-finite components link with
-nothing and are kept; rows with a null id too, without a component; rows that repeat an id each
+Defined results: vectors that are null, zero, hold null or non-finite components or do not have the
+commonest length link with nothing and are kept; rows with a null id too, without a component; rows that repeat an id each
 keep their row; an empty table gives an empty result.  Only the columns named are read.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import DOUBLE, INT, LONG, batch
 from panelkit.llm.components import connected_components
-from panelkit.llm.permutation_index import directions, has_direction, matrix_of
+from panelkit.llm.permutation_index import directions, has_direction, matrix_of, of_common_length
 from panelkit.plans.tables import publish
 from panelkit.session import ship_package
 
@@ -48,7 +48,8 @@ CLOSE, FAR = 40, 8       # candidates for a vector's list
 DEGREE = 16
 SLACK = 1.2              # of the pruning rule
 BEAM = 8
-MOST_VISITED = 500_000   # pairs that a search looks at in one go
+MOST_VISITED = 200_000   # pairs that a search looks at in one go
+MOST_LINKS = 200_000     # links that one search is expected to find: many near copies take fewer queries
 AUDITED = 64
 LEAST_RECALL = 0.995
 
@@ -168,6 +169,14 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, le
     return ask, at
 
 
+def _together(queries: np.ndarray, vectors: np.ndarray, least: float) -> list[slice]:
+    """The queries in parts that find a bounded number of links each, judged by some of them."""
+    some = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+    each = max(1.0, float((some @ vectors.T >= least).sum(axis=1).mean()))
+    size = max(AUDITED, int(MOST_LINKS / each))
+    return [slice(at, at + size) for at in range(0, len(queries), size)]
+
+
 def _links(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links found by the graph, or by exact comparison if an audit shows that it misses some."""
     margin = least - 1e-9
@@ -199,7 +208,7 @@ def near_duplicate_vectors(vectors: DataFrame, work_dir: str, least: float = 0.9
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = rows.where(F.col("id").isNotNull() & has_direction("vector"))
+    usable = of_common_length(rows.where(F.col("id").isNotNull() & has_direction("vector")), "vector")
     classes = publish(usable.groupBy("vector").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
                       .select("first", "copies", "vector"), f"{work_dir}/classes")
     n = classes.count()
@@ -289,28 +298,31 @@ def _search_shards(classes: DataFrame, n: int, work_dir: str, least: float) -> D
         visits = table["visits"].combine_chunks()
         looks_in = pc.list_parent_indices(visits).to_numpy() * MOST_CENTRES + pc.list_flatten(visits).to_numpy()
         out = []
-        for at in range(0, len(asked), BLOCK):
-            some = asked.slice(at, BLOCK)
-            asked_ids, queries_in = some["id"].to_numpy(), directions(matrix_of(some["vector"]))
-            a, b = _links(vectors, lists, queries_in, least)
-            exact = np.concatenate([(queries_in[a[i:i + 100_000]] * vectors[b[i:i + 100_000]]).sum(axis=1)
-                                    for i in range(0, len(a), 100_000)] or [np.zeros(0)])
-            keep = (exact >= least) & (asked_ids[a] != ids[b])
-            a, b = a[keep], b[keep]
-            links = np.bincount(a, copies[b], len(asked_ids)).astype(np.int64)
-            # a vector that does not look in the other's shard has its link counted here
-            home = some["home"].to_numpy()[a]
-            away = np.flatnonzero(home != shard)
-            away = away[~np.isin(b[away] * MOST_CENTRES + home[away], looks_in)]
-            found_links = np.bincount(b[away], some["copies"].to_numpy()[a[away]], len(ids)).astype(np.int64)
-            m = len(asked_ids)
-            root = _least_reachable(m + len(ids), a, b + m, np.concatenate([asked_ids, ids]))
-            changed = np.flatnonzero((links > 0) | (root[:m] != asked_ids))
-            linked = np.flatnonzero((found_links > 0) | (root[m:] != ids))
-            out.append(pa.table({
-                "id": np.concatenate([asked_ids[changed], ids[linked]]),
-                "links": np.concatenate([links[changed], found_links[linked]]),
-                "root": np.concatenate([root[:m][changed], root[m:][linked]])}))
+        asked_in, asked_ids = directions(matrix_of(asked["vector"])), asked["id"].to_numpy()
+        homes, times = asked["home"].to_numpy(), asked["copies"].to_numpy()
+        for block in range(0, len(asked), BLOCK):
+            for part in _together(asked_in[block:block + BLOCK], vectors, least):
+                some = np.arange(len(asked))[block:block + BLOCK][part]
+                queries_in, query_ids = asked_in[some], asked_ids[some]
+                a, b = _links(vectors, lists, queries_in, least)
+                exact = np.concatenate([(queries_in[a[i:i + 100_000]] * vectors[b[i:i + 100_000]]).sum(axis=1)
+                                        for i in range(0, len(a), 100_000)] or [np.zeros(0)])
+                keep = (exact >= least) & (query_ids[a] != ids[b])
+                a, b = a[keep], b[keep]
+                links = np.bincount(a, copies[b], len(some)).astype(np.int64)
+                # a vector that does not look in the other's shard has its link counted here
+                home = homes[some][a]
+                away = np.flatnonzero(home != shard)
+                away = away[~np.isin(b[away] * MOST_CENTRES + home[away], looks_in)]
+                found_links = np.bincount(b[away], times[some][a[away]], len(ids)).astype(np.int64)
+                m = len(some)
+                root = _least_reachable(m + len(ids), a, b + m, np.concatenate([query_ids, ids]))
+                changed = np.flatnonzero((links > 0) | (root[:m] != query_ids))
+                linked = np.flatnonzero((found_links > 0) | (root[m:] != ids))
+                out.append(pa.table({
+                    "id": np.concatenate([query_ids[changed], ids[linked]]),
+                    "links": np.concatenate([links[changed], found_links[linked]]),
+                    "root": np.concatenate([root[:m][changed], root[m:][linked]])}))
         return pa.concat_tables(out)
 
     keys = ("shard", "block", "part")

@@ -8,12 +8,12 @@ among its nearest, and at which position.  A query adds up the files of its own
 pivots, the best-ranked share of the block is compared exactly, and the best of
 all blocks are merged.
 
-Queries meet vectors block by block, both of bounded size.  With the default
-parameters over 95 % of the true neighbours are found among unstructured
-64-dimensional vectors, where a search is hardest.
+Queries meet vectors block by block, both of bounded size.  The share is measured: in every
+block it is wide enough for the true neighbours of some of the queries, so recall holds in
+many dimensions and without any structure too.
 
-Defined results: vectors that are null, zero, or hold null or non-finite components take
-no part, nor do null ids; rows that repeat an id are one candidate each but never their own
+Defined results: vectors that are null, zero, hold null or non-finite components or do not have
+the commonest length take no part, nor do null ids; rows that repeat an id are one candidate each but never their own
 neighbours; equal scores go by the smaller id; an empty table gives an empty result.  Only the
 columns named are read.
 """
@@ -32,6 +32,8 @@ PIVOTS = 256             # the vectors with the least hashed ids
 NEAREST_PIVOTS = 96      # posted for every vector
 RERANKED = 0.1           # share of a block that is compared exactly
 LEAST_RERANKED = 200
+CHECKED = 16             # queries of a block that are also compared with all of it
+AIMED_RECALL, WIDER = 0.97, 1.2   # the share grows until it holds this many of their neighbours, and some more
 BLOCK, QUERY_BLOCK = 8192, 4096
 
 FOUND = "query_id long, vec_id long, score double"
@@ -40,7 +42,13 @@ FOUND = "query_id long, vec_id long, score double"
 def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(id, vector)`` of the rows whose vector has a direction."""
     named = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    return named.where(F.col("id").isNotNull() & has_direction("vector"))
+    return of_common_length(named.where(F.col("id").isNotNull() & has_direction("vector")), "vector")
+
+
+def of_common_length(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose array ``name`` has the length that most have, the smaller on a tie."""
+    common = rows.groupBy(F.size(name).alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return rows.where(F.size(name) == (common["length"] if common else 0))
 
 
 def has_direction(name: str) -> Column:
@@ -95,8 +103,17 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
     nearest = min(NEAREST_PIVOTS, len(pivots))
     files = PivotFiles(pivot_positions(vectors, pivots, nearest), len(pivots))
     most = max(LEAST_RERANKED, int(RERANKED * len(ids)))
+    orders = pivot_positions(queries, pivots, nearest)
+    # how far down the footrule order the true neighbours of some queries lie
+    places = []
+    for i in np.unique(np.linspace(0, len(queries) - 1, CHECKED).astype(int)):
+        near = np.where(ids == query_ids[i], -2.0, vectors @ queries[i])
+        distance = files.footrule(orders[i])
+        true = distance[np.argpartition(-near, min(k, len(ids)) - 1)[:k]]
+        places += np.searchsorted(np.sort(distance), true, side="right").tolist()
+    most = max(most, int(WIDER * np.quantile(places, AIMED_RECALL)))
     out: tuple[list, list, list] = ([], [], [])
-    for query_id, query, order in zip(query_ids.tolist(), queries, pivot_positions(queries, pivots, nearest), strict=True):
+    for query_id, query, order in zip(query_ids.tolist(), queries, orders, strict=True):
         distance = files.footrule(order)
         some = np.flatnonzero(distance <= np.partition(distance, most - 1)[most - 1]) if most < len(ids) \
             else np.arange(len(ids))

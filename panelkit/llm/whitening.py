@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm import exact_spectrum as exact
+from panelkit.llm.permutation_index import of_common_length
 from panelkit.session import kernel_partitions, ship_package
 
 AT_ONCE = 1024     # vectors multiplied at once: sums of as many products of 26-bit numbers fit 64 bits
@@ -40,8 +41,7 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int)
     fine = F.forall(F.col(vector_col), lambda c: F.coalesce(F.abs(c.cast("double")) < float(2 ** (2 * HALF) // scale), F.lit(False)))
     rows = vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & fine) \
         .select(F.col(id_col).cast("long").alias("id"), entries.alias("x"))
-    common = rows.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("x") == (common["length"] if common else 0))
+    return of_common_length(rows, "x")
 
 
 def _products(x: np.ndarray) -> np.ndarray:

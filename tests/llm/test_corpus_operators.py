@@ -236,6 +236,29 @@ def test_nearest_vectors_recall(vectors):
     assert hits >= 0.9 * 150
 
 
+@pytest.mark.parametrize("size", [64, 256])
+def test_recall_holds_in_many_dimensions(spark, size):
+    some = np.random.default_rng(size).normal(size=(4000, size))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)] + [(5000, [1.0])], "vec_id long, embedding array<double>")
+    rows = permutation_index.search(table, F.col("id") % 50 == 0).collect()
+    known = some / np.linalg.norm(some, axis=1)[:, None]
+    true = {(q, int(i)) for q in range(0, 4000, 50) for i in np.argsort(-(known @ known[q]))[1:6]}
+    assert len(rows) == len(true) == 400
+    assert len({(r["query_id"], r["vec_id"]) for r in rows} & true) >= 0.9 * len(true)
+
+
+def test_many_near_copies_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "MOST_LINKS", 5000)
+    rng = np.random.default_rng(6)
+    some = np.concatenate([1 + 0.1 * rng.normal(size=(400, 8)), rng.normal(size=(300, 8))])
+    known = some / np.linalg.norm(some, axis=1)[:, None]
+    linked = known @ known.T >= 0.9
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)] + [(900, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    rows = {r["vec_id"]: r for r in neighbour_graph.near_duplicate_vectors(table, run_dir(spark, "test-copies")).collect()}
+    assert [rows[i]["n_links"] for i in range(700)] == linked.sum(axis=1).tolist() and rows[900]["n_links"] == 0
+
+
 def test_near_vectors_equal_brute_force(spark, vectors):
     known, table = vectors
     linked = known @ known.T >= 0.9
