@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document of each group whose five-word shingles agree to 80 % or more."""
     groups = minhash.near_duplicates(docs, run_dir(spark, "pipeline-near"), words=5, percent=80)
     dropped = groups.where("not kept").select("doc_id")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
