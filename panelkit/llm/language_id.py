@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import DOUBLE, FLAG, LONG, TEXT, batch
+from panelkit.llm.batches import DOUBLE, FLAG, LONG, TEXT, batch, in_parts
 from panelkit.session import ship_package
 
 UNKNOWN = "und"
@@ -35,7 +35,7 @@ SAMPLE_PER_LANGUAGE = 600
 HASHED, SIZE = 1 << 15, 16
 GROUPS = (2, 3, 4)       # characters in a subword
 EPOCHS, RATE, SNIPPET = 6, 0.5, 12
-MAX_CACHED = 300_000
+MAX_CACHED = 200_000
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -187,7 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
     def identify(batches):
         predict = _predictor(model)
-        for rows in batches:
+        for rows in in_parts(batches):
             names, scores, rejected = zip(*map(predict, rows["text"].to_pylist()), strict=True) if len(rows) else ((),) * 3
             yield batch(doc_id=(LONG, rows["id"]), lang_pred=(TEXT, names), score=(DOUBLE, scores),
                         rejected=(FLAG, rejected))
@@ -210,7 +210,7 @@ def accepted(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         def keeps(text: str | None) -> bool:
             return bool(text and _LETTER.search(text)) if model is None else not predict(text)[2]
 
-        for rows in batches:
+        for rows in in_parts(batches):
             yield rows.filter(pa.array(list(map(keeps, rows.column(at).to_pylist())), FLAG))
 
     return docs.mapInArrow(keep, docs.schema)

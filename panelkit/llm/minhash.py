@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import BYTES, FLAG, LONG, batch
+from panelkit.llm.batches import BYTES, FLAG, LONG, batch, in_parts
 from panelkit.llm.components import connected_components
 from panelkit.llm.words import WordHashes, mixed, sequence_hashes
 from panelkit.plans.tables import publish
@@ -79,7 +79,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches):
         known, band_no = WordHashes(), np.arange(BANDS, dtype=np.uint64)
-        for rows in batches:
+        for rows in in_parts(batches):
             n, same, sketches, bands = [], [], bytearray(), bytearray()
             for text in rows["text"].to_pylist():
                 shingles = shingle_hashes(known.of(lower_words(text)), words)
@@ -132,7 +132,7 @@ def similar_sets(left: str, right: str, words: int, percent: int) -> bool:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     def confirm(batches):
-        for rows in batches:
+        for rows in in_parts(batches):
             good = [similar_sets(x, y, words, percent) for x, y in
                     zip(rows["text_a"].to_pylist(), rows["text_b"].to_pylist(), strict=True)]
             yield batch(a=(LONG, rows["a"]), b=(LONG, rows["b"]), linked=(FLAG, good))
@@ -166,7 +166,7 @@ def _unsettled(buckets: DataFrame, of: DataFrame) -> DataFrame:
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     def sets_of(batches):
         known = WordHashes()
-        for rows in batches:
+        for rows in in_parts(batches):
             sets = [shingle_hashes(known.of(lower_words(t)), words) for t in rows["text"].to_pylist()]
             yield batch(id=(LONG, rows["doc_id"]), n=(LONG, [len(x) for x in sets]), shingles=(BYTES, [x.tobytes() for x in sets]))
 

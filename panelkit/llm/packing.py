@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import BYTES, INT, LONG, batch
+from panelkit.llm.batches import BYTES, INT, LONG, batch, in_parts
 from panelkit.llm.word_bpe import ChunkEncoder, WordBpe
 from panelkit.session import ship_package
 
@@ -61,7 +61,7 @@ def encode_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     def encode(batches):
         encoder, seen = _encoder(definition), [0] * (capacity + 1)
         block, end, step = TaskContext.get().partitionId(), array("I", [end_id]).tobytes(), 4 * capacity
-        for docs_in in batches:
+        for docs_in in in_parts(batches):
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in docs_in.columns), strict=True):
                 ids = b"".join(encoder.values_of(text)) + end

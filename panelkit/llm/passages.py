@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch
+from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch, in_parts
 from panelkit.llm.words import WordHashes, mixed, sequence_hashes, words_of
 from panelkit.session import ship_package
 
@@ -93,7 +93,7 @@ def common_minimisers(texts: DataFrame, window: int, most: int, parts: int) -> n
             unique, at = np.unique(np.concatenate(keys), return_inverse=True)
             return unique, np.bincount(at, np.concatenate(times), len(unique)).astype(np.int64)
 
-        for rows in batches:
+        for rows in in_parts(batches):
             for text in rows["text"].to_pylist():
                 words = words_of(text)
                 if len(words) >= window:
@@ -226,7 +226,7 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
 
     def pack(batches):
         known, runs, buckets, held = WordHashes(), {}, {}, 0
-        for rows in batches:
+        for rows in in_parts(batches):
             for doc, digest, text in zip(rows["doc_id"].to_pylist(), rows["digest"].to_pylist(), rows["text"].to_pylist(), strict=True):
                 words = words_of(text)
                 if len(words) < window:
@@ -297,7 +297,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         .agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("ranges"))
 
     def cut(batches):
-        for rows in batches:
+        for rows in in_parts(batches):
             kept, n_words, n_removed = [], [], []
             lows, highs = rows["lows"].to_pylist(), rows["highs"].to_pylist()
             for text, low, high in zip(rows["text"].to_pylist(), lows, highs, strict=True):
