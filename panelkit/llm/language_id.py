@@ -18,12 +18,12 @@ rows each keep their row.  Only the columns named are read.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ GROUPS = (2, 3, 4)       # characters in a subword
 EPOCHS, RATE, SNIPPET = 6, 0.5, 12
 MAX_CACHED = 200_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")   # Python's own \w counts signs such as a half, too
 
 
 def subwords(word: str) -> list[int]:

@@ -134,7 +134,7 @@ def test_languages_are_learned_and_texts_without_letters_rejected(spark):
     parts = {"aa": ["the", "ing", "er"], "bb": ["que", "ção", "os"]}
     rows = [(i, " ".join("".join(rng.choices(parts[x], k=2)) for _ in range(9)), x)
             for i, x in enumerate(["aa", "bb"] * 60)]
-    table = spark.createDataFrame([*rows, (500, None, "aa"), (501, "12 ...", None), (502, "", "bb")],
+    table = spark.createDataFrame([*rows, (500, None, "aa"), (501, "12 ... \u00bd \u00b2 \u2460", None), (502, "", "bb")],
                                   "doc_id long, text string, lang string")
     model = language_id.train(*language_id.labelled_sample(table, F.col("doc_id") % 2 < 2))
     found = {r["doc_id"]: r for r in language_id.identify_languages(table, model).collect()}
