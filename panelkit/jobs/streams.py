@@ -14,8 +14,8 @@ PANEL_COLUMNS = ["code", "ts", "value", "fetch_id", "fetched_at", "n_fetches"]
 
 
 def _landed(data_dir: str, name: str) -> str:
-    """Where a stream reads a table; only as a pattern may the path be a single file as well as a folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """Where a stream reads a table: a pattern for this one name, as only a pattern may stand for a file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _stored_panel(spark: SparkSession, store: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -33,3 +33,10 @@ def publish_all(tables: dict[str, DataFrame], out_dir: str,
         futures = {name: pool.submit(publish, df, f"{out_dir}/{name}")
                    for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of all files that match ``pattern``, sorted, each once."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted({file.getPath().getParent().toString() for file in files})

@@ -1,42 +1,25 @@
 """Incremental maintenance of the stored current panel.
 
-The store is a folder with three parts:
+Every run merges newly landed observations into the stored panel and writes the
+result as a new version, a folder ``run-<run>-<attempt>`` with three tables:
 
-``panel/<run>/bucket=<b>/``  the panel rows of code bucket ``b`` as rewritten by
-                             a run (only the buckets that run touched)
-``seen/<run>-L<level>/``     ``(code, ts, fetch_id)`` keys first seen in a run
-                             (level 0) or merged from earlier seen folders, from
-                             which ``n_fetches`` stays exact across runs
-``commits/<run>/``           one small record per committed run: its id, the
-                             ``loaded_at`` high-water mark, the number of buckets,
-                             the panel folder of every non-empty bucket, and every
-                             seen-key folder current after the run, oldest first
+``landed``  the run's rows, one per ``(code, ts, fetch_id)``, without those of failed fetches
+``panel``   the current panel after the run
+``mark``    one row with the time up to which the run read, written last
 
-Codes are hashed into a fixed number of buckets.  A run reads, joins and
-rewrites only the buckets holding codes of its batch; every other bucket keeps
-the folder an earlier run wrote, and the commit record lists the current
-folder of each bucket.  A run that touches a few series therefore costs in
-proportion to those series, not to the whole panel, which matters for a stream
-whose micro-batches each merge a small slice.
+A version counts once its mark is there.  A run stopped half-way thus leaves nothing
+visible, and running it again starts from the last whole version.  The same merge
+serves micro-batches of a stream, with the batch id as the run id.
 
-Seen keys are read only for the batch's range of fetch ids, a filter Parquet
-statistics apply to the files, so a batch of new fetches skips the keys of old
-ones; a semi join on the batch's fetch ids keeps the check exact whatever the
-ids.  Each run adds one seen folder of level 0; whenever the newest
-``compact_at`` folders share a level, they are merged into one folder a level
-up.  The folders a run lists thus grow with the logarithm of the number of
-runs, and a key is rewritten once per level.
+``n_fetches`` stays exact because a run counts only keys that no earlier run has
+landed.  Observations may land before the row of their fetch does: they wait in
+``landed`` without a ``fetched_at``, and every later run tries them again.
 
-A run writes its bucket folders and seen keys to new folders named with a
-fresh attempt id and then writes its commit record.  Readers only follow
-commit records, so a run stopped half-way leaves nothing visible; running it
-again redoes it from the last commit, and re-running a committed run consumes
-nothing new.  The same merge serves micro-batches of a stream, with the batch
-id as the run id.
+Ranking is by ``fetched_at``, then ``loaded_at``, then ``fetch_id``, so the result does
+not depend on the order or grouping in which rows arrive.
 
-Ranking is by ``fetched_at``, then ``loaded_at``, then ``fetch_id``, so the
-result does not depend on the order or grouping in which rows arrive: a late
-row never replaces a later-ranked one.
+Readers need the panel of the last version and the landed keys of all; older panels
+may be deleted at any time.
 """
 
 from __future__ import annotations
@@ -44,213 +27,87 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelkit.operators.curate import clean_value, ok_fetches
+from panelkit.operators.curate import clean_value
+from panelkit.plans.tables import folders_with
 
-STORE_COLUMNS = ["code", "ts", "value", "fetch_id", "fetched_at", "loaded_at", "n_fetches"]
-STORE_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()), T.StructField("ts", T.DateType()),
-    T.StructField("value", T.DoubleType()), T.StructField("fetch_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("n_fetches", T.IntegerType()),
-])
-SEEN_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()), T.StructField("ts", T.DateType()),
-    T.StructField("fetch_id", T.LongType()),
-])
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("run", T.LongType()), T.StructField("hwm", T.TimestampNTZType()),
-    T.StructField("buckets", T.IntegerType()),
-    T.StructField("panel", T.ArrayType(T.StringType())),
-    T.StructField("seen", T.ArrayType(T.StringType())),
-])
+KEY = ["code", "ts", "fetch_id"]
+RANKED = ["fetched_at", "loaded_at", "fetch_id", "value"]
 
-# Buckets of a new store.  Size it so that one bucket of the panel is a few
-# hundred megabytes: a bucket is rewritten by one task when its codes change.
-DEFAULT_BUCKETS = 64
 
-# Seen-key folders of one level merged into one folder of the next level.
-SEEN_COMPACT_AT = 8
-
-
-def bucket_of(code: str | Column, buckets: int) -> Column:
-    """The store bucket of a code: a stable hash of the code modulo ``buckets``."""
-    c = F.col(code) if isinstance(code, str) else code
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """The ``bucket=<b>`` folders a partitioned write left under ``path``."""
-    jvm_path, fs = _fs(spark, path)
-    if not fs.exists(jvm_path):
-        return {}
-    out = {}
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("bucket="):
-            out[int(name.split("=", 1)[1])] = f"{path}/{name}"
-    return out
-
-
-def _commits(spark: SparkSession, store: str) -> list:
-    """Committed run records (one small row per run), oldest first."""
-    path = f"{store}/commits"
-    jvm_path, fs = _fs(spark, path)
-    if not fs.exists(jvm_path):
-        return []
-    rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-            .json(path).collect())
-    return sorted(rows, key=lambda r: r["run"])
-
-
-def last_commit(spark: SparkSession, store: str):
-    commits = _commits(spark, store)
-    return commits[-1] if commits else None
-
-
-def _bucket(folder: str) -> int:
-    return int(folder.rsplit("bucket=", 1)[1])
-
-
-def _read_folders(spark: SparkSession, schema: T.StructType, folders: list[str]) -> DataFrame:
-    """Folders read as one table (bucket folders are leaves: no partition discovery)."""
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _read_panel(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return _read_folders(spark, STORE_SCHEMA, folders)
+def versions(spark: SparkSession, store: str) -> dict[int, str]:
+    """Run id -> folder of every whole version, oldest first."""
+    marked = folders_with(spark, f"{store}/run-*/mark/part-*")
+    found = {int(f.rsplit("/run-", 1)[1].split("-")[0]): f.removesuffix("/mark") for f in marked}
+    return dict(sorted(found.items()))
 
 
 def stored_panel(spark: SparkSession, store: str) -> DataFrame | None:
-    """The panel as of the last committed run (None before the first one)."""
-    c = last_commit(spark, store)
-    return _read_panel(spark, list(c["panel"])) if c else None
-
-
-def _level(folder: str) -> int:
-    return int(folder.rsplit("-L", 1)[1])
-
+    """The panel as of the last whole version (None before the first one)."""
+    done = versions(spark, store)
+    return spark.read.parquet(f"{done[max(done)]}/panel") if done else None
 
-def _write_seen(keys: DataFrame, path: str) -> None:
-    # Sorted within each file so that row groups cover narrow fetch id ranges.
-    keys.sortWithinPartitions("fetch_id").write.mode("errorifexists").parquet(path)
 
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: DataFrame, run: int,
+                until: dt.datetime | None = None) -> bool:
+    """Merge landed observation rows ``batch`` into the stored panel as run ``run``.
 
-def _compact_seen(spark: SparkSession, folders: list[str], attempt: str, store: str,
-                  compact_at: int) -> list[str]:
-    """Merge the newest ``compact_at`` seen folders while they share a level."""
-    folders = list(folders)
-    while len(folders) >= compact_at and len({_level(f) for f in folders[-compact_at:]}) == 1:
-        level = _level(folders[-1]) + 1
-        path = f"{store}/seen/{attempt}-L{level}"
-        _write_seen(_read_folders(spark, SEEN_SCHEMA, folders[-compact_at:]), path)
-        folders[-compact_at:] = [path]
-    return folders
-
-
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: DataFrame,
-                run: int, hwm: dt.datetime | None, commits: list | None = None,
-                buckets: int = DEFAULT_BUCKETS, compact_at: int = SEEN_COMPACT_AT) -> bool:
-    """Merge landed observation rows ``batch`` into the store as run ``run``.
-
-    Returns False (and changes nothing) when the run is already committed.
-    Rows of unknown or failed fetches are skipped and NaN becomes null.
-    ``commits`` is the store's commit list when the caller has just read it.
-    ``buckets`` applies to a new store; an existing store keeps its own.
-    ``compact_at`` seen-key folders of one level are merged into one.
+    Returns False (and changes nothing) when the run has been merged before.
+    Rows of failed fetches are skipped and NaN becomes null.  ``until`` is the time up to
+    which the batch was read; without it, the latest ``loaded_at`` found.
     """
-    commits = _commits(spark, store) if commits is None else commits
-    if run in {c["run"] for c in commits}:
+    done = versions(spark, store)
+    if run in done:
         return False
-    last = commits[-1] if commits else None
-    n_buckets = last["buckets"] if last else buckets
-    attempt = f"run-{run:08d}-{uuid.uuid4().hex[:8]}"
-
-    # The buckets this batch can change and their fetch id ranges: at most
-    # n_buckets small rows.  A null code hashes to a bucket like any other.
-    spans = (batch.groupBy(bucket_of("code", n_buckets).alias("b"))
-             .agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).collect())
-    touched = sorted(r["b"] for r in spans)
-    ids = [v for r in spans for v in (r["lo"], r["hi"]) if v is not None]
-    rows = (batch.select("fetch_id", "code", "ts", clean_value("value").alias("value"), "loaded_at")
-            .join(ok_fetches(fetches), "fetch_id"))
-    keys = rows.select("code", "ts", "fetch_id").distinct()
-    wanted = set(touched)
-    seen_before = list(last["seen"]) if last else []
-    if seen_before and ids:
-        # Keys of earlier runs, pruned to the fetches of this batch before the anti join.
-        seen = (_read_folders(spark, SEEN_SCHEMA, seen_before)
-                .where(F.col("fetch_id").between(min(ids), max(ids))))
-        seen = seen.join(keys.select("fetch_id").distinct(), "fetch_id", "left_semi")
-        keys = keys.join(seen, ["code", "ts", "fetch_id"], "left_anti")
-    seen_path = f"{store}/seen/{attempt}-L0"
-    _write_seen(keys, seen_path)
-    new_keys = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-    added = new_keys.groupBy("code", "ts").agg(F.count(F.lit(1)).alias("_added"))
-    cand = rows.groupBy("code", "ts").agg(
-        F.max(F.struct("fetched_at", "loaded_at", "fetch_id", "value")).alias("_w"))
-    cand = cand.join(added, ["code", "ts"], "left")
-
-    previous = {_bucket(p): p for p in (last["panel"] if last else [])}
-    old = _read_panel(spark, [previous[b] for b in touched if b in previous])
-    prev = old.select("code", "ts", F.struct("fetched_at", "loaded_at", "fetch_id", "value")
-                      .alias("_p"), F.col("n_fetches").alias("_n"))
-    j = prev.join(cand, ["code", "ts"], "full_outer")
-    merged = j.select("code", "ts",
-                      F.greatest(F.col("_p"), F.col("_w")).alias("_w"),
-                      (F.coalesce("_n", F.lit(0)) + F.coalesce("_added", F.lit(0)))
-                      .alias("n_fetches"))
-    out = merged.select("code", "ts", F.col("_w.value").alias("value"),
-                        F.col("_w.fetch_id").alias("fetch_id"),
-                        F.col("_w.fetched_at").alias("fetched_at"),
-                        F.col("_w.loaded_at").alias("loaded_at"),
-                        F.col("n_fetches").cast("int").alias("n_fetches"),
-                        bucket_of("code", n_buckets).alias("bucket"))
-    panel_path = f"{store}/panel/{attempt}"
-    # One task per bucket writes one file per bucket folder.
-    (out.repartition(max(len(touched), 1), "bucket")
-     .write.mode("errorifexists").partitionBy("bucket").parquet(panel_path))
-    current = {b: p for b, p in previous.items() if b not in wanted}
-    current.update(_bucket_folders(spark, panel_path))
-    seen_now = _compact_seen(spark, seen_before + [seen_path], attempt, store, compact_at)
-    record = spark.createDataFrame(
-        [(run, hwm, n_buckets, [current[b] for b in sorted(current)], seen_now)],
-        COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{store}/commits/{attempt}")
+    version = f"{store}/run-{run:08d}-{uuid.uuid4().hex[:8]}"
+    rows = batch.select(*KEY, clean_value("value").alias("value"), "loaded_at")
+    if done:
+        last = spark.read.parquet(f"{done[max(done)]}/landed")
+        rows = rows.unionByName(last.where("fetched_at is null").select(rows.columns))
+    (rows.join(fetches.select("fetch_id", "fetched_at", "status"), "fetch_id", "left")
+     .where("status is null or status = 'ok'")
+     .groupBy(*KEY, "fetched_at")
+     .agg(F.max("loaded_at").alias("loaded_at"), F.max_by("value", "loaded_at").alias("value"))
+     .write.parquet(f"{version}/landed"))
+    landed = spark.read.parquet(f"{version}/landed")
+
+    ranked = landed.where("fetched_at is not null")
+    added = ranked.select(KEY)
+    if done:
+        earlier = spark.read.parquet(*(f"{folder}/landed" for folder in done.values()))
+        added = added.join(earlier.where("fetched_at is not null"), KEY, "left_anti")
+    best = F.struct(*RANKED).alias("best")
+    parts = (ranked.select("code", "ts", best, F.lit(0).alias("n"))
+             .unionByName(added.select("code", "ts", F.lit(1).alias("n")), allowMissingColumns=True))
+    if done:
+        panel = spark.read.parquet(f"{done[max(done)]}/panel")
+        parts = parts.unionByName(panel.select("code", "ts", best, F.col("n_fetches").alias("n")))
+    (parts.groupBy("code", "ts")
+     .agg(F.max("best").alias("best"), F.sum("n").cast("int").alias("n_fetches"))
+     .select("code", "ts", *(F.col(f"best.{c}").alias(c) for c in RANKED), "n_fetches")
+     .write.parquet(f"{version}/panel"))
+
+    until_found = F.lit(until).cast("timestamp_ntz") if until else F.max("loaded_at")
+    landed.agg(until_found.alias("until")).coalesce(1).write.parquet(f"{version}/mark")
     return True
 
 
 def upsert_run(spark: SparkSession, store: str, observations: DataFrame, fetches: DataFrame,
-               until: dt.datetime | None = None, buckets: int = DEFAULT_BUCKETS,
-               compact_at: int = SEEN_COMPACT_AT) -> bool:
-    """One run of the upsert job: merge observations landed after the last run.
+               until: dt.datetime | None = None) -> bool:
+    """One run of the upsert job: merge the observations landed since the last run.
 
     Rows at the last mark are read again, as more of them may have landed since; those
-    already merged are recognised by their keys.
-
-    Consumes rows with ``last hwm <= loaded_at <= until`` (``until`` open when
-    None, then the new high-water mark is the greatest ``loaded_at`` seen).
+    already merged are recognised by their keys.  With ``until``, later rows are left to
+    the next run.
     """
-    commits = _commits(spark, store)
-    c = commits[-1] if commits else None
-    hwm = c["hwm"] if c else None
-    run = (c["run"] + 1) if c else 0
+    done = versions(spark, store)
     batch = observations
-    if hwm is not None:
-        batch = batch.where(F.col("loaded_at") >= F.lit(hwm))
+    if done:
+        mark = spark.read.parquet(*(f"{folder}/mark" for folder in done.values())).agg(F.max("until")).first()[0]
+        if mark is not None:
+            batch = batch.where(F.col("loaded_at") >= F.lit(mark))
     if until is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(until))
-        new_hwm = until
-    else:
-        new_hwm = batch.agg(F.max("loaded_at")).first()[0] or hwm
-    return merge_batch(spark, store, batch, fetches, run, new_hwm, commits, buckets, compact_at)
+    return merge_batch(spark, store, batch, fetches, max(done, default=-1) + 1, until)

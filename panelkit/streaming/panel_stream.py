@@ -3,7 +3,7 @@
 ``stream_panel`` reads landed observation files as a stream and merges every
 micro-batch into the stored panel with :func:`panelkit.plans.upsert.merge_batch`,
 using the batch id as the run id.  Spark's checkpoint records which files each
-batch consumed, and a batch replayed after a failure finds its commit and is
+batch consumed, and a batch replayed after a failure finds its version and is
 skipped, so a restart from the checkpoint neither loses nor double counts.
 Late rows (landed days after their fetch) are simply merged: ranking by
 ``fetched_at``, ``loaded_at`` and ``fetch_id`` decides, not arrival order.
@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import upsert
 from panelkit.sources.landed import FETCHES, OBSERVATIONS
-from panelkit.plans.tables import publish
+from panelkit.plans.tables import folders_with, publish
+
+STATUS = ("code string, fetch_id bigint, fetched_at timestamp_ntz, status string, http_status int, "
+          "message string, n_requests bigint, n_errors bigint, last_ok_at timestamp_ntz")
 
 
 def start_panel_stream(spark: SparkSession, source_dir: str, fetches: DataFrame, store: str,
@@ -40,7 +43,7 @@ def start_panel_stream(spark: SparkSession, source_dir: str, fetches: DataFrame,
     stream = reader.parquet(source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_batch(batch.sparkSession, store, batch, fetches, batch_id, None)
+        upsert.merge_batch(batch.sparkSession, store, batch, fetches, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -80,9 +83,6 @@ def start_load_status_stream(spark: SparkSession, source_dir: str, store: str, c
 
 
 def latest_status(spark: SparkSession, store: str) -> DataFrame:
-    """The status table of the latest published micro-batch."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/status")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    batches = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                     if s.getPath().getName().startswith("batch-"))
-    return spark.read.parquet(f"{store}/status/{batches[-1]}")
+    """The status table of the latest micro-batch written in full; empty before the first one."""
+    written = folders_with(spark, f"{store}/status/batch-*/_SUCCESS")
+    return spark.read.schema(STATUS).parquet(written[-1]) if written else spark.createDataFrame([], STATUS)

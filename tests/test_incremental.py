@@ -10,7 +10,6 @@ import os
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from panelkit.operators import curate
 from panelkit.plans import upsert
@@ -100,47 +99,36 @@ def test_upsert_runs_equal_curation_whatever_the_split(spark):
         assert got == want, cuts
 
 
-def test_upsert_rewrites_only_the_buckets_a_run_touches(spark):
+def test_upsert_counts_a_fetch_once_however_its_rows_are_split(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
-    first = obs.where("code <> 'B'")
-    upsert.upsert_run(spark, store, first, fetches)
-    before = set(upsert.last_commit(spark, store)["panel"])
-    upsert.merge_batch(spark, store, obs.where("code = 'B'"), fetches, 1, None, buckets=64)
-    c = upsert.last_commit(spark, store)
-    after = set(c["panel"])
-    b_bucket = spark.range(1).select(upsert.bucket_of(F.lit("B"), c["buckets"])).first()[0]
-    changed = after - before
-    assert len(changed) == 1 and next(iter(changed)).endswith(f"bucket={b_bucket}")
-    assert {p for p in before if not p.endswith(f"bucket={b_bucket}")} <= after
+    # One run per landed fetch; fetch 1 lands again in the last run.
+    slices = ["fetch_id = 1 and loaded_at < '2024-01-05'", "fetch_id = 2", "fetch_id in (3, 9)",
+              "fetch_id in (4, 5)", "fetch_id = 1 and loaded_at > '2024-01-05'"]
+    for run, cond in enumerate(slices):
+        assert upsert.merge_batch(spark, store, obs.where(cond), fetches, run)
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
 
 
-def test_upsert_merges_seen_folders_by_level(spark):
+def test_upsert_applies_observations_that_land_before_their_fetch_row(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
-    # One run per landed fetch, fetch 1 landing again last, so its second
-    # landing is checked against keys that were merged.
-    slices = ["fetch_id = 1 and loaded_at < '2024-01-05'", "fetch_id = 2", "fetch_id = 3",
-              "fetch_id = 4", "fetch_id = 5", "fetch_id = 9",
-              "fetch_id = 1 and loaded_at > '2024-01-05'"]
-    for run, cond in enumerate(slices):
-        upsert.merge_batch(spark, store, obs.where(cond), fetches, run, None, compact_at=2)
-    levels = [int(f.rsplit("-L", 1)[1]) for f in upsert.last_commit(spark, store)["seen"]]
-    assert levels == [2, 1, 0]          # seven runs: merged as 4 + 2 + 1
+    upsert.upsert_run(spark, store, obs, fetches.where("fetch_id not in (2, 5)"))
+    assert as_dict(upsert.stored_panel(spark, store))[("A", dt.date(2020, 1, 1))] == (1.1, 1, 1)
+    upsert.upsert_run(spark, store, obs.limit(0), fetches.where("fetch_id <> 5"))
+    upsert.upsert_run(spark, store, obs.limit(0), fetches)
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
 
 
 def test_upsert_resumes_after_a_stop(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
-    cut = T0 + dt.timedelta(days=2)
-    upsert.upsert_run(spark, store, obs, fetches, until=cut)
-    # a stopped run: its snapshot folder exists but it never committed
-    c = upsert.last_commit(spark, store)
-    spark.read.parquet(*c["panel"]).limit(1).write.parquet(
-        f"{store}/panel/run-00000001-stopped/bucket=0")
-    assert upsert.merge_batch(spark, store, obs.limit(0), fetches, c["run"], c["hwm"]) is False
+    upsert.upsert_run(spark, store, obs, fetches, until=T0 + dt.timedelta(days=2))
+    # a stopped run: it wrote its rows and a panel, but no mark
+    first = upsert.versions(spark, store)[0]
+    for table in ("landed", "panel"):
+        spark.read.parquet(f"{first}/{table}").limit(1).write.parquet(f"{store}/run-00000001-stopped/{table}")
+    assert upsert.merge_batch(spark, store, obs, fetches, 0) is False
     upsert.upsert_run(spark, store, obs, fetches)
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
 
@@ -176,6 +164,7 @@ def test_load_status_stream(spark):
     src = tempfile.mkdtemp(prefix="fetch-src-")
     fetches.write.parquet(os.path.join(src, "f"))
     base = tempfile.mkdtemp(prefix="status-")
+    assert panel_stream.latest_status(spark, f"{base}/s").count() == 0
     q = panel_stream.start_load_status_stream(spark, os.path.join(src, "f"), f"{base}/s", f"{base}/c")
     q.awaitTermination()
     got = {r.code: r for r in panel_stream.latest_status(spark, f"{base}/s").collect()}
