@@ -9,6 +9,9 @@ run loses one stage at most.
 2. Of every group of near-duplicates one document stays.
 3. Passages of 50 words or more that occur more than once are cut out.
 4. The rest is tokenized and packed into sequences of 2,048 tokens.
+
+The first stage drops null and empty texts; the others keep them, as they are no copy of anything
+and hold no passage.  Ids name documents: rows that repeat an id stay or go together.
 """
 
 from __future__ import annotations

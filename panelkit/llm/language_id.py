@@ -35,6 +35,7 @@ SAMPLE_PER_LANGUAGE = 600
 HASHED, SIZE = 1 << 15, 16
 GROUPS = (2, 3, 4)       # characters in a subword
 EPOCHS, RATE, SNIPPET = 6, 0.5, 12
+SAMPLE_CHARS = 4_000     # of one sampled text, which matters for texts without spaces
 MAX_CACHED = 200_000
 
 _LETTER = regex.compile(r"\p{L}")   # Python's own \w counts signs such as a half, too
@@ -154,15 +155,24 @@ def _calibrate(model: LanguageModel, examples: list[tuple[list[str], str]]) -> N
 
 def labelled_sample(docs: DataFrame, may_learn: Column, per_language: int = SAMPLE_PER_LANGUAGE,
                     id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> tuple[list, list]:
-    """Up to ``per_language`` texts of each language, chosen by a hash of their id, and their labels."""
+    """Up to ``per_language`` texts of each language, chosen by a hash of their id, and their labels.
+
+    Of a long text only as many snippets as training takes come to the driver, from places all over the text.
+    """
     labelled = docs.where(may_learn & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     shares = labelled.groupBy("label").agg((2.0 * per_language / F.count("*")).alias("share"))
     # thinned before they are ranked, so that no language's documents meet in one task
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "text")
-    rows = (labelled.join(F.broadcast(shares), "label").where(chance < F.col("share"))
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+    chosen = (labelled.join(F.broadcast(shares), "label").where(chance < F.col("share"))
+              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+              .withColumn("words", F.split("text", r"\s+")))
+    starts = F.transform(F.sequence(F.lit(1), F.lit(EPOCHS)),
+                         lambda n: 1 + F.pmod(F.xxhash64("id", n), F.size("words") - SNIPPET).cast("int"))
+    snippets = F.array_join(F.flatten(F.transform(starts, lambda at: F.slice("words", at, SNIPPET))), " ")
+    text = F.when(F.size("words") > EPOCHS * SNIPPET, snippets).otherwise(F.col("text"))
+    rows = (chosen.select("id", F.substring(text, 1, SAMPLE_CHARS).alias("text"), "label")
             .orderBy(F.xxhash64("id"), "text").collect())
     return [r["text"] for r in rows], [r["label"] for r in rows]
 

@@ -5,6 +5,7 @@ lines and a few spellings.  A text is reduced to a form without these and then
 to a digest; one hash join with the digests of known texts finds every copy.
 Long licences have copyright lines of their own, which run into other sentences when
 a copy is wrapped anew, so an entire text is also looked up with all its words.
+Many copies start with a title of their own, so a text is looked up without its first line, too.
 The same is done with every line, as many documents carry only a one-line
 notice.  All steps are Spark SQL functions.
 
@@ -42,6 +43,11 @@ def without_copyright_lines(text: Column) -> Column:
     return F.regexp_replace(text, _COPYRIGHT_LINE, " ")
 
 
+def without_title(text: Column) -> Column:
+    """A text without copyright lines and without its title: a short first line above terms, not above a mere notice."""
+    return F.regexp_replace(without_copyright_lines(text), r"\A\s*[^\n]{1,80}\n(?=[\s\S]{400})", "")
+
+
 def canonical(text: Column) -> Column:
     """A text without case, punctuation, line breaks and differences in spelling."""
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
@@ -75,16 +81,17 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
                .select("licence", canonical(F.col("form")).alias("canonical")).where("canonical <> ''")
                .groupBy(F.sha2("canonical", 256).alias("digest")).agg(F.min("licence").alias("licence")))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    # the whole text comes first, with and without its copyright lines, then its lines
+    # the whole text comes first, as it is, without its copyright lines and without its title; then its lines
     parts = docs.select(F.col(id_col).alias("doc_id"),
-                        F.posexplode(F.concat(F.array(text, text), F.split(text, "\n"))).alias("place", "part"))
+                        F.posexplode(F.concat(F.array(text, text, text), F.split(text, "\n"))).alias("place", "part"))
     # never null, so that the join needs no filter that would work out every digest twice
-    form = F.when(F.col("place") == 0, F.col("part")).otherwise(without_copyright_lines(F.col("part")))
+    form = (F.when(F.col("place") == 0, F.col("part")).when(F.col("place") == 2, without_title(F.col("part")))
+            .otherwise(without_copyright_lines(F.col("part"))))
     digest = F.coalesce(F.sha2(canonical(form), 256), F.lit("")).alias("digest")
     small = digests.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST
     found = (parts.select("doc_id", "place", digest)
              .join(F.broadcast(digests) if small else digests, "digest").groupBy("doc_id")
-             .agg(F.min(F.when(F.col("place") < 2, F.col("licence"))).alias("licence"),
-                  F.sort_array(F.collect_set(F.when(F.col("place") > 1, F.col("licence")))).alias("notices")))
+             .agg(F.min(F.when(F.col("place") < 3, F.col("licence"))).alias("licence"),
+                  F.sort_array(F.collect_set(F.when(F.col("place") > 2, F.col("licence")))).alias("notices")))
     return (docs.select(F.col(id_col).alias("doc_id")).join(found, "doc_id", "left")
             .withColumn("notices", F.coalesce("notices", F.array().cast("array<string>"))))

@@ -21,6 +21,7 @@ import uuid
 from array import array
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate
 from operator import itemgetter
 
 import numpy as np
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import INT, LONG, TEXT, batch
 from panelkit.llm.word_bpe import ChunkEncoder, WordBpe, normalised_chunks
-from panelkit.session import ship_package
+from panelkit.plans.tables import publish
+from panelkit.session import run_dir, ship_package
 
 LEXICON_WORDS = 50_000
 MAX_COUNTED = 400_000
@@ -122,7 +124,11 @@ def _bpe(definition: str) -> WordBpe:
 
 def frequent_words(docs: DataFrame, definition: str, most: int = LEXICON_WORDS,
                    text_col: str = "text") -> list[str]:
-    """The ``most`` frequent words of all texts, ties to the smaller word."""
+    """The most frequent words of all texts, ``most`` at the most.
+
+    A histogram of the counts, a few hundred rows, shows how frequent a word must be, so only
+    words of the lexicon come to the driver.  Words of about equal frequency enter together or not at all.
+    """
     ship_package(docs.sparkSession)
 
     def counted(counts: Counter, bpe: WordBpe) -> pa.RecordBatch:
@@ -142,9 +148,15 @@ def frequent_words(docs: DataFrame, definition: str, most: int = LEXICON_WORDS,
                     counts = Counter()
         yield counted(counts, bpe)
 
-    counts = (docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-              .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = publish(
+        docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+        .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        run_dir(docs.sparkSession, "word-counts"))
+    size = F.floor(F.log2("n") * 8)   # steps of 9 %; small counts have one each
+    steps = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect()
+    fitting = [step["size"] for step, total in zip(steps, accumulate(step["words"] for step in steps), strict=True)
+               if total <= most]
+    return [r["word"] for r in counts.where(size >= fitting[-1]).select("word").collect()] if fitting else []
 
 
 def share_lexicon(docs: DataFrame, definition: str, words: list[str]) -> str:

@@ -154,6 +154,22 @@ def test_licence_texts_are_found_whatever_their_spelling(spark):
     assert found == {1: ("X", ["X"]), 2: (None, ["Y"]), 3: (None, []), 4: (None, [])}
 
 
+def test_licences_are_found_below_a_title(spark):
+    known = licences.known_licences(spark)
+    terms = known.where("licence = 'MIT'").orderBy(F.length("text").desc()).first()["text"]
+    table = spark.createDataFrame([
+        (1, "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n" + terms), (2, "\n My project's terms\n" + terms),
+        (3, "A title\nand more\n" + terms)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.find_licences(table, known).collect()}
+    assert found == {1: "MIT", 2: "MIT", 3: None}
+
+
+def test_frequent_words_are_those_above_a_common_count(spark):
+    table = spark.createDataFrame([(1, "a a a a b b b c c d"), (2, "a b c e"), (3, None)], "doc_id long, text string")
+    for most, expected in [(1, "a"), (2, "ab"), (3, "abc"), (4, "abc"), (5, "abcde"), (0, "")]:
+        assert sorted(transducer.frequent_words(table, definition("word_bpe_49k.json"), most)) == list(expected)
+
+
 def test_every_label_is_learned(spark):
     rows = [(i, f"word{i % 450}x other{i % 450}y", f"l{i % 450}") for i in range(1800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
