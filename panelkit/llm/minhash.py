@@ -42,6 +42,7 @@ MINIMA = BANDS * ROWS
 SLACK = 0.15  # over four standard deviations of the similarity that a sketch estimates
 
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000  # compared with as many others at a time
+PARTS = 16    # of a group while its members learn their blocks
 
 SKETCHES = "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"
 
@@ -190,10 +191,12 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
         return side.groupBy("cluster", "class").agg(
             F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias(name))
 
-    grid = blocks(asking, "rows").join(blocks(asked, "columns"), ["cluster", "class"])
+    # joined in parts: else a group's members would meet in one task, and Spark would compare all its cells there
+    grid = blocks(asking, "rows").join(blocks(asked, "columns"), ["cluster", "class"]) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(grid, ["cluster", "class"])
+        placed = side.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS))).join(grid, ["cluster", "class", "part"])
         return placed.select("cluster", "class", "id", "component_id", "asks", "shingles",
                              F.pmod(F.xxhash64("id"), own).alias(own[:-1]),
                              F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[:-1]))
