@@ -193,7 +193,7 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
 
     # joined in parts: else a group's members would meet in one task, and Spark would compare all its cells there
     grid = blocks(asking, "rows").join(blocks(asked, "columns"), ["cluster", "class"]) \
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS))).join(grid, ["cluster", "class", "part"])
