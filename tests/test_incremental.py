@@ -15,6 +15,7 @@ from panelkit.operators import curate
 from panelkit.plans import upsert
 from panelkit.sources.landed import FETCHES, OBSERVATIONS
 from panelkit.streaming import panel_stream
+from panelkit.sources import read_table
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -172,3 +173,14 @@ def test_load_status_stream(spark):
     assert got["A"].n_requests == 3 and got["A"].n_errors == 1
     assert got["A"].last_ok_at == T0 + dt.timedelta(hours=1)
     assert got["B"].fetch_id == 5
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_curation_deals_rows_once(spark, sf0001):
+    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+    for job in (curate.curate_panel, curate.current_panel):
+        assert len(_shuffles(job(obs, fetches))) == 1
