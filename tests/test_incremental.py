@@ -184,3 +184,8 @@ def test_curation_deals_rows_once(spark, sf0001):
     obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
     for job in (curate.curate_panel, curate.current_panel):
         assert len(_shuffles(job(obs, fetches))) == 1
+
+
+def test_revisions_deal_rows_once(spark, sf0001):
+    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+    assert len(_shuffles(curate.revisions(obs, fetches))) == 1
