@@ -189,3 +189,8 @@ def test_curation_deals_rows_once(spark, sf0001):
 def test_revisions_deal_rows_once(spark, sf0001):
     obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
     assert len(_shuffles(curate.revisions(obs, fetches))) == 1
+
+
+def test_history_deals_rows_once(spark, sf0001):
+    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+    assert len(_shuffles(curate.panel_history(obs, fetches))) == 1
