@@ -194,3 +194,11 @@ def test_revisions_deal_rows_once(spark, sf0001):
 def test_history_deals_rows_once(spark, sf0001):
     obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
     assert len(_shuffles(curate.panel_history(obs, fetches))) == 1
+
+
+def test_rows_of_a_busy_code_are_picked_by_many_tasks(spark):
+    obs = spark.range(20000).selectExpr("id as fetch_id", "if(id < 19000, 'A', 'B') as code")
+    codes = spark.createDataFrame([("A",), ("A",), ("C",)], "code string")
+    picked = curate.of_codes(obs.hint("merge"), codes.hint("merge"))
+    assert picked.columns == obs.columns and picked.count() == 19000
+    assert any("_share" in line for line in _shuffles(picked))
