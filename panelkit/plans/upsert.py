@@ -18,6 +18,8 @@ landed.  Observations may land before the row of their fetch does: they wait in
 Ranking is by ``fetched_at``, then ``loaded_at``, then ``fetch_id``, so the result does
 not depend on the order or grouping in which rows arrive.
 
+Rows are dealt by code and year of ``ts``, as in :mod:`panelkit.operators.curate`.
+
 Readers need the panel of the last version and the landed keys of all; older panels
 may be deleted at any time.
 """
@@ -68,23 +70,22 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: Data
         rows = rows.unionByName(last.where("fetched_at is null").select(rows.columns))
     (rows.join(fetches.select("fetch_id", "fetched_at", "status"), "fetch_id", "left")
      .where("status is null or status = 'ok'")
-     .groupBy(*KEY, "fetched_at")
-     .agg(F.max("loaded_at").alias("loaded_at"), F.max_by("value", "loaded_at").alias("value"))
+     .withColumn("year", F.year("ts")).repartition("code", "year")
+     .groupBy("code", "year", "ts", "fetch_id", "fetched_at").agg(F.max(F.struct("loaded_at", "value")).alias("last"))
+     .select(*KEY, "fetched_at", "last.*")
      .write.parquet(f"{version}/landed"))
     landed = spark.read.parquet(f"{version}/landed")
 
     ranked = landed.where("fetched_at is not null")
-    added = ranked.select(KEY)
-    if done:
-        earlier = spark.read.parquet(*(f"{folder}/landed" for folder in done.values()))
-        added = added.join(earlier.where("fetched_at is not null"), KEY, "left_anti")
     best = F.struct(*RANKED).alias("best")
-    parts = (ranked.select("code", "ts", best, F.lit(0).alias("n"))
-             .unionByName(added.select("code", "ts", F.lit(1).alias("n")), allowMissingColumns=True))
+    parts = ranked.select("code", "ts", best, F.lit(0 if done else 1).alias("n"))
     if done:
+        earlier = spark.read.parquet(*(f"{folder}/landed" for folder in done.values()))
+        added = ranked.select(KEY).join(earlier.where("fetched_at is not null"), KEY, "left_anti")
         panel = spark.read.parquet(f"{done[max(done)]}/panel")
-        parts = parts.unionByName(panel.select("code", "ts", best, F.col("n_fetches").alias("n")))
-    (parts.groupBy("code", "ts")
+        parts = (parts.unionByName(added.select("code", "ts", F.lit(1).alias("n")), allowMissingColumns=True)
+                 .unionByName(panel.select("code", "ts", best, F.col("n_fetches").alias("n"))))
+    (parts.withColumn("year", F.year("ts")).repartition("code", "year").groupBy("code", "year", "ts")
      .agg(F.max("best").alias("best"), F.sum("n").cast("int").alias("n_fetches"))
      .select("code", "ts", *(F.col(f"best.{c}").alias(c) for c in RANKED), "n_fetches")
      .write.parquet(f"{version}/panel"))
