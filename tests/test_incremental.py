@@ -15,7 +15,6 @@ from panelkit.operators import curate
 from panelkit.plans import upsert
 from panelkit.sources.landed import FETCHES, OBSERVATIONS
 from panelkit.streaming import panel_stream
-from panelkit.sources import read_table
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -180,19 +179,22 @@ def _shuffles(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
-def test_curation_deals_rows_once(spark, sf0001):
-    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+def test_curation_deals_rows_once(spark):
+    obs, fetches = frames(spark)
+    fetches = fetches.hint("broadcast")
     for job in (curate.curate_panel, curate.current_panel):
         assert len(_shuffles(job(obs, fetches))) == 1
 
 
-def test_revisions_deal_rows_once(spark, sf0001):
-    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+def test_revisions_deal_rows_once(spark):
+    obs, fetches = frames(spark)
+    fetches = fetches.hint("broadcast")
     assert len(_shuffles(curate.revisions(obs, fetches))) == 1
 
 
-def test_history_deals_rows_once(spark, sf0001):
-    obs, fetches = (read_table(spark, sf0001, name) for name in ("observations", "fetches"))
+def test_history_deals_rows_once(spark):
+    obs, fetches = frames(spark)
+    fetches = fetches.hint("broadcast")
     assert len(_shuffles(curate.panel_history(obs, fetches))) == 1
 
 
@@ -202,3 +204,19 @@ def test_rows_of_a_busy_code_are_picked_by_many_tasks(spark):
     picked = curate.of_codes(obs.hint("merge"), codes.hint("merge"))
     assert picked.columns == obs.columns and picked.count() == 19000
     assert any("_share" in line for line in _shuffles(picked))
+
+
+def test_stored_rows_of_a_code_and_year_stay_together(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(100)]
+    obs = spark.createDataFrame([(1, "A", day, 1.0, T0) for day in days], OBSERVATIONS)
+    store, setting = tempfile.mkdtemp(), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        upsert.upsert_run(spark, store, obs, frames(spark)[1])
+    finally:
+        spark.conf.set(setting, before)
+    (folder,) = upsert.versions(spark, store).values()
+    for table in ("landed", "panel"):
+        files = spark.read.parquet(f"{folder}/{table}").selectExpr("input_file_name() as file")
+        assert files.count() == 100 and files.distinct().count() == 1
