@@ -12,7 +12,7 @@ inverse AR or MA root of modulus above 0.99 are discarded.  The lowest AIC
 wins, ties to the smaller ``p + q`` and then the smaller ``p``.
 
 Spark deals the series over all cores, one row each, and a kernel
-(``mapInPandas``) fits the orders of a few series together, as the filter takes
+(``mapInPandas``) fits the orders of many series together, as the filter takes
 each step for all models at once.  The model row carries the fitted path, the
 residual diagnostics and the filter's last state, so coefficient tables,
 residuals and forecasts need no second pass over the panel.
@@ -36,7 +36,7 @@ from panelkit.session import kernel_partitions, ship_package
 
 MAX_P = MAX_Q = arma.MOST
 ORDERS = [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
-TOGETHER = 8        # series fitted in one run of the filter
+TOGETHER = 128      # series fitted in one run of the filter
 SPARE_VALUES = 7    # differences an order needs beyond its AR and MA terms
 
 _number, _numbers = T.DoubleType(), T.ArrayType(T.DoubleType())
@@ -119,6 +119,7 @@ def auto_arima(panel: DataFrame, keys: Sequence[str], time: str = "ts",
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            pdf = pdf.iloc[np.argsort(pdf["_y"].map(len), kind="stable")]  # a run takes as many steps as its longest series
             for start in range(0, len(pdf), TOGETHER):
                 few = pdf.iloc[start:start + TOGETHER].to_dict("records")
                 values = [np.asarray(row["_y"], dtype=float) for row in few]

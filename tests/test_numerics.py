@@ -177,6 +177,19 @@ def test_kalman_filter_equals_dense_likelihood(phi, theta, beta):
     assert got["loglik"][0] == pytest.approx(dense_arma_loglik(z, phi, theta, beta), rel=1e-9)
 
 
+@pytest.mark.parametrize("phi", [0.5, 0.99999])
+def test_fitted_errors_give_the_exact_likelihood_close_to_a_unit_root(phi):
+    z, m = np.cumsum(np.random.default_rng(4).normal(size=(30, 2)), axis=0), np.array([30, 12])
+    z[12:, 1] = 0.0
+    x = np.zeros((2 * arma.MOST + 1, 2))
+    x[0] = phi / math.sqrt(1 - phi ** 2)
+    got = (arma._errors(x, z, m, np.ones(2)) ** 2).sum(axis=0)
+    for i, n in enumerate(m):
+        u = z[:n, i]
+        squares = u[0] ** 2 * (1 - phi ** 2) + np.sum((u[1:] - phi * u[:-1]) ** 2)
+        assert got[i] == pytest.approx(squares * (1 - phi ** 2) ** (-1 / n), rel=1e-9)
+
+
 def test_kalman_filter_equals_the_moving_average_recursion():
     short, long = np.diff(Y), np.random.default_rng(2).normal(size=50)
     z = np.zeros((50, 2))
