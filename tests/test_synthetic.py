@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelkit.functions.simplex import simplex_weights
@@ -185,6 +186,14 @@ def test_sensitivity_by_hand(two_donors):
     assert {w.donor: w.weight for w in weights} == pytest.approx({"A": 0.5, "B": 0.5})
 
 
+def test_series_are_laid_out_in_parts(monkeypatch):
+    monkeypatch.setattr(donor_search, "GRID_CELLS", 4)
+    rows = pd.DataFrame({"code": ["B", "A", "C", "A"], "day": [5, 7, 6, 5], "value": [1.0, 2.0, 3.0, np.nan]})
+    parts = list(donor_search.series_grids(rows, np.array([5, 7])))
+    assert [list(codes) for codes, _, _ in parts] == [["A", "B"], ["C"]]
+    np.testing.assert_array_equal(np.vstack([grid for _, _, grid in parts]), [[np.nan, 2], [1, np.nan], [np.nan, np.nan]])
+
+
 def test_donor_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(donor_search, "BLOCK_ROWS", 60)   # many blocks even for a small panel
     monkeypatch.setattr(donor_search, "BLOCK_STUDIES", 2)
