@@ -14,12 +14,21 @@ Spark broadcasts by measured size and otherwise shuffles by code.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.donor_search import compare_blocks
 from panelkit.operators.series import in_range, interpolate, nearest_order
+from panelkit.session import ship_package
 
 MEMBER_KEY = ["comparison_id", "position"]
+BLOCK_COMPARISONS = 4096   # comparisons that look for a substitute in one task
+BLOCK_SERIES = 2048        # series they are compared with there
+FEW_COMPARISONS = 256      # comparisons whose dates are counted at once
+FEW_SERIES = 512           # series whose dates are counted at once
+SUBSTITUTE_SCHEMA = "comparison_id long, area_code string, candidate string, n_dates int"
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
@@ -92,6 +101,37 @@ def load_issues(panel: DataFrame, members: DataFrame, fetches: DataFrame) -> Dat
                     F.coalesce("n_fetches", F.lit(0).cast("long")).alias("n_fetches"), "_e.*"))
 
 
+def most_dates(comparisons: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """For each comparison the series with values on most of its ``days``, the smaller code on a tie.
+
+    Its ``own`` series do not count.  All dates are counted in one matrix product.
+    """
+    found = []
+    if len(comparisons) and len(series):
+        area, ids = comparisons["area_code"].iloc[0], comparisons["comparison_id"].to_numpy()
+        days = np.unique(np.concatenate(list(comparisons["days"])))
+        series = series.sort_values("code")
+        for start in range(0, len(series), FEW_SERIES):
+            few = series.iloc[start:start + FEW_SERIES]
+            codes, day = few["code"].to_numpy(dtype=object), np.concatenate(list(few["days"]))
+            number, at = np.repeat(np.arange(len(few)), few["days"].map(len)), np.searchsorted(days, day)
+            shared = days[np.minimum(at, len(days) - 1)] == day
+            has = np.zeros((len(days), len(few)), dtype=np.float32)
+            has[at[shared], number[shared]] = 1.0
+            for first in range(0, len(ids), FEW_COMPARISONS):
+                some = comparisons.iloc[first:first + FEW_COMPARISONS]
+                wanted = np.zeros((len(some), len(days)), dtype=np.float32)
+                for i, own_days in enumerate(some["days"]):
+                    wanted[i, np.searchsorted(days, own_days)] = 1.0
+                counts = wanted @ has
+                for i, own in enumerate(some["own"]):
+                    at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+                    counts[i, at[codes[at] == own]] = 0.0
+                best = counts.argmax(axis=1)
+                found += [(ids[first + i], area, codes[j], int(counts[i, j])) for i, j in enumerate(best) if counts[i, j] > 0]
+    return pd.DataFrame(found, columns=["comparison_id", "area_code", "candidate", "n_dates"])
+
+
 def substitutes(panel: DataFrame, members: DataFrame, series_meta: DataFrame, areas: DataFrame) -> DataFrame:
     """For every missing member, another series of its area that can stand in for it.
 
@@ -109,18 +149,17 @@ def substitutes(panel: DataFrame, members: DataFrame, series_meta: DataFrame, ar
     measures = (own.join(loaded, MEMBER_KEY).select("comparison_id", F.col("code").alias("candidate"))
                 .join(catalog, "candidate").select("comparison_id", "measure").distinct())
     named = areas.select("area_code", area_name("area_name").alias("_area"))
-    candidates = (missing.withColumn("_area", area_name("label")).join(named, "_area")
-                  .join(measures, "comparison_id").join(catalog, ["area_code", "measure"])
-                  .select(*MEMBER_KEY, "candidate").distinct()
-                  .join(own.select("comparison_id", F.col("code").alias("candidate")),
-                        ["comparison_id", "candidate"], "left_anti"))
-    dates = anchor_dates(rows).join(missing.select("comparison_id").distinct(), "comparison_id", "left_semi")
-    # a candidate's dates are counted once for each comparison, however many members it could replace
-    found = (candidates.select("comparison_id", "candidate").distinct().join(dates, "comparison_id")
-             .join(panel.where(F.col("value").isNotNull()).select(F.col("code").alias("candidate"), "ts"),
-                   ["candidate", "ts"])
-             .groupBy("comparison_id", "candidate").agg(F.count(F.lit(1)).cast("int").alias("n_dates")))
-    best = (candidates.join(found, ["comparison_id", "candidate"]).groupBy(*MEMBER_KEY)
+    places = missing.withColumn("_area", area_name("label")).join(named, "_area").select(*MEMBER_KEY, "area_code")
+    dates = anchor_dates(rows).groupBy("comparison_id").agg(F.collect_set(F.unix_date("ts")).alias("days"))
+    asked = (places.select("comparison_id", "area_code").distinct().join(measures, "comparison_id")
+             .join(dates, "comparison_id")
+             .join(own.groupBy("comparison_id").agg(F.collect_set("code").alias("own")), "comparison_id"))
+    series = (panel.where(F.col("value").isNotNull()).groupBy("code").agg(F.collect_list(F.unix_date("ts")).alias("days"))
+              .join(catalog.withColumnRenamed("candidate", "code"), "code"))
+    ship_package(panel.sparkSession)
+    found = compare_blocks(asked, series, ["area_code", "measure"], ("comparison_id", "code"),
+                           (BLOCK_COMPARISONS, BLOCK_SERIES), most_dates, SUBSTITUTE_SCHEMA)
+    best = (places.join(found, ["comparison_id", "area_code"]).groupBy(*MEMBER_KEY)
             .agg(F.min(F.struct((-F.col("n_dates")).alias("fewest"), "candidate")).alias("b")))
     return (missing.join(best, MEMBER_KEY, "left")
             .select(*MEMBER_KEY, "code", F.col("b.candidate").alias("substitute"),
