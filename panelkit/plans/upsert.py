@@ -1,9 +1,10 @@
 """Incremental maintenance of the stored current panel.
 
 Every run merges newly landed observations into the stored panel and writes the
-result as a new version, a folder ``run-<run>-<attempt>`` with three tables:
+result as a new version, a folder ``run-<run>-<attempt>`` with these tables:
 
 ``landed``  the run's rows, one per ``(code, ts, fetch_id)``, without those of failed fetches
+``again``   the fetches among them of which an earlier run has merged rows (not in the first version)
 ``panel``   the current panel after the run
 ``mark``    one row with the time up to which the run read, written last
 
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.curate import clean_value
-from panelkit.plans.tables import folders_with
+from panelkit.plans.tables import folders_with, publish
 
 KEY = ["code", "ts", "fetch_id"]
 RANKED = ["fetched_at", "loaded_at", "fetch_id", "value"]
@@ -78,12 +79,18 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, fetches: Data
 
     ranked = landed.where("fetched_at is not null")
     best = F.struct(*RANKED).alias("best")
-    parts = ranked.select("code", "ts", best, F.lit(0 if done else 1).alias("n"))
+    parts = ranked.select("code", "ts", best, F.lit(1).alias("n"))
     if done:
-        earlier = spark.read.parquet(*(f"{folder}/landed" for folder in done.values()))
-        added = ranked.select(KEY).join(earlier.where("fetched_at is not null"), KEY, "left_anti")
+        # most fetches land in one run; only the rows of the others can have been counted before
+        earlier = spark.read.parquet(*(f"{folder}/landed" for folder in done.values())).where("fetched_at is not null")
+        again = publish(ranked.select("fetch_id").distinct().join(earlier.select("fetch_id").distinct(), "fetch_id"),
+                        f"{version}/again")
+        added = (ranked.join(again, "fetch_id", "left_semi").select(KEY)
+                 .join(earlier.join(again, "fetch_id", "left_semi"), KEY, "left_anti"))
         panel = spark.read.parquet(f"{done[max(done)]}/panel")
-        parts = (parts.unionByName(added.select("code", "ts", F.lit(1).alias("n")), allowMissingColumns=True)
+        parts = (ranked.join(again.withColumn("_again", F.lit(True)), "fetch_id", "left")
+                 .select("code", "ts", best, F.when(F.col("_again"), 0).otherwise(1).alias("n"))
+                 .unionByName(added.select("code", "ts", F.lit(1).alias("n")), allowMissingColumns=True)
                  .unionByName(panel.select("code", "ts", best, F.col("n_fetches").alias("n"))))
     (parts.withColumn("year", F.year("ts")).repartition("code", "year").groupBy("code", "year", "ts")
      .agg(F.max("best").alias("best"), F.sum("n").cast("int").alias("n_fetches"))

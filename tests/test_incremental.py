@@ -110,6 +110,18 @@ def test_upsert_counts_a_fetch_once_however_its_rows_are_split(spark):
     assert as_dict(upsert.stored_panel(spark, store)) == as_dict(curate.curate_panel(obs, fetches))
 
 
+def test_upsert_looks_for_counted_rows_only_in_fetches_that_landed_before(spark):
+    day, at = dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)
+    fetches = spark.createDataFrame([(n, at, "ok") for n in (1, 2, 3)], "fetch_id long, fetched_at timestamp_ntz, status string")
+    store = tempfile.mkdtemp(prefix="upsert-")
+    for run, ids in enumerate([(1, 2), (2, 3)]):
+        rows = [(n, "A", day, 1.0, at + dt.timedelta(days=run)) for n in ids]
+        batch = spark.createDataFrame(rows, "fetch_id long, code string, ts date, value double, loaded_at timestamp_ntz")
+        assert upsert.merge_batch(spark, store, batch, fetches, run)
+    assert [r.fetch_id for r in spark.read.parquet(f"{upsert.versions(spark, store)[1]}/again").collect()] == [2]
+    assert [r.n_fetches for r in upsert.stored_panel(spark, store).collect()] == [3]
+
+
 def test_upsert_applies_observations_that_land_before_their_fetch_row(spark):
     obs, fetches = frames(spark)
     store = tempfile.mkdtemp(prefix="upsert-")
