@@ -35,6 +35,7 @@ from panelkit.functions.periods import add_months_keep_end, add_quarters
 from panelkit.session import kernel_partitions, ship_package
 
 GRID = 10000  # theta is searched on multiples of 1 / GRID
+TASKS = 8      # tasks for each core, so that none runs long on a panel of very many series
 LN2PI = math.log(2.0 * math.pi)
 
 MODEL_FIELDS = [
@@ -243,7 +244,7 @@ def fit_ma1(panel: DataFrame, keys: str | Sequence[str], time: str = "ts",
 
     ship_package(panel.sparkSession)
     data = panel.select(*k, time, value)
-    data = data.repartition(kernel_partitions(panel.sparkSession), *k)
+    data = data.repartition(TASKS * kernel_partitions(panel.sparkSession), *k)
     return data.groupBy(*k).applyInPandas(kernel, schema)
 
 

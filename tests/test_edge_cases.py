@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.functions.periods import quarter_start
 from panelkit.jobs import streams
 from panelkit.operators import arima, comparison, stationarity
 from panelkit.operators.auto_arima import ORDERS
+from panelkit.session import kernel_partitions
 
 
 def quarters(n: int) -> list[dt.date]:
@@ -82,3 +83,9 @@ def test_array_work_is_spread_over_tasks(spark):
     panel = spark.range(4000).selectExpr("cast(id % 40 as string) code", "id ts", "cast(id * id % 101 as double) value")
     for result in (kde(panel, points=5), series_arrays(panel, ["code"])):
         assert result.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
+def test_arima_fits_are_spread_over_more_tasks_than_cores(spark):
+    panel = spark.range(400).selectExpr("id AS code", "DATE'2020-01-01' AS ts", "1.0D AS value")
+    tasks = arima.fit_ma1(panel, "code").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 2 * kernel_partitions(spark)
