@@ -19,16 +19,23 @@ def batch(**columns: tuple[pa.DataType, object]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system.
+
+    Spark's Python workers live on, and what they keep would be missing in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every system's C library has it
+    if trim:
+        trim(0)
+
+
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
     """Batches in parts of some rows, so that only few texts are held as Python objects.
 
-    After the last one, memory that the task has freed goes back to the system: Spark's Python
-    workers live on, and what they keep would be missing in later stages.
+    After the last one, memory that the task has freed goes back to the system.
     """
     for whole in batches:
         for at in range(0, len(whole), rows):
             yield whole.slice(at, rows)
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every system's C library has it
-    if trim:
-        trim(0)
+    release_memory()

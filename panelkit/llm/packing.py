@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import BYTES, INT, LONG, batch, in_parts
+from panelkit.llm.batches import BYTES, INT, LONG, batch, in_parts, release_memory
 from panelkit.llm.word_bpe import ChunkEncoder, WordBpe
 from panelkit.session import ship_package
 
@@ -74,6 +74,8 @@ def encode_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
                 doc, piece, start, length, ids, blocks, nth = zip(*rows, strict=True)
                 yield batch(doc_id=(LONG, doc), piece=(INT, piece), start=(LONG, start), length=(LONG, length),
                             ids=(BYTES, ids), block=(LONG, blocks), nth=(LONG, nth))
+        encoder.forget_rare()
+        release_memory()
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .mapInArrow(encode, PIECES)

@@ -37,10 +37,10 @@ from panelkit.llm.batches import BYTES, INT, LONG, TEXT, batch, in_parts
 from panelkit.llm.words import WordHashes, mixed, sequence_hashes, words_of
 from panelkit.session import ship_package
 
-USUAL_BYTES = 1 << 20    # hashed at once, in most calls
+USUAL_BYTES = 1 << 19    # hashed at once, in most calls
 GROUP_WORDS = 5          # words in a group; the least group hash of a window is its minimiser
 BUCKET_BYTES = 6 << 20   # text whose runs share a bucket, on average
-SLICE_BYTES = 1 << 20    # of a bucket's runs, hashed at once
+SLICE_BYTES = 1 << 18    # of a bucket's runs, hashed at once; one more run may follow
 MOST_WORDS = 1_000_000   # words whose runs a task packs together
 
 _WORD = re.compile(rb"[^ \t-\r]+")
@@ -159,6 +159,13 @@ def _span_hashes(data: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int)
     return (total[high] - total[low]) * down[low]
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """All parts as one array; the list is emptied."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
+
 def repeated_windows(texts: bytes, times: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which windows of several runs occur more than once, and the runs' ends, both counted in words.
 
@@ -187,15 +194,16 @@ def repeated_windows(texts: bytes, times: np.ndarray, window: int) -> tuple[np.n
         ends.append(end + stops)
         stops += len(space)
         edge = to
-    first, second, at, run, ends = map(np.concatenate, (firsts, seconds, ats, runs, ends))
-    del firsts, seconds, ats, runs
+    # one after the other, so that few arrays over all windows are held at once
+    first, second, at, run, ends = (_joined(parts) for parts in (firsts, seconds, ats, runs, ends))
     order = np.argsort(first)
-    a, b = first[order], second[order]
-    same, other = a[1:] == a[:-1], b[1:] != b[:-1]
+    first, second = first[order], second[order]
+    same, other = first[1:] == first[:-1], second[1:] != second[:-1]
     if (same & other).any():  # two sequences share 64 bits: sort by all 128
-        order = np.lexsort((second, first))
-        a, b = first[order], second[order]
-        same, other = a[1:] == a[:-1], b[1:] != b[:-1]
+        again = np.lexsort((second, first))
+        order, first, second = order[again], first[again], second[again]
+        same, other = first[1:] == first[:-1], second[1:] != second[:-1]
+    del first, second
     new = np.append(True, ~same | other)
     total = np.add.reduceat(times[run[order]], np.flatnonzero(new))
     found = np.zeros(stops, bool)
@@ -248,7 +256,8 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         texts, times, places = zip(*map(_unpack, table["runs"].to_pylist()), strict=True)
         times, places = np.concatenate(times), np.concatenate(places)
-        found, ends = repeated_windows(b"".join(texts), times, window)
+        texts = b"".join(texts)  # the single ones are not needed beside it
+        found, ends = repeated_windows(texts, times, window)
         run, low, high = _ranges(found, ends, window)
         # every stretch of a run, at every place of that run
         each = times[run]

@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import regex
 
@@ -21,7 +22,8 @@ import regex
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
-MAX_CACHED = 600_000
+MAX_CACHED = 600_000  # while a task runs
+KEPT = 250_000        # from one task to the next
 
 _BITS = 24  # for one id; vocabularies are far below 16 million tokens
 _MASK = (1 << _BITS) - 1
@@ -104,6 +106,14 @@ def normalised_chunks(text: str) -> list[str]:
     return text.split()
 
 
+def _keep_first(known: dict, most: int) -> None:
+    """Leave only the entries that a table got first: common words are met early."""
+    if len(known) > most:
+        first = list(islice(known.items(), most))
+        known.clear()
+        known.update(first)
+
+
 class ChunkEncoder(dict):
     """Chunk -> value made from its ids, remembered up to ``MAX_CACHED`` chunks.
 
@@ -114,7 +124,7 @@ class ChunkEncoder(dict):
                  look_up: Callable[[str], list[int] | None] | None = None):
         super().__init__()
         self.bpe, self._make, self._look_up = bpe, make, look_up
-        self._merged: dict[str, list[int]] = {}
+        self._merged: dict[str, array] = {}
 
     def __missing__(self, chunk: str):
         ids: list[int] = []
@@ -124,19 +134,22 @@ class ChunkEncoder(dict):
             if got is None:
                 got = (self._look_up and self._look_up(word)) or self.bpe.merge(word)
                 if len(words) > 1:  # a chunk of one word is remembered as a chunk
-                    self._merged[word] = got
+                    self._merged[word] = array("I", got)  # a list takes several times the memory
             ids += got
         value = self[chunk] = self._make(ids)
         return value
 
+    def forget_rare(self) -> None:
+        """Keep common chunks only.  To be called when a task ends, as Spark's Python workers live on."""
+        _keep_first(self, KEPT)
+        _keep_first(self._merged, KEPT)
+
     def values_of(self, text: str | None) -> list:
         """The values of a text's chunks and special tokens, in order."""
         if not text:
             return []
-        if len(self) > MAX_CACHED:
-            self.clear()
-        if len(self._merged) > MAX_CACHED:
-            self._merged.clear()
+        if len(self) > MAX_CACHED or len(self._merged) > MAX_CACHED:
+            self.forget_rare()
         out: list = []
         for special, part in self.bpe.segments(text):
             if special:

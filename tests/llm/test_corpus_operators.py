@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -25,6 +26,7 @@ from panelkit.llm import (
     permutation_index,
     token_cache,
     transducer,
+    word_bpe,
 )
 from panelkit.plans.tables import publish
 from panelkit.session import run_dir
@@ -100,6 +102,28 @@ def test_packing_places_every_token_once(spark, docs, texts):
     assert len(ends) <= 1.1 * sum(ends.values()) / 256 + 1
 
 
+def test_encoder_keeps_few_chunks_between_tasks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = word_bpe.ChunkEncoder(word_bpe.WordBpe(file.read()), tuple)
+    text = " ".join(f"word{i}, {i}" for i in range(500))
+    before = encoder.values_of(text)
+    monkeypatch.setattr(word_bpe, "KEPT", 20)
+    encoder.forget_rare()
+    assert len(encoder) == 20 and "word0," in encoder
+    assert encoder.values_of(text) == before
+
+
+def test_window_counting_needs_little_memory_beside_the_text():
+    n = 400_000
+    runs = b"".join(b" ".join(b"%06d" % i for i in range(at, at + 100)) + b"\n" for at in range(0, n, 100))
+    tracemalloc.start()
+    found, _ = passages.repeated_windows(runs, np.ones(n // 100, np.int64), 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not found.any()
+    assert peak < 75 * n
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, texts):
     sets = []
     for t in texts:
